@@ -27,9 +27,11 @@ def days_between(start: Column, end: Column) -> Column:
     return ((micros - F.pmod(micros, day)) / day).cast("long")
 
 
-def days_since(ts: Column, as_of: datetime) -> Column:
-    """Whole days elapsed from ``ts`` to ``as_of``; negative for future times; null for null."""
-    return days_between(ts, ts_literal(as_of))
+def days_since(ts: Column, as_of) -> Column:
+    """Whole days elapsed from ``ts`` to ``as_of`` (a clock value or a timestamp column);
+    negative for future times; null for null."""
+    clock = ts_literal(as_of) if isinstance(as_of, datetime) else as_of
+    return days_between(ts, clock)
 
 
 # Accepted birth-date spellings: YYYY-MM-DD, DD/MM/YYYY, and ISO date-times with an offset.

@@ -17,14 +17,16 @@ def clip(col: Column, low: float = 0.0, high: float = 100.0) -> Column:
     return F.least(F.greatest(col, F.lit(low)), F.lit(high))
 
 
-def rounded_mean(total: Column, count: Column, digits: int) -> Column:
-    """Mean of exactly summed values, rounded half-to-even; null when count is 0.
+def mean_of_hundredths(hundredths_sum: Column, count: Column, digits: int) -> Column:
+    """Mean of two-decimal values given the exact sum of their hundredths, rounded half-to-even.
 
-    ``total`` should be an exact sum (for example of integer hundredths) so that the order in
-    which partitions are summed cannot move a tie.
+    Summing integer hundredths keeps the total exact, so the order in which partitions are
+    combined cannot move a tie. Null when ``count`` is 0.
     """
     scale = float(10**digits)
-    return F.when(count > 0, F.rint(total / (count * F.lit(scale))) / F.lit(scale))
+    return F.when(
+        count > 0, F.rint(hundredths_sum.cast("double") * F.lit(scale) / (count.cast("double") * F.lit(100.0))) / F.lit(scale)
+    )
 
 
 def rounded_rate(part: Column, whole: Column, digits: int = 1) -> Column:

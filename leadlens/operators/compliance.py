@@ -18,10 +18,10 @@ def consent_ok() -> Column:
     return F.coalesce(F.col("optin_commercial"), F.lit(False))
 
 
-def adult_ok(cfg: ScoringConfig) -> Column:
+def adult_ok(cfg: ScoringConfig, clock: Column | None = None) -> Column:
     born = parse_birth_date(F.col("birth_date"))
     unknown = F.lit(not cfg.strict)
-    return F.when(born.isNull(), unknown).otherwise(days_since(born, cfg.as_of) >= ADULT_DAYS)
+    return F.when(born.isNull(), unknown).otherwise(days_since(born, cfg.as_of if clock is None else clock) >= ADULT_DAYS)
 
 
 def active_ok(cfg: ScoringConfig) -> Column:
@@ -42,7 +42,7 @@ def compliance_flags(scored: DataFrame, cfg: ScoringConfig | None = None) -> Dat
     ).withColumn("compliant", F.col("consent_ok") & F.col("adult_ok") & F.col("active_ok"))
 
 
-def compliant_only(scored: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
+def compliant_only(scored: DataFrame, cfg: ScoringConfig | None = None, clock: Column | None = None) -> DataFrame:
     """The scored profiles that may be contacted."""
     cfg = cfg or ScoringConfig()
-    return scored.where(consent_ok() & adult_ok(cfg) & active_ok(cfg))
+    return scored.where(consent_ok() & adult_ok(cfg, clock) & active_ok(cfg))

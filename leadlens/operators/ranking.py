@@ -32,13 +32,14 @@ def cut_rank(n, pct: int):
     return F.floor((n - F.lit(1)) * F.lit(pct) / F.lit(100)).cast("long") + F.lit(1)
 
 
-def _score_ranges(df: DataFrame, score: str, cut_c_pct: int, cut_b_pct: int) -> DataFrame:
-    hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_k"))
-    # The histogram holds at most one row per distinct two-decimal score (10,001), so these
-    # un-partitioned windows run over a bounded table.
-    before = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _score_ranges(df: DataFrame, score: str, cut_c_pct: int, cut_b_pct: int, by: list) -> DataFrame:
+    hist = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_k"))
+    # The histogram holds at most one row per group and distinct two-decimal score (10,001 per
+    # group), so these windows run over a bounded table.
+    before = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hist = hist.select(
+        *by,
         score,
         "_k",
         F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_o"),
@@ -49,6 +50,7 @@ def _score_ranges(df: DataFrame, score: str, cut_c_pct: int, cut_b_pct: int) ->
     lo, hi = F.col("_o") + 1, F.col("_o") + F.col("_k")
     fixed = F.when(hi <= c1, F.lit("C")).when((lo > c1) & (hi <= c2), F.lit("B")).when(lo > c2, F.lit("A"))
     return hist.select(
+        *by,
         score,
         "_k",
         fixed.alias("_fixed"),
@@ -57,32 +59,34 @@ def _score_ranges(df: DataFrame, score: str, cut_c_pct: int, cut_b_pct: int) ->
     )
 
 
-def _cut_keys(df: DataFrame, ranges: DataFrame, score: str, key: str) -> DataFrame:
-    """For each straddling score, the keys at within-score ranks ``_t1`` and ``_t2``."""
+def _cut_keys(df: DataFrame, ranges: DataFrame, score: str, key: str, by: list) -> DataFrame:
+    """For each straddling (group, score), the keys at within-score ranks ``_t1`` and ``_t2``."""
     spark = df.sparkSession
-    straddling = F.broadcast(ranges.where(F.col("_fixed").isNull()).select(score, "_t1", "_t2"))
-    pairs = df.select(score, key).join(straddling.select(score), score, "left_semi")
+    gs = [*by, score]
+    # At most two straddling scores per group.
+    straddling = F.broadcast(ranges.where(F.col("_fixed").isNull()).select(*gs, "_t1", "_t2"))
+    pairs = df.select(*gs, key).join(straddling.select(*gs), gs, "left_semi")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        pairs.repartitionByRange(parts, score, key)
+        pairs.repartitionByRange(parts, *gs, key)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    per_part = ranged.groupBy(score, "_part").agg(F.count(F.lit(1)).alias("_pk"))
-    prior = Window.partitionBy(score).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranged.groupBy(*gs, "_part").agg(F.count(F.lit(1)).alias("_pk"))
+    prior = Window.partitionBy(*gs).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     per_part = per_part.withColumn("_before", F.coalesce(F.sum("_pk").over(prior), F.lit(0)))
     # Only partitions holding a cut rank need local row numbers.
-    targets = per_part.join(straddling, score).where(
+    targets = per_part.join(straddling, gs).where(
         ((F.col("_t1") > F.col("_before")) & (F.col("_t1") <= F.col("_before") + F.col("_pk")))
         | ((F.col("_t2") > F.col("_before")) & (F.col("_t2") <= F.col("_before") + F.col("_pk")))
     )
-    local = Window.partitionBy(score, "_part").orderBy(key)
-    ranked = ranged.join(F.broadcast(targets), [score, "_part"]).withColumn(
+    local = Window.partitionBy(*gs, "_part").orderBy(key)
+    ranked = ranged.join(F.broadcast(targets), [*gs, "_part"]).withColumn(
         "_j", F.col("_before") + F.row_number().over(local)
     )
     return (
         ranked.where((F.col("_j") == F.col("_t1")) | (F.col("_j") == F.col("_t2")))
-        .groupBy(score)
+        .groupBy(*gs)
         .agg(
             F.max(F.when(F.col("_j") == F.col("_t1"), F.col(key))).alias("_key1"),
             F.max(F.when(F.col("_j") == F.col("_t2"), F.col(key))).alias("_key2"),
@@ -96,13 +100,19 @@ def percentile_class(
     key: str = "person_id",
     out: str = "lead_class",
     cfg: ScoringConfig | None = None,
+    by=(),
 ) -> DataFrame:
-    """``df`` plus (or with replaced) ``out``: the exact percentile class of each row."""
+    """``df`` plus (or with replaced) ``out``: the exact percentile class of each row.
+
+    With ``by`` columns, rows are ranked separately within each group (for example one
+    ranking per scoring date); the histogram is then bounded by groups times 10,001.
+    """
     cfg = cfg or ScoringConfig()
+    by = list(by)
     base = df.drop(out) if out in df.columns else df
-    ranges = _score_ranges(base, score, cfg.cut_c_pct, cfg.cut_b_pct)
-    cut_keys = _cut_keys(base, ranges, score, key)
-    info = ranges.join(cut_keys, score, "left")
+    ranges = _score_ranges(base, score, cfg.cut_c_pct, cfg.cut_b_pct, by)
+    cut_keys = _cut_keys(base, ranges, score, key, by)
+    info = ranges.join(cut_keys, [*by, score], "left")
     k = F.col(key)
     cls = (
         F.when(F.col("_fixed").isNotNull(), F.col("_fixed"))
@@ -110,4 +120,5 @@ def percentile_class(
         .when((F.col("_t2") >= 1) & (k <= F.col("_key2")), F.lit("B"))
         .otherwise(F.lit("A"))
     )
-    return base.join(F.broadcast(info), score).select(*[F.col(c) for c in base.columns], cls.alias(out))
+    # ``info`` is the histogram: bounded by groups times 10,001 distinct scores.
+    return base.join(F.broadcast(info), [*by, score]).select(*[F.col(c) for c in base.columns], cls.alias(out))

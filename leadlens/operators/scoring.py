@@ -23,8 +23,8 @@ def _count(col: Column) -> Column:
     return F.coalesce(col, F.lit(0)).cast("double")
 
 
-def freshness_score(last_interaction: Column, cfg: ScoringConfig) -> Column:
-    days = F.coalesce(days_since(last_interaction, cfg.as_of), F.lit(cfg.freshness_missing_days))
+def freshness_score(last_interaction: Column, cfg: ScoringConfig, clock: Column | None = None) -> Column:
+    days = F.coalesce(days_since(last_interaction, cfg.as_of if clock is None else clock), F.lit(cfg.freshness_missing_days))
     return round_half_even(clip(F.lit(100.0) * F.exp(F.lit(-cfg.freshness_decay) * days.cast("double"))), 2)
 
 
@@ -54,13 +54,13 @@ def completeness_score(cfg: ScoringConfig) -> Column:
     return total.cast("double")
 
 
-def add_scores(profiles: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
+def add_scores(profiles: DataFrame, cfg: ScoringConfig | None = None, clock: Column | None = None) -> DataFrame:
     """The profile table plus ``score_freshness``, ``score_intent``, ``score_completeness``
-    and ``composite_score``."""
+    and ``composite_score``. ``clock`` replaces ``cfg.as_of`` by a per-row timestamp column."""
     cfg = cfg or ScoringConfig()
     scored = profiles.select(
         "*",
-        freshness_score(F.col("last_interaction"), cfg).alias("score_freshness"),
+        freshness_score(F.col("last_interaction"), cfg, clock).alias("score_freshness"),
         intent_score(cfg).alias("score_intent"),
         completeness_score(cfg).alias("score_completeness"),
     )

@@ -35,19 +35,19 @@ def life_moment(cfg: ScoringConfig) -> Column:
     )
 
 
-def estimated_age(cfg: ScoringConfig) -> Column:
+def estimated_age(cfg: ScoringConfig, clock: Column | None = None) -> Column:
     """Whole years of 365.25 days since the parsed birth date, truncated; null when unknown."""
-    days = days_since(parse_birth_date(F.col("birth_date")), cfg.as_of)
+    days = days_since(parse_birth_date(F.col("birth_date")), cfg.as_of if clock is None else clock)
     return (days.cast("double") / F.lit(365.25)).cast("long")
 
 
-def recency_days(cfg: ScoringConfig) -> Column:
-    return F.coalesce(days_since(F.col("last_interaction"), cfg.as_of), F.lit(cfg.recency_missing_days))
+def recency_days(cfg: ScoringConfig, clock: Column | None = None) -> Column:
+    return F.coalesce(days_since(F.col("last_interaction"), cfg.as_of if clock is None else clock), F.lit(cfg.recency_missing_days))
 
 
-def recency_bucket(cfg: ScoringConfig) -> Column:
+def recency_bucket(cfg: ScoringConfig, clock: Column | None = None) -> Column:
     """Bucket of the days since the last interaction; future dates fall outside every bucket."""
-    days = recency_days(cfg)
+    days = recency_days(cfg, clock)
     expr = None
     for label, first, last in RECENCY_BUCKETS:
         cond = (days >= first) & (days <= last)

@@ -33,7 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; jobs write intermediate tables there.
 
     Read from the session (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).
-    It must be a folder every executor can reach, never a machine-local one.
+    On a cluster it must be a folder every executor can reach, and a job fails when none is
+    set; only a single-machine (``local``) session falls back to a temporary folder.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -42,6 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by every task.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="leadlens-checkpoint-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No checkpoint folder is set: set spark.checkpoint.dir to a shared folder, "

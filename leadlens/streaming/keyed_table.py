@@ -1,0 +1,88 @@
+"""A keyed result table on plain Parquet, updated by idempotent per-batch upserts.
+
+Each upsert writes a complete new version of the table into its own folder and then appends a
+one-line entry to the table's commit log; readers use the latest committed version. Because a
+batch id is committed at most once, re-running a batch after a stop (as Structured Streaming
+does for the last uncommitted batch) leaves the table unchanged. Nothing is ever deleted:
+failed attempts leave an uncommitted folder that readers ignore.
+
+On a lakehouse format with ``MERGE INTO`` the same upsert is a single statement; this class
+keeps the library free of extra dependencies.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("folder", T.StringType()),
+])
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys, schema: T.StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _commits(self):
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted((r.seq, r.batch_id, r.folder) for r in rows)
+
+    def committed_batches(self) -> set:
+        return {b for _, b, _ in self._commits()}
+
+    def current(self) -> DataFrame | None:
+        commits = self._commits()
+        if not commits:
+            if self.schema is None:
+                return None
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(commits[-1][2])
+
+    def upsert(self, changes: DataFrame, batch_id) -> bool:
+        """Replace rows whose key appears in ``changes`` and insert new keys; once per batch id.
+
+        Keys match null-safely, so a null key part is a key value like any other.
+        """
+        cur = self.current()
+        if cur is None or not cur.columns:
+            return self._commit(changes, batch_id)
+        incoming = changes.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys]).distinct()
+        cond = None
+        for k in self.keys:
+            c = cur[k].eqNullSafe(incoming[f"_in_{k}"])
+            cond = c if cond is None else cond & c
+        kept = cur.join(incoming, cond, "left_anti")
+        return self._commit(kept.unionByName(changes.select(*cur.columns)), batch_id)
+
+    def replace_with(self, table: DataFrame, batch_id) -> bool:
+        """Commit ``table`` as the whole new version; once per batch id."""
+        return self._commit(table, batch_id)
+
+    def _commit(self, table: DataFrame, batch_id) -> bool:
+        commits = self._commits()
+        tag = str(batch_id)
+        if tag in {b for _, b, _ in commits}:
+            return False
+        seq = (commits[-1][0] + 1) if commits else 0
+        folder = f"{self.path}/v{seq:012d}-{uuid.uuid4().hex[:8]}"
+        table.write.parquet(folder)
+        self.spark.createDataFrame([(seq, tag, folder)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        return True
