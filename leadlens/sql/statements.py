@@ -1,7 +1,139 @@
-"""DuckDB statements of the query results, keyed by job name."""
+"""DuckDB statements of the query results, keyed by job name.
+
+Each statement reads the raw source tables registered as views under their own names and
+states the result independently of the Spark code. Jobs with parameters are stated with their
+defaults and the default clock.
+"""
 
 from __future__ import annotations
 
+from leadlens.sql import with_lead_tables, with_macros
+
+# Rounding to one decimal with ties to even, applied on x * 10.
+_R1 = "round_even(({x}) * 10, 0) / 10"
+
+
+def _r1(expr: str) -> str:
+    return _R1.format(x=expr)
+
+
+def _chain(final_select: str) -> str:
+    return with_lead_tables(final_select)
+
+
+STATEMENTS = {
+    "profile_scoring": "SELECT * FROM scored",
+    "lead_activation": "SELECT * FROM activation",
+    "kpis": f"""
+        SELECT count(*)::BIGINT AS total_leads,
+               count_if(lead_class = 'A')::BIGINT AS class_a,
+               count_if(lead_class = 'B')::BIGINT AS class_b,
+               count_if(lead_class = 'C')::BIGINT AS class_c,
+               {_r1('median(composite_score)')} AS score_median,
+               (SELECT count(*) FROM scored)::BIGINT AS total_scored,
+               count_if(no_show)::BIGINT AS no_shows
+        FROM activation""",
+    "class_distribution": """
+        SELECT c.lead_class, count(a.person_id)::BIGINT AS leads
+        FROM (VALUES ('A'), ('B'), ('C')) c(lead_class)
+        LEFT JOIN activation a ON a.lead_class = c.lead_class
+        GROUP BY c.lead_class""",
+    "life_moment_counts": "SELECT life_moment, count(*)::BIGINT AS leads FROM activation GROUP BY life_moment",
+    "region_scores": f"""
+        SELECT region, {_r1('avg(composite_score)')} AS mean_score, count(*)::BIGINT AS leads
+        FROM activation WHERE region IS NOT NULL GROUP BY region HAVING count(*) >= 3
+        ORDER BY leads DESC, region LIMIT 10""",
+    "recency_counts": """
+        SELECT b.bucket_order::INTEGER AS bucket_order, b.recency_bucket, count(a.person_id)::BIGINT AS leads
+        FROM (VALUES (1, '0-7d'), (2, '8-30d'), (3, '31-90d'), (4, '91-365d'), (5, '365d+')) b(bucket_order, recency_bucket)
+        LEFT JOIN activation a ON a.recency_bucket = b.recency_bucket
+        GROUP BY 1, 2""",
+    "no_show_by_level": f"""
+        SELECT level, count(*)::BIGINT AS total, count_if(NOT showed_up)::BIGINT AS noshow,
+               {_r1('100.0 * count_if(NOT showed_up) / count(*)')} AS noshow_rate
+        FROM (SELECT trim(split_part(study_level, ';', 1), ' \t\n\r') AS level, showed_up FROM staged_registrations)
+        WHERE level IS NOT NULL AND level NOT IN ('', 'nan')
+        GROUP BY level ORDER BY total DESC, level LIMIT 8""",
+    "journey_engagement": f"""
+        SELECT journey_id, min(journey_name) AS journey_name, count(*)::BIGINT AS messages,
+               count(DISTINCT person_id)::BIGINT AS persons,
+               count_if(opened)::BIGINT AS opened, count_if(clicked)::BIGINT AS clicked,
+               {_r1('100.0 * count_if(opened) / count(*)')} AS open_rate,
+               {_r1('100.0 * count_if(clicked) / count(*)')} AS click_rate
+        FROM staged_messages GROUP BY journey_id""",
+    "fair_attendance": f"""
+        SELECT city, season, count(*)::BIGINT AS registrations, count_if(showed_up)::BIGINT AS attended,
+               count(DISTINCT person_id)::BIGINT AS registrants,
+               {_r1('100.0 * count_if(showed_up) / count(*)')} AS attendance_rate
+        FROM staged_registrations GROUP BY city, season""",
+    "cross_season_registrants": """
+        SELECT person_id, count_if(season = '24/25')::BIGINT AS registrations_2425,
+               count_if(season = '25/26')::BIGINT AS registrations_2526
+        FROM staged_registrations WHERE person_id IS NOT NULL GROUP BY person_id
+        HAVING count_if(season = '24/25') > 0 AND count_if(season = '25/26') > 0""",
+    "fair_no_show_report": f"""
+        SELECT r.event_id, min(r.fair_code) AS fair_code, min(r.city) AS city, min(r.season) AS season,
+               count(*)::BIGINT AS registrations, count_if(NOT r.showed_up)::BIGINT AS no_shows,
+               {_r1('100.0 * count_if(NOT r.showed_up) / count(*)')} AS no_show_rate,
+               count(DISTINCT CASE WHEN NOT r.showed_up AND a.person_id IS NOT NULL THEN r.person_id END)::BIGINT AS no_shows_contactable
+        FROM staged_registrations r LEFT JOIN (SELECT person_id FROM activation) a ON a.person_id = r.person_id
+        GROUP BY r.event_id""",
+    "top_leads": """
+        SELECT (row_number() OVER (ORDER BY composite_score DESC, person_id DESC))::INTEGER AS rank,
+               person_id, lead_class, composite_score, life_moment, region, no_show
+        FROM activation ORDER BY rank LIMIT 20""",
+    "high_intent_feed": """
+        SELECT (row_number() OVER (ORDER BY composite_score DESC, person_id DESC))::INTEGER AS rank,
+               person_id, composite_score, score_intent, life_moment, recency_bucket, region
+        FROM activation WHERE lead_class = 'A' ORDER BY rank LIMIT 15""",
+    "no_show_recovery": """
+        SELECT (row_number() OVER (ORDER BY composite_score DESC, person_id DESC))::INTEGER AS rank,
+               person_id, lead_class, composite_score, event_registrations, email_opened, chatbot_sessions
+        FROM activation WHERE no_show ORDER BY rank LIMIT 15""",
+    "class_by_region_level": """
+        SELECT region, level_label, lead_class, count(*)::BIGINT AS leads
+        FROM activation GROUP BY region, level_label, lead_class""",
+    "recency_by_class": """
+        SELECT lead_class, recency_bucket, count(*)::BIGINT AS leads FROM activation GROUP BY lead_class, recency_bucket""",
+    "class_migration": """
+        SELECT a.person_id, s.lead_class AS scored_class, a.lead_class AS activation_class,
+               s.lead_class <> a.lead_class AS moved
+        FROM activation a JOIN scored s ON s.person_id = a.person_id""",
+    "compliance_audit": """
+        SELECT person_id, consent_ok, adult_ok, active_ok, consent_ok AND adult_ok AND active_ok AS compliant
+        FROM (
+            SELECT person_id, coalesce(optin_commercial, false) AS consent_ok,
+                   (birth(birth_date) IS NULL OR days_to(birth(birth_date), TIMESTAMP '2026-07-01 00:00:00') >= 6575) AS adult_ok,
+                   (account_status IS NULL OR regexp_replace(account_status, '^\\s+|\\s+$', '', 'g') IN ('', 'Toujours inscrit')) AS active_ok
+            FROM scored)""",
+    "profile_coverage": """
+        SELECT count(*)::BIGINT AS profiles, count(region)::BIGINT AS with_region,
+               CASE WHEN count(*) > 0 THEN count(region) / count(*) END AS region_share,
+               count(domaine_etude)::BIGINT AS with_domain,
+               CASE WHEN count(*) > 0 THEN count(domaine_etude) / count(*) END AS domain_share,
+               count_if(no_show)::BIGINT AS no_shows, count_if(email_opened)::BIGINT AS opened,
+               count_if(email_clicked)::BIGINT AS clicked, count_if(chatbot_sessions > 0)::BIGINT AS with_chat
+        FROM profiles""",
+    "registration_rollup": "SELECT * FROM registration_rollup",
+    "message_rollup": "SELECT * FROM message_rollup",
+    "session_rollup": "SELECT * FROM session_rollup",
+}
+
+# Statements over the raw tables alone, without the lead chain.
+PLAIN = {
+    "weekly_sessions": """
+        SELECT week_start, strftime(week_start, '%Y-%m-%d') || '/' || strftime(week_start + INTERVAL 6 DAY, '%Y-%m-%d') AS week,
+               sessions, ended
+        FROM (
+            SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(*)::BIGINT AS sessions,
+                   count_if(status = 'ended')::BIGINT AS ended
+            FROM sessions WHERE created_at IS NOT NULL GROUP BY 1
+        ) ORDER BY week_start DESC LIMIT 16""",
+}
+
 
 def all_statements() -> dict:
-    return {}
+    """Every statement as complete SQL text, keyed by job name."""
+    out = {name: _chain(select) for name, select in STATEMENTS.items()}
+    out.update({name: with_macros(select) for name, select in PLAIN.items()})
+    return out
