@@ -14,3 +14,6 @@ CREATE OR REPLACE TEMP MACRO birth(x) AS
          WHEN regexp_matches(trim(x), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN try_strptime(trim(x), '%d/%m/%Y')
          WHEN regexp_matches(trim(x), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') THEN try_strptime(substr(trim(x), 1, 10), '%Y-%m-%d')
          END;
+CREATE OR REPLACE TEMP MACRO strip(x) AS regexp_replace(CAST(x AS VARCHAR), '^\s+|\s+$', '', 'g');
+CREATE OR REPLACE TEMP MACRO num_or_zero(x) AS
+    CASE WHEN regexp_matches(strip(x), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(strip(x) AS DOUBLE) ELSE 0.0 END;

@@ -51,7 +51,7 @@ STATEMENTS = {
     "no_show_by_level": f"""
         SELECT level, count(*)::BIGINT AS total, count_if(NOT showed_up)::BIGINT AS noshow,
                {_r1('100.0 * count_if(NOT showed_up) / count(*)')} AS noshow_rate
-        FROM (SELECT trim(split_part(study_level, ';', 1), ' \t\n\r') AS level, showed_up FROM staged_registrations)
+        FROM (SELECT strip(split_part(study_level, ';', 1)) AS level, showed_up FROM staged_registrations)
         WHERE level IS NOT NULL AND level NOT IN ('', 'nan')
         GROUP BY level ORDER BY total DESC, level LIMIT 8""",
     "journey_engagement": f"""
@@ -119,6 +119,141 @@ STATEMENTS = {
     "session_rollup": "SELECT * FROM session_rollup",
 }
 
+STATEMENTS.update({
+    "stage_campaigns": """
+        SELECT journey_id, journey_name, message_date, service, season,
+               num_or_zero(sent) AS sent,
+               num_or_zero(unique_clicks) AS unique_clicks
+        FROM (SELECT DISTINCT * FROM campaigns)""",
+    "compliance_funnel": """
+        SELECT (SELECT count(*) FROM scored)::BIGINT AS before, (SELECT count(*) FROM activation)::BIGINT AS kept,
+               ((SELECT count(*) FROM scored) - (SELECT count(*) FROM activation))::BIGINT AS excluded""",
+    "activation_summary": f"""
+        SELECT dimension, value, leads::BIGINT AS leads,
+               CASE WHEN n.n > 0 THEN {_r1('100.0 * leads / n.n')} END AS share
+        FROM (
+            SELECT 'total' AS dimension, NULL::VARCHAR AS value, count(*) AS leads FROM activation
+            UNION ALL
+            SELECT 'class', c.v, count(a.person_id) FROM (VALUES ('A'), ('B'), ('C')) c(v)
+                LEFT JOIN activation a ON a.lead_class = c.v GROUP BY c.v
+            UNION ALL
+            SELECT 'life_moment', life_moment, count(*) FROM activation GROUP BY life_moment
+            UNION ALL
+            SELECT 'no_show', 'true', count_if(no_show) FROM activation
+        ) counted, (SELECT count(*) AS n FROM activation) n""",
+    "filter_options": """
+        SELECT DISTINCT 'regions' AS option, region AS value FROM activation
+            WHERE region IS NOT NULL AND strip(region) <> ''
+        UNION ALL SELECT DISTINCT 'levels', level_label FROM activation
+            WHERE level_label IS NOT NULL AND strip(level_label) <> ''
+        UNION ALL SELECT DISTINCT 'life_moments', life_moment FROM activation WHERE life_moment IS NOT NULL
+        UNION ALL SELECT 'classes', v FROM (VALUES ('A'), ('B'), ('C')) t(v)
+        UNION ALL SELECT 'recency_buckets', v FROM (VALUES ('0-7d'), ('8-30d'), ('31-90d'), ('91-365d'), ('365d+')) t(v)""",
+    "life_moment_audience": """
+        SELECT person_id, life_moment, lead_class, composite_score, region, level_label, recency_bucket
+        FROM activation WHERE life_moment = 'financial_entry'""",
+    "fair_no_show_leads": """
+        SELECT DISTINCT r.event_id, a.person_id, a.life_moment, a.lead_class, a.composite_score,
+               a.email_opened AS opened_email, a.chatbot_sessions > 0 AS chatted,
+               a.email_opened OR a.chatbot_sessions > 0 AS reengageable
+        FROM staged_registrations r JOIN activation a ON a.person_id = r.person_id
+        WHERE NOT r.showed_up""",
+    "fair_no_show_segments": """
+        SELECT event_id, life_moment, count(*)::BIGINT AS leads, count_if(reengageable)::BIGINT AS reengageable
+        FROM (SELECT DISTINCT r.event_id, a.person_id, a.life_moment,
+                     a.email_opened OR a.chatbot_sessions > 0 AS reengageable
+              FROM staged_registrations r JOIN activation a ON a.person_id = r.person_id
+              WHERE NOT r.showed_up)
+        GROUP BY event_id, life_moment""",
+    "slice_kpis_by_region": f"""
+        SELECT region, count(*)::BIGINT AS leads, count_if(lead_class = 'A')::BIGINT AS class_a,
+               floor(100.0 * count_if(lead_class = 'A') / count(*) + 0.5)::BIGINT AS class_a_pct,
+               count_if(no_show)::BIGINT AS no_shows,
+               floor(100.0 * count_if(no_show) / count(*) + 0.5)::BIGINT AS no_show_pct,
+               {_r1('avg(composite_score)')} AS mean_score
+        FROM activation WHERE region IS NOT NULL AND strip(region) <> '' GROUP BY region""",
+    "campaign_reconciliation": """
+        SELECT coalesce(c.journey_id, m.journey_id) AS journey_id, coalesce(c.campaign_sent, 0.0) AS campaign_sent,
+               coalesce(m.message_rows, 0)::BIGINT AS message_rows,
+               coalesce(c.campaign_sent, 0.0) - coalesce(m.message_rows, 0) AS gap
+        FROM (SELECT journey_id, sum(num_or_zero(sent)) AS campaign_sent
+              FROM (SELECT DISTINCT * FROM campaigns) GROUP BY journey_id) c
+        FULL JOIN (SELECT journey_id, count(*) AS message_rows FROM staged_messages GROUP BY journey_id) m
+            ON c.journey_id = m.journey_id""",
+    "campaign_click_rate": f"""
+        SELECT service, sent::BIGINT AS sent, {_r1('100.0 * clicks / sent')} AS click_rate
+        FROM (
+            SELECT service,
+                   sum(num_or_zero(sent)) AS sent,
+                   sum(num_or_zero(unique_clicks)) AS clicks
+            FROM (SELECT DISTINCT * FROM campaigns) WHERE service IS NOT NULL GROUP BY service
+        ) WHERE sent > 0 ORDER BY sent DESC, service LIMIT 6""",
+})
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def slice_where(lead_class=None, region=None, level=None, recency=None, no_show=None) -> str:
+    """The SQL condition of a dashboard slice: every set filter equals the row's value."""
+    parts = ["TRUE"]
+    for col, value in (("lead_class", lead_class), ("region", region), ("level_label", level), ("recency_bucket", recency)):
+        if value is not None:
+            parts.append(f"{col} = {_text(value)}")
+    if no_show is not None:
+        parts.append(f"no_show = {'TRUE' if no_show else 'FALSE'}")
+    return " AND ".join(parts)
+
+
+def slice_statements(lead_class=None, region=None, level=None, recency=None, no_show=None) -> dict:
+    """Final selects of the slice queries for one set of filters, over the lead chain."""
+    w = slice_where(lead_class, region, level, recency, no_show)
+    filtered = any(v is not None for v in (lead_class, region, level, recency, no_show))
+    sl = f"(SELECT * FROM activation WHERE {w})"
+    min_leads, k = (2, 8) if filtered else (3, 10)
+    # A filtered slice counts an unknown recency as the oldest bucket; the unfiltered one leaves it out.
+    bucket = "coalesce(recency_bucket, '365d+')" if filtered else "recency_bucket"
+    return {
+        "slice_leads": f"SELECT person_id, lead_class, composite_score, region, level_label, recency_bucket, no_show, life_moment FROM {sl}",
+        "slice_classes": f"""
+            SELECT c.lead_class, count(s.person_id)::BIGINT AS leads
+            FROM (VALUES ('A'), ('B'), ('C')) c(lead_class) LEFT JOIN {sl} s ON s.lead_class = c.lead_class
+            GROUP BY c.lead_class""",
+        "slice_life_moments": f"""
+            SELECT CASE WHEN life_moment IS NULL OR life_moment = '' THEN 'undifferentiated' ELSE life_moment END AS life_moment,
+                   count(*)::BIGINT AS leads
+            FROM {sl} GROUP BY 1""",
+        "slice_region_scores": f"""
+            SELECT region, {_r1('avg(composite_score)')} AS mean_score, count(*)::BIGINT AS leads
+            FROM {sl} WHERE region IS NOT NULL GROUP BY region HAVING count(*) >= {min_leads}
+            ORDER BY leads DESC, region LIMIT {k}""",
+        "slice_recency": f"""
+            SELECT b.bucket_order::INTEGER AS bucket_order, b.recency_bucket, count(s.person_id)::BIGINT AS leads
+            FROM (VALUES (1, '0-7d'), (2, '8-30d'), (3, '31-90d'), (4, '91-365d'), (5, '365d+')) b(bucket_order, recency_bucket)
+            LEFT JOIN (SELECT person_id, {bucket} AS b FROM {sl}) s ON s.b = b.recency_bucket
+            GROUP BY 1, 2""",
+        "slice_top_region": f"""
+            SELECT region, count(*)::BIGINT AS leads, {_r1('avg(composite_score)')} AS mean_score
+            FROM {sl} WHERE region IS NOT NULL AND strip(region) <> ''
+            GROUP BY region ORDER BY leads DESC, region LIMIT 1""",
+        "slice_top_level": f"""
+            SELECT level_label, count(*)::BIGINT AS leads, count_if(no_show)::BIGINT AS no_shows,
+                   floor(100.0 * count_if(no_show) / count(*) + 0.5)::BIGINT AS no_show_pct
+            FROM {sl} WHERE level_label IS NOT NULL AND strip(level_label) <> ''
+            GROUP BY level_label ORDER BY leads DESC, level_label LIMIT 1""",
+        "slice_kpis": f"""
+            SELECT count(*)::BIGINT AS slice_leads, count(*) FILTER (WHERE lead_class = 'A')::BIGINT AS class_a,
+                   CASE WHEN count(*) > 0 THEN floor(100.0 * count(*) FILTER (WHERE lead_class = 'A') / count(*) + 0.5) ELSE 0 END::BIGINT AS class_a_pct,
+                   count(*) FILTER (WHERE no_show)::BIGINT AS no_shows,
+                   CASE WHEN count(*) > 0 THEN floor(100.0 * count(*) FILTER (WHERE no_show) / count(*) + 0.5) ELSE 0 END::BIGINT AS no_show_pct,
+                   {_r1('avg(composite_score)')} AS mean_score,
+                   (SELECT count(*) FROM activation)::BIGINT AS total_leads,
+                   (SELECT {_r1('median(composite_score)')} FROM activation) AS score_median
+            FROM {sl}""",
+    }
+
+
 # Statements over the raw tables alone, without the lead chain.
 PLAIN = {
     "weekly_sessions": """
@@ -134,6 +269,6 @@ PLAIN = {
 
 def all_statements() -> dict:
     """Every statement as complete SQL text, keyed by job name."""
-    out = {name: _chain(select) for name, select in STATEMENTS.items()}
+    out = {name: _chain(select) for name, select in {**STATEMENTS, **slice_statements()}.items()}
     out.update({name: with_macros(select) for name, select in PLAIN.items()})
     return out

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from leadlens import jobs
-from leadlens.sql.statements import all_statements
+from leadlens.sql import with_lead_tables
+from leadlens.sql.statements import all_statements, slice_statements
 from tests.frames import assert_same_rows
 
 SOURCE_TABLES = ("people", "registrations", "messages", "sessions", "campaigns",
@@ -36,3 +37,29 @@ def test_job_matches_statement(spark, request, folder, name):
     expected = run_statement(source_dir, all_statements()[name])
     actual = spark_frame(getattr(jobs, name)(spark, source_dir))
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+SLICE_FILTERS = [
+    {"lead_class": "A"},
+    {"no_show": True},
+    {"lead_class": "B", "recency": "365d+"},
+    {"region": "no such region"},
+]
+
+
+@pytest.mark.parametrize("flt", SLICE_FILTERS, ids=lambda f: "-".join(f"{k}={v}" for k, v in f.items()))
+@pytest.mark.parametrize("name", sorted(slice_statements()))
+def test_filtered_slice_matches_statement(spark, odd_dir, name, flt):
+    expected = run_statement(odd_dir, with_lead_tables(slice_statements(**flt)[name]))
+    actual = spark_frame(getattr(jobs, name)(spark, odd_dir, **flt))
+    assert_same_rows(actual, expected)
+
+
+def test_filtered_slice_on_top_region(spark, odd_dir):
+    # The region holding most leads, so the slice is neither empty nor everything.
+    top = spark_frame(jobs.slice_top_region(spark, odd_dir))
+    region = top["region"].iloc[0]
+    for name in ("slice_kpis", "slice_top_level", "slice_region_scores", "slice_recency"):
+        expected = run_statement(odd_dir, with_lead_tables(slice_statements(region=region)[name]))
+        actual = spark_frame(getattr(jobs, name)(spark, odd_dir, region=region))
+        assert_same_rows(actual, expected)
