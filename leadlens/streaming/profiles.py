@@ -46,6 +46,7 @@ class ProfileStreams:
             self._refresh(rows, f"{name}-{batch_id}")
             rows.unpersist()
 
+        sr.use_disk_state(self.spark)
         q = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.state_dir}/_checkpoints/{name}")

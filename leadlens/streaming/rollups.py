@@ -117,6 +117,22 @@ def attendance_from_pairs(pairs: DataFrame) -> DataFrame:
              rounded_rate(F.col("attended"), F.col("registrations")).alias("attendance_rate"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark) -> None:
+    """Keep streaming state in RocksDB rather than the executor heap, unless a store is chosen.
+
+    Dropping re-sent copies "however late" keeps every id seen, so the state grows with the
+    number of distinct ids; RocksDB holds it on local disk, snapshotted to the checkpoint.
+    A restarted query keeps the store recorded in its checkpoint.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str, finish=None, query_name: str | None = None) -> None:
     """Run a streaming aggregation until its available input is consumed, upserting each
     micro-batch's updated keys into ``table``. Re-running resumes from ``checkpoint``."""
@@ -124,6 +140,7 @@ def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str, finish=
         rows = finish(batch) if finish else batch
         table.upsert(rows, batch_id)
 
+    use_disk_state(updates.sparkSession)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if query_name:
         writer = writer.queryName(query_name)
