@@ -190,6 +190,56 @@ STATEMENTS.update({
         ) WHERE sent > 0 ORDER BY sent DESC, service LIMIT 6""",
 })
 
+STATEMENTS.update({
+    "stage_people": """
+        SELECT person_id, account_created_at, birth_date, email, phone, region, acquisition_source,
+               level_id, profile_id, domain_id, track_id, optin_commercial, optin_newsletter, optin_finance,
+               optin_housing, optin_coaching, optin_health, account_status
+        FROM staged_people""",
+    "stage_registrations": "SELECT * FROM staged_registrations",
+    "stage_messages": """
+        SELECT message_id, person_id, journey_id, service, sent_at, season, opened, clicked, unsubscribed
+        FROM staged_messages""",
+    "stage_sessions": "SELECT * FROM staged_sessions",
+    "dimension_lookup": "SELECT * FROM lookup",
+    "decode_dimensions": "SELECT person_id, study_level, profile, domaine_etude, serie FROM accounts",
+    "profile_build": "SELECT * FROM profiles",
+    "person_key_map": """
+        SELECT raw_key, nkey(raw_key) AS person_key,
+               nkey(raw_key) IS NOT NULL AND nkey(raw_key) IN (SELECT person_id FROM staged_people) AS has_account
+        FROM (SELECT CAST(person_id AS VARCHAR) AS raw_key FROM people
+              UNION SELECT person_id FROM registrations
+              UNION SELECT person_id FROM messages
+              UNION SELECT person_id FROM sessions)
+        WHERE raw_key IS NOT NULL""",
+    "source_quality_report": """
+        SELECT 'people' AS table_name, 'repeated_key' AS issue,
+               ((SELECT count(*) FROM people WHERE nkey(person_id) IS NOT NULL)
+                - (SELECT count(DISTINCT nkey(person_id)) FROM people))::BIGINT AS rows
+        UNION ALL SELECT 'people', 'bad_birth_date',
+               (SELECT count(*) FROM people WHERE birth_date IS NOT NULL AND strip(birth_date) <> '' AND birth(birth_date) IS NULL)
+        UNION ALL SELECT 'registrations', 'null_key', (SELECT count(*) FROM registrations WHERE nkey(person_id) IS NULL)
+        UNION ALL SELECT 'registrations', 'repeated_row',
+               (SELECT count(*) - count(DISTINCT registration_id) FROM registrations)
+        UNION ALL SELECT 'registrations', 'unknown_account',
+               (SELECT count(*) FROM registrations WHERE nkey(person_id) IS NOT NULL
+                  AND nkey(person_id) NOT IN (SELECT person_id FROM staged_people))
+        UNION ALL SELECT 'messages', 'null_key', (SELECT count(*) FROM messages WHERE nkey(person_id) IS NULL)
+        UNION ALL SELECT 'messages', 'repeated_row', (SELECT count(*) - count(DISTINCT message_id) FROM messages)
+        UNION ALL SELECT 'messages', 'unknown_account',
+               (SELECT count(*) FROM messages WHERE nkey(person_id) IS NOT NULL
+                  AND nkey(person_id) NOT IN (SELECT person_id FROM staged_people))
+        UNION ALL SELECT 'sessions', 'null_key', (SELECT count(*) FROM sessions WHERE nkey(person_id) IS NULL)
+        UNION ALL SELECT 'sessions', 'unknown_account',
+               (SELECT count(*) FROM sessions WHERE nkey(person_id) IS NOT NULL
+                  AND nkey(person_id) NOT IN (SELECT person_id FROM staged_people))
+        UNION ALL SELECT 'campaigns', 'repeated_row',
+               (SELECT count(*) FROM campaigns) - (SELECT count(*) FROM (SELECT DISTINCT * FROM campaigns))
+        UNION ALL SELECT 'campaigns', 'junk_sent',
+               (SELECT count(*) FROM campaigns
+                WHERE sent IS NULL OR NOT regexp_matches(strip(sent), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))""",
+})
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
