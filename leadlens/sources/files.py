@@ -22,6 +22,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        # Keep leading and trailing white space: it is part of the raw values.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", _TS_FORMAT)
         .option("timestampFormat", _TS_FORMAT)
         .csv(path)
@@ -29,11 +32,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=("",)) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=()) -> DataFrame:
     """Read a headered CSV folder and bind columns by header name, then cast to ``schema``.
 
     Every field is read as text first, so the header decides which value lands in which
-    column; null tokens become nulls before the typed cast. Blank lines are skipped.
+    column; ``null_tokens`` become nulls before the typed cast. An empty field is null and a
+    quoted empty field (``""``) is the empty text, as :func:`write_csv` writes them, so text
+    round-trips exactly. Blank lines are skipped.
     """
     raw = (
         spark.read.option("header", True)
@@ -42,6 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=(
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # A sentinel no field holds: an empty field is then null, a quoted empty field ''.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
     present = set(raw.columns)
