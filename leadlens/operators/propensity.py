@@ -43,20 +43,28 @@ def stage_for_features(raw_registrations: DataFrame) -> DataFrame:
 def registration_features(raw_registrations: DataFrame, accounts: DataFrame, message_rollup: DataFrame, session_rollup: DataFrame) -> DataFrame:
     """One feature row per registration, with the label ``no_show`` (1.0 or 0.0)."""
     registrations = stage_for_features(raw_registrations)
-    keyed = registrations.where(F.col("person_id").isNotNull())
-    earlier = Window.partitionBy("person_id").orderBy(F.col("registered_at").asc_nulls_last(), "registration_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Prior history counts the person's registrations on earlier days. Registrations are first
+    # reduced to one row per (person, day), so the running sum per person runs over at most one
+    # row per calendar day, however many registrations a single person holds.
+    keyed = registrations.where(F.col("person_id").isNotNull() & F.col("registered_at").isNotNull())
+    days = keyed.groupBy("person_id", F.to_date("registered_at").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("showed_up")).alias("_ns")
     )
-    history = keyed.select(
-        "registration_id",
-        F.count(F.lit(1)).over(earlier).alias("prior_registrations"),
-        F.coalesce(F.sum(F.when(~F.col("showed_up"), 1).otherwise(0)).over(earlier), F.lit(0)).alias("prior_no_shows"),
+    earlier = Window.partitionBy("person_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    history = days.select(
+        F.col("person_id").alias("_hp"), "_day",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("prior_registrations"),
+        F.coalesce(F.sum("_ns").over(earlier), F.lit(0)).alias("prior_no_shows"),
     )
     acc = accounts.select(F.col("person_id").alias("_a"))
     msg = message_rollup.select(F.col("person_id").alias("_m"), "email_opened", "email_clicked")
     ses = session_rollup.select(F.col("person_id").alias("_s"), (F.col("chatbot_sessions") > 0).alias("chatted"))
     df = (
-        registrations.join(history, "registration_id", "left")
+        registrations.join(
+            history,
+            (F.col("person_id") == F.col("_hp")) & (F.to_date("registered_at") == F.col("_day")),
+            "left",
+        )
         .join(acc, F.col("person_id") == F.col("_a"), "left")
         .join(msg, F.col("person_id") == F.col("_m"), "left")
         .join(ses, F.col("person_id") == F.col("_s"), "left")
@@ -87,7 +95,11 @@ def propensity_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame, split_at: datetime):
-    """Fit on sign-ups before ``split_at``; return (model, predictions for the later sign-ups)."""
+    """Fit on sign-ups before ``split_at``; return (model, predictions for every other sign-up).
+
+    Sign-ups with no registration time cannot be placed before the split, so they are scored
+    rather than trained on.
+    """
     clock = ts_literal(split_at)
     past = features.where(F.col("registered_at") < clock)
     upcoming = features.where((F.col("registered_at") >= clock) | F.col("registered_at").isNull())
