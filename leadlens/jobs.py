@@ -233,6 +233,11 @@ def recency_by_class(spark: SparkSession, source_dir: str, as_of: datetime = DEF
     return reports.recency_by_class(_model(spark, source_dir, as_of).activation)
 
 
+def score_drivers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Mean score parts per lead class: what separates A leads from C leads."""
+    return reports.score_drivers(_model(spark, source_dir, as_of).activation)
+
+
 def class_migration(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     m = _model(spark, source_dir, as_of)
     return reports.class_migration(m.scored, m.activation)
@@ -288,6 +293,10 @@ def slice_no_show_by_level(spark, source_dir, lead_class=None, region=None, leve
 
 # Fairs and journeys ----------------------------------------------------------------------------
 
+def staged_registrations_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stage_registrations(read_table(spark, source_dir, "registrations"))
+
+
 def fair_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     return fairs.fair_attendance(staging.stage_registrations(read_table(spark, source_dir, "registrations")))
 
@@ -296,6 +305,11 @@ def cross_season_registrants(spark: SparkSession, source_dir: str) -> DataFrame:
     return fairs.cross_season_registrants(staging.stage_registrations(read_table(spark, source_dir, "registrations")))
 
 
+def season_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city, first-season registrants who came back (and attended) the next season."""
+    return fairs.season_retention(staged_registrations_of(spark, source_dir))
+
+
 def fair_no_show_report(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     m = _model(spark, source_dir, as_of)
     return fairs.fair_no_show_report(m.registrations, m.activation)

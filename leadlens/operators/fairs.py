@@ -86,3 +86,28 @@ def fair_no_show_report(staged_registrations: DataFrame, activation: DataFrame)
         rounded_rate(F.col("no_shows"), F.col("registrations")).alias("no_show_rate"),
         F.coalesce(F.col("no_shows_contactable"), F.lit(0)).cast("long").alias("no_shows_contactable"),
     )
+
+
+def season_retention(staged_registrations: DataFrame, first: str = "24/25", second: str = "25/26") -> DataFrame:
+    """Per city of a first-season registration: registrants, and how many came back next season.
+
+    registrants: distinct person keys with a ``first``-season registration in the city (null city
+    is its own group); returned: those with any ``second``-season registration, in any city;
+    attended_again: those who attended a ``second``-season fair; return_rate: 100 * returned /
+    registrants, one decimal, ties to even. Both sides are reduced to one row per
+    (city, person) and per person before the join, so a person's many sign-ups never meet.
+    """
+    keyed = staged_registrations.where(F.col("person_id").isNotNull())
+    cohort = keyed.where(F.col("season") == first).select("city", "person_id").distinct()
+    later = (
+        keyed.where(F.col("season") == second)
+        .groupBy("person_id")
+        .agg(F.max(F.col("showed_up")).alias("_attended"))
+    )
+    joined = cohort.join(later, "person_id", "left")
+    return joined.groupBy("city").agg(
+        F.count(F.lit(1)).alias("registrants"),
+        F.count(F.col("_attended")).alias("returned"),
+        F.count_if(F.col("_attended")).alias("attended_again"),
+    ).select("city", "registrants", "returned", "attended_again",
+             rounded_rate(F.col("returned"), F.col("registrants")).alias("return_rate"))

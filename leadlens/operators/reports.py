@@ -300,3 +300,23 @@ def life_moment_audience(activation: DataFrame, segment: str) -> DataFrame:
         "person_id", "life_moment", "lead_class", "composite_score", "region", "level_label", "recency_bucket"
     )
 
+
+
+def score_drivers(activation: DataFrame) -> DataFrame:
+    """Per class A, B and C: leads and the mean freshness, intent, completeness and composite score.
+
+    Means are of two-decimal values summed as exact hundredths, rounded to one decimal with ties
+    to even; a class without leads has count 0 and null means. Shows which part of the score
+    separates the classes.
+    """
+    parts = ("score_freshness", "score_intent", "score_completeness", "composite_score")
+    sums = activation.groupBy("lead_class").agg(
+        F.count(F.lit(1)).alias("leads"), *[F.sum(hundredths(F.col(p))).alias(p) for p in parts]
+    )
+    classes = activation.sparkSession.createDataFrame([(c,) for c in LEAD_CLASSES], "lead_class string")
+    joined = classes.join(F.broadcast(sums.where(F.col("lead_class").isNotNull())), "lead_class", "left")
+    n = F.coalesce(F.col("leads"), F.lit(0)).cast("long")
+    return joined.select(
+        "lead_class", n.alias("leads"),
+        *[mean_of_hundredths(F.col(p), n, 1).alias(f"mean_{p.removeprefix('score_')}") for p in parts],
+    )

@@ -240,6 +240,25 @@ STATEMENTS.update({
                 WHERE sent IS NULL OR NOT regexp_matches(strip(sent), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))""",
 })
 
+STATEMENTS.update({
+    "score_drivers": """
+        SELECT c.lead_class, count(a.person_id)::BIGINT AS leads,
+               round_even(sum(round_even(a.score_freshness * 100, 0)) * 10 / (count(a.person_id) * 100.0), 0) / 10 AS mean_freshness,
+               round_even(sum(round_even(a.score_intent * 100, 0)) * 10 / (count(a.person_id) * 100.0), 0) / 10 AS mean_intent,
+               round_even(sum(round_even(a.score_completeness * 100, 0)) * 10 / (count(a.person_id) * 100.0), 0) / 10 AS mean_completeness,
+               round_even(sum(round_even(a.composite_score * 100, 0)) * 10 / (count(a.person_id) * 100.0), 0) / 10 AS mean_composite_score
+        FROM (VALUES ('A'), ('B'), ('C')) c(lead_class) LEFT JOIN activation a ON a.lead_class = c.lead_class
+        GROUP BY c.lead_class""",
+    "season_retention": f"""
+        SELECT c.city, count(*)::BIGINT AS registrants, count(l.person_id)::BIGINT AS returned,
+               count(*) FILTER (WHERE l.attended)::BIGINT AS attended_again,
+               {_r1('100.0 * count(l.person_id) / count(*)')} AS return_rate
+        FROM (SELECT DISTINCT city, person_id FROM staged_registrations WHERE person_id IS NOT NULL AND season = '24/25') c
+        LEFT JOIN (SELECT person_id, bool_or(showed_up) AS attended FROM staged_registrations
+                   WHERE person_id IS NOT NULL AND season = '25/26' GROUP BY person_id) l ON l.person_id = c.person_id
+        GROUP BY c.city""",
+})
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
