@@ -458,6 +458,6 @@ def no_show_propensity(spark: SparkSession, source_dir: str, split_at: datetime
     from leadlens.operators import propensity
 
     m = _model(spark, source_dir)
-    feats = propensity.registration_features(m.sources["registrations"], m.people, m.message_rollup, m.session_rollup)
+    feats = propensity.registration_features(m.sources["registrations"], m.people, m.message_rollup, m.session_rollup, split_at)
     _, predictions = propensity.train_and_score(feats, split_at)
     return predictions

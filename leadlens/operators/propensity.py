@@ -40,15 +40,21 @@ def stage_for_features(raw_registrations: DataFrame) -> DataFrame:
     )
 
 
-def registration_features(raw_registrations: DataFrame, accounts: DataFrame, message_rollup: DataFrame, session_rollup: DataFrame) -> DataFrame:
-    """One feature row per registration, with the label ``no_show`` (1.0 or 0.0)."""
+def registration_features(raw_registrations: DataFrame, accounts: DataFrame, message_rollup: DataFrame,
+                          session_rollup: DataFrame, outcomes_before: datetime | None = None) -> DataFrame:
+    """One feature row per registration, with the label ``no_show`` (1.0 or 0.0).
+
+    With ``outcomes_before``, prior no-shows count only sign-ups made before that instant, the
+    attendance outcomes known when predicting the sign-ups made after it.
+    """
     registrations = stage_for_features(raw_registrations)
     # Prior history counts the person's registrations on earlier days. Registrations are first
     # reduced to one row per (person, day), so the running sum per person runs over at most one
     # row per calendar day, however many registrations a single person holds.
     keyed = registrations.where(F.col("person_id").isNotNull() & F.col("registered_at").isNotNull())
+    known = F.lit(True) if outcomes_before is None else (F.col("registered_at") < ts_literal(outcomes_before))
     days = keyed.groupBy("person_id", F.to_date("registered_at").alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("showed_up")).alias("_ns")
+        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("showed_up") & known).alias("_ns")
     )
     earlier = Window.partitionBy("person_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     history = days.select(
