@@ -17,3 +17,4 @@ CREATE OR REPLACE TEMP MACRO birth(x) AS
 CREATE OR REPLACE TEMP MACRO strip(x) AS regexp_replace(CAST(x AS VARCHAR), '^\s+|\s+$', '', 'g');
 CREATE OR REPLACE TEMP MACRO num_or_zero(x) AS
     CASE WHEN regexp_matches(strip(x), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(strip(x) AS DOUBLE) ELSE 0.0 END;
+CREATE OR REPLACE TEMP MACRO h(x) AS ('0x' || substr(md5(CAST(x AS VARCHAR)), 1, 8))::UBIGINT;

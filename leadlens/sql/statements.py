@@ -259,6 +259,64 @@ STATEMENTS.update({
         GROUP BY c.city""",
 })
 
+_NO_SHOW_BY_LEVEL = STATEMENTS["no_show_by_level"]
+
+_SOURCE_TABLES = ("people", "registrations", "messages", "sessions", "campaigns",
+                  "dim_level", "dim_profile", "dim_domain", "dim_track")
+
+STATEMENTS.update({
+    "score_summary": """
+        SELECT count(*)::BIGINT AS scored, count_if(lead_class = 'A')::BIGINT AS class_a,
+               count_if(lead_class = 'B')::BIGINT AS class_b, count_if(lead_class = 'C')::BIGINT AS class_c,
+               avg(composite_score) AS mean, stddev_samp(composite_score) AS stddev, min(composite_score) AS min,
+               quantile_cont(composite_score, 0.25) AS q25, quantile_cont(composite_score, 0.5) AS median,
+               quantile_cont(composite_score, 0.75) AS q75, max(composite_score) AS max
+        FROM scored""",
+    "lead_records": """
+        SELECT coalesce(person_id, '') AS person_id, coalesce(lead_class, '') AS lead_class,
+               coalesce(CAST(composite_score AS VARCHAR), '') AS composite_score,
+               coalesce(CAST(score_freshness AS VARCHAR), '') AS score_freshness,
+               coalesce(CAST(score_intent AS VARCHAR), '') AS score_intent,
+               coalesce(CAST(score_completeness AS VARCHAR), '') AS score_completeness,
+               coalesce(life_moment, '') AS life_moment, coalesce(recency_bucket, '') AS recency_bucket,
+               coalesce(level_label, '') AS level_label, coalesce(field_interest, '') AS field_interest,
+               coalesce(city, '') AS city, coalesce(region, '') AS region,
+               coalesce(CAST(estimated_age AS VARCHAR), '') AS estimated_age,
+               CASE WHEN no_show THEN 'True' WHEN NOT no_show THEN 'False' ELSE '' END AS no_show,
+               coalesce(CAST(event_registrations AS VARCHAR), '') AS event_registrations,
+               coalesce(CAST(events_attended AS VARCHAR), '') AS events_attended,
+               coalesce(CAST(chatbot_sessions AS VARCHAR), '') AS chatbot_sessions,
+               CASE WHEN email_opened THEN 'True' WHEN NOT email_opened THEN 'False' ELSE '' END AS email_opened,
+               CASE WHEN email_clicked THEN 'True' WHEN NOT email_clicked THEN 'False' ELSE '' END AS email_clicked,
+               coalesce(acquisition_source, '') AS acquisition_source
+        FROM activation""",
+})
+
+# Statements over the raw tables alone: sample hash h(x) = first eight hex digits of MD5(x).
+PLAIN_EXTRA = {
+    "load_tables": "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count, "
+        f"[]::VARCHAR[] AS missing_columns, TRUE AS ok"
+        for t in _SOURCE_TABLES
+    ),
+    "snapshot_extract": """
+        SELECT table_name, record_key FROM (
+            SELECT 'registrations' AS table_name, registration_id AS record_key,
+                   row_number() OVER (ORDER BY h(registration_id), registration_id) AS n
+            FROM registrations WHERE person_id IS NOT NULL AND h(registration_id) % 100 < 30
+            UNION ALL
+            SELECT 'people', person_id, row_number() OVER (ORDER BY h(person_id), person_id)
+            FROM people WHERE h(person_id) % 100 < 30
+            UNION ALL
+            SELECT 'messages', message_id, row_number() OVER (ORDER BY h(message_id), message_id)
+            FROM messages WHERE season = '25/26' AND h(message_id) % 100 < 40
+            UNION ALL
+            SELECT 'sessions', session_id, row_number() OVER (ORDER BY session_id) FROM sessions
+        ) WHERE n <= 10000
+        UNION ALL
+        SELECT 'campaigns', CAST(journey_id AS VARCHAR) FROM campaigns WHERE season = '25/26'""",
+}
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
@@ -284,6 +342,11 @@ def slice_statements(lead_class=None, region=None, level=None, recency=None, no_
     # A filtered slice counts an unknown recency as the oldest bucket; the unfiltered one leaves it out.
     bucket = "coalesce(recency_bucket, '365d+')" if filtered else "recency_bucket"
     return {
+        "slice_no_show_by_level": (f"""
+            SELECT level_label AS level, count(*)::BIGINT AS total, count(*) FILTER (WHERE no_show)::BIGINT AS noshow,
+                   {_r1('100.0 * count(*) FILTER (WHERE no_show) / count(*)')} AS noshow_rate
+            FROM {sl} WHERE level_label IS NOT NULL AND level_label <> ''
+            GROUP BY level_label ORDER BY total DESC, level LIMIT 8""" if filtered else _NO_SHOW_BY_LEVEL),
         "slice_leads": f"SELECT person_id, lead_class, composite_score, region, level_label, recency_bucket, no_show, life_moment FROM {sl}",
         "slice_classes": f"""
             SELECT c.lead_class, count(s.person_id)::BIGINT AS leads
@@ -339,5 +402,5 @@ PLAIN = {
 def all_statements() -> dict:
     """Every statement as complete SQL text, keyed by job name."""
     out = {name: _chain(select) for name, select in {**STATEMENTS, **slice_statements()}.items()}
-    out.update({name: with_macros(select) for name, select in PLAIN.items()})
+    out.update({name: with_macros(select) for name, select in {**PLAIN, **PLAIN_EXTRA}.items()})
     return out

@@ -11,6 +11,8 @@ import pandas as pd
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
