@@ -18,3 +18,5 @@ CREATE OR REPLACE TEMP MACRO strip(x) AS regexp_replace(CAST(x AS VARCHAR), '^\s
 CREATE OR REPLACE TEMP MACRO num_or_zero(x) AS
     CASE WHEN regexp_matches(strip(x), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(strip(x) AS DOUBLE) ELSE 0.0 END;
 CREATE OR REPLACE TEMP MACRO h(x) AS ('0x' || substr(md5(CAST(x AS VARCHAR)), 1, 8))::UBIGINT;
+CREATE OR REPLACE TEMP MACRO nulled(x) AS
+    CASE WHEN x IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE x END;

@@ -292,8 +292,42 @@ STATEMENTS.update({
         FROM activation""",
 })
 
+# Exports return what they wrote, read back; streams end equal to their batch results.
+STATEMENTS.update({
+    "activation_export": STATEMENTS["lead_activation"],
+    "activation_readback": STATEMENTS["lead_activation"],
+    "scored_export": "SELECT * EXCLUDE (email, phone, birth_date) FROM scored",
+    "selection_export": """
+        SELECT person_id, lead_class, composite_score, score_freshness, score_intent, score_completeness,
+               region, level_label, recency_bucket, no_show, life_moment
+        FROM activation""",
+    "people_dedup_merge": "SELECT person_id, account_status, optin_commercial, region, birth_date FROM staged_people",
+    "registration_stream_rollup": STATEMENTS["registration_rollup"],
+    "message_stream_rollup": STATEMENTS["message_rollup"],
+    "fair_attendance_stream": STATEMENTS["fair_attendance"],
+    "profile_upsert_stream": """
+        SELECT person_id, event_registrations, no_show, emails_received, chatbot_sessions, last_interaction, level_label
+        FROM profiles""",
+})
+
 # Statements over the raw tables alone: sample hash h(x) = first eight hex digits of MD5(x).
 PLAIN_EXTRA = {
+    "hash_sample": "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST({rec} AS VARCHAR) AS record_key, nkey(person_id) AS person_key FROM {t} "
+        f"WHERE nkey(person_id) IS NOT NULL AND h(nkey(person_id)) % 100 < 30"
+        for t, rec in (("people", "person_id"), ("registrations", "registration_id"),
+                       ("messages", "message_id"), ("sessions", "session_id"))
+    ),
+    "session_weekly_stream": """
+        SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start,
+               strftime(date_trunc('week', created_at), '%Y-%m-%d') || '/'
+                   || strftime(date_trunc('week', created_at) + INTERVAL 6 DAY, '%Y-%m-%d') AS week,
+               count(*)::BIGINT AS sessions, count(*) FILTER (WHERE status = 'ended')::BIGINT AS ended
+        FROM sessions WHERE created_at IS NOT NULL GROUP BY 1, 2""",
+    "sessions_csv_scan": """
+        SELECT session_id, nulled(person_id) AS person_id, nulled(status) AS status, created_at, last_message_at,
+               input_tokens, output_tokens, nulled(feedback) AS feedback
+        FROM sessions""",
     "load_tables": "\nUNION ALL ".join(
         f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count, "
         f"[]::VARCHAR[] AS missing_columns, TRUE AS ok"
@@ -393,7 +427,7 @@ PLAIN = {
                sessions, ended
         FROM (
             SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(*)::BIGINT AS sessions,
-                   count_if(status = 'ended')::BIGINT AS ended
+                   count(*) FILTER (WHERE status = 'ended')::BIGINT AS ended
             FROM sessions WHERE created_at IS NOT NULL GROUP BY 1
         ) ORDER BY week_start DESC LIMIT 16""",
 }
