@@ -30,7 +30,11 @@ def spark_frame(df):
     return df.toPandas()
 
 
-@pytest.mark.parametrize("name", sorted(all_statements()))
+# Statements of the library's jobs; the streams' statements are checked where their input is landed.
+JOB_STATEMENTS = sorted(name for name in all_statements() if hasattr(jobs, name))
+
+
+@pytest.mark.parametrize("name", JOB_STATEMENTS)
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_job_matches_statement(spark, request, folder, name):
     source_dir = request.getfixturevalue(folder)
