@@ -178,7 +178,7 @@ def dimension_lookup(dim_level: DataFrame, dim_profile: DataFrame, dim_domain: D
 def decode_dimensions(staged_people: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach study level, profile, study domain and track labels to each staged account.
 
-    The lookups are fixed-size reference tables (tens of rows), so each join is a broadcast
+    The lookups are fixed-size lookup tables (tens of rows), so each join is a broadcast
     hash join and the account table is never shuffled for it.
     """
     out = staged_people
