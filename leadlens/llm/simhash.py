@@ -126,7 +126,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
             yield found, p[rows]
 
     keyed = stored(map_arrays(prints.select("print").distinct(), spread, "key long, print long"), "fingerprint-keys")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below reads it apart from the count and can split a hot key.
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "fingerprint-shared-keys")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     members = (
