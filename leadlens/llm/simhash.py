@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
-from leadlens.llm.tables import map_arrays, map_columns, stored
+from leadlens.llm.tables import map_arrays, map_columns, small, stored
 
 MAX_BITS = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -125,13 +125,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
             rows, found = keys(p.view(np.uint64))
             yield found, p[rows]
 
-    keyed = stored(map_arrays(prints.select("print").distinct(), spread, "key long, print long"), "fingerprint-keys")
-    # Stored, so that the join below reads it apart from the count and can split a hot key.
-    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "fingerprint-shared-keys")
-    blocks = F.ceil(F.col("n") / block).cast("int")
+    prints = prints.select("print").distinct()
+    # Keys take about a hundred times the room of the fingerprints, so few of those go to a task.
+    spread_out = prints.repartition(prints.count() // 20_000 + 1, "print")
+    keyed = stored(map_arrays(spread_out, spread, "key long, print long"), "fingerprint-keys")
+    hot = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > block), "fingerprint-hot-keys")
+    blocks = F.coalesce(F.ceil(F.col("n") / block).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     members = (
-        keyed.join(shared, "key").withColumn("blocks", blocks).withColumn("own", own)
+        keyed.join(small(hot), "key", "left").withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print")
     )
@@ -151,7 +153,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
             ids = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in range(3)], 1)
             prints = batch.column(3).to_numpy(zero_copy_only=False).view(np.uint64)
             cuts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(1)) + 1).tolist(), len(ids)]
-            for start, end in zip(cuts, cuts[1:]):
+            # Most keys have one member; only the first and last group can go on in another batch.
+            for start, end in [(a, b) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b - a > 1 or n in (0, len(cuts) - 2)]:
                 if start == end:
                     continue
                 if tuple(ids[start]) != open_:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -22,6 +23,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df`` (a stored table of short columns), to be broadcast if it has at most ``most_rows`` rows."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def map_columns(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
     """Run ``fn(*columns)`` on each Arrow batch; it yields result rows as tuples in schema order.
 

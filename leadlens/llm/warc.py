@@ -12,16 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.tables import stored
+from leadlens.llm.tables import small, stored
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
-MOST_BROADCAST_ROWS = 500_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` (a stored table of short columns), to be broadcast if it has few rows."""
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -38,7 +32,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         rows.where((F.octet_length("html") >= min_revisit_bytes) & F.col("id").isNotNull())
         .groupBy("digest").agg(F.max("id").alias("first"), F.min("id").alias("last")).where("first != last").drop("last")
     )
-    rows = rows.join(_small(stored(repeated, "warc-repeats")), "digest", "left")
+    rows = rows.join(small(stored(repeated, "warc-repeats")), "digest", "left")
     revisit = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     body = F.when(revisit, "").otherwise(F.col("html"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(END))
@@ -117,7 +111,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     owners = stored(_owners(spark, path), "warc-owners")
     segments = _segments(spark, path).select("row", "value")
     if not owners.isEmpty():
-        segments = segments.join(_small(owners.withColumn("part", F.lit(True))), "row", "left")
+        segments = segments.join(small(owners.withColumn("part", F.lit(True))), "row", "left")
         parts = segments.where("part and owner is not null").groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("row", "value"))).alias("parts"))
         joined = parts.select(F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value"))
         segments = segments.where("part is null").select("value").unionByName(joined)
