@@ -6,10 +6,10 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.llm.pieces import tokenizer_of
 from leadlens.llm.tables import map_columns
 
 UNDETERMINED = "und"
@@ -113,9 +113,10 @@ def train_languages(docs: DataFrame, vocabulary: str, text_col: str = "text", la
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < shares[F.col("lang")])
     with open(vocabulary, "rb") as f:
         model = f.read()
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(langs, texts):
-        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
+        tokenizer = tokenizer_of(shared.value)
         sums: dict[tuple, int] = {}
         for lang, text in zip(langs, texts):
             for piece in tokenizer.encode(" ".join(text.lower().split()), num_threads=1):
@@ -123,7 +124,7 @@ def train_languages(docs: DataFrame, vocabulary: str, text_col: str = "text", la
         yield from ((lang, piece, n) for (lang, piece), n in sums.items())
 
     used = map_columns(chosen.select("lang", "text"), count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect()
-    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
+    tokenizer = tokenizer_of(model)
     languages, size = sorted(counts), tokenizer.get_piece_size()
     table = np.full((size, len(languages)), 0.1)
     for lang, piece, n in used:
@@ -143,8 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(ids, texts):
-        for at in range(0, len(ids), 200):
-            for doc, found in zip(ids[at : at + 200], shared.value.predict(texts[at : at + 200])):
-                yield doc, *found
+        for doc, found in zip(ids, shared.value.predict(texts)):
+            yield doc, *found
 
     return map_columns(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")), predict, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double")

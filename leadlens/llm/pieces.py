@@ -11,6 +11,7 @@ document fixes the piece at every edge, and then each chunk is encoded on its ow
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ class PieceLattice:
 
     def fits(self, a: str, b: str) -> bool:
         if (a, b) not in self._fits:
-            if len(self._fits) > 500_000:
+            if len(self._fits) > 100_000:
                 self._fits.clear()
             self._fits[a, b] = self.merge(a + b) == [a, b]
         return self._fits[a, b]
@@ -91,6 +92,17 @@ class PieceLattice:
         return out
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The tokenizer of a serialised model, made once in each Python worker."""
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+@lru_cache(maxsize=2)
+def lattice_of(model: bytes) -> PieceLattice:
+    return PieceLattice(tokenizer_of(model))
+
+
 def _unrolled(path: tuple | None) -> list[tuple[int, int]]:
     out = []
     while path and path[0]:
@@ -161,10 +173,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    tokenizer = lambda: sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-
     def whole(ids, texts):
-        encode = tokenizer().encode
+        encode = tokenizer_of(shared.value).encode
         for at in range(0, len(ids), 64):
             part = texts[at : at + 64]
             for doc, text, found in zip(ids[at : at + 64], part, encode([t or "" for t in part], num_threads=1)):
@@ -173,7 +183,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     short = map_columns(docs.where(~giant), whole, f"doc_id {kind}, ids array<int>")
 
-    reach = PieceLattice(sentencepiece.SentencePieceProcessor(model_proto=model)).longest
+    reach = lattice_of(model).longest
     long_ = stored(docs.where(giant).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("text")), "giant-texts")
     # A chunk comes with as much text on either side as a piece may take.
     chunks = long_.select("row", "doc_id", F.length("text").alias("n"), "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))).alias("left"))
@@ -182,7 +192,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                                   F.substring("text", low + 1, F.col("left") - low + chunk_chars + reach).alias("text")), "giant-chunks")
 
     def matrices(rows, lefts, skips, sizes, texts):
-        lattice = PieceLattice(tokenizer())
+        lattice = lattice_of(shared.value)
         for row, left, skip, size, text in zip(rows, lefts, skips, sizes, texts):
             a, b = skip, skip + size
             yield row, left, [x for s, e, u, v in transfer(lattice, text, a, b, left == 0) for x in ((s - a, e - a) if left else (-1, -1)) + (u - b, v - b)]
@@ -199,11 +209,10 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     ends = stored(map_columns(found, scan, "row long, left int, entry array<int>, exit array<int>"), "giant-edges")
 
     def trace(rows, docs, lefts, skips, sizes, texts, entries, exits):
-        tok = tokenizer()
-        lattice = PieceLattice(tok)
+        tokenizer, lattice = tokenizer_of(shared.value), lattice_of(shared.value)
         for row, doc, left, a, size, text, entry, exit_ in zip(rows, docs, lefts, skips, sizes, texts, entries, exits):
             b = a + size
-            yield row, doc, left, _chunk(tok, lattice, text, a, b, (entry[0] + a, entry[1] + a) if entry else None, (exit_[0] + b, exit_[1] + b))
+            yield row, doc, left, _chunk(tokenizer, lattice, text, a, b, (entry[0] + a, entry[1] + a) if entry else None, (exit_[0] + b, exit_[1] + b))
 
     traced = map_columns(chunks.join(ends, ["row", "left"]).select("row", "doc_id", "left", "skip", "size", "text", "entry", "exit"), trace, f"row long, doc_id {kind}, left int, ids array<int>")
     joined = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("left", "ids"))).alias("parts"))
@@ -220,7 +229,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
         shared = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def decode(docs, parts):
-        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        tokenizer = tokenizer_of(shared.value)
         for doc, ids in zip(docs, parts):
             yield doc, ids, None if ids is None else tokenizer.decode(ids)
 

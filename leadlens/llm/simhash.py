@@ -120,15 +120,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
         raise ValueError(f"The keys find fingerprints that differ in 0 to {MAX_BITS} bits, not {max_bits}")
 
     def spread(values):
-        for part in range(0, len(values), 8192):
-            p = np.array(values[part : part + 8192], np.int64)
-            rows, found = keys(p.view(np.uint64))
-            yield found, p[rows]
+        p = np.array(values, np.int64)
+        rows, found = keys(p.view(np.uint64))
+        yield found, p[rows]
 
     prints = prints.select("print").distinct()
     # Keys take about a hundred times the room of the fingerprints, so few of those go to a task.
     spread_out = prints.repartition(prints.count() // 20_000 + 1, "print")
-    keyed = stored(map_arrays(spread_out, spread, "key long, print long"), "fingerprint-keys")
+    keyed = stored(map_arrays(spread_out, spread, "key long, print long", rows=2048), "fingerprint-keys")
     hot = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > block), "fingerprint-hot-keys")
     blocks = F.coalesce(F.ceil(F.col("n") / block).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")

@@ -28,39 +28,40 @@ def small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
-def map_columns(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """Run ``fn(*columns)`` on each Arrow batch; it yields result rows as tuples in schema order.
+def map_columns(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str, rows: int = 256) -> DataFrame:
+    """Run ``fn(*columns)`` on ``rows`` rows at a time; it yields result rows as tuples in schema order.
 
-    Columns arrive as Python lists. Rows are sent on in slices, so that the results of one batch
-    never have to be held at once.
+    Columns arrive as Python lists. Only one such slice and its results are held at once, which
+    bounds the memory of a Python worker whatever the size of Spark's batches.
     """
     arrow = to_arrow_schema(StructType(_parse_datatype_string(schema).fields))
 
     def run(batches):
-        for batch in batches:
-            rows = []
-            for row in fn(*(c.to_pylist() for c in batch.columns)):
-                rows.append(row)
-                if len(rows) == 4096:
-                    yield _batch(rows, arrow)
-                    rows = []
-            if rows:
-                yield _batch(rows, arrow)
+        for columns in _slices(batches, rows):
+            found = list(fn(*columns))
+            if found:
+                yield _batch(found, arrow)
 
     return df.mapInArrow(run, schema)
 
 
-def map_arrays(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+def map_arrays(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str, rows: int = 256) -> DataFrame:
     """Like :func:`map_columns`, but ``fn`` yields tuples of equally long column arrays."""
     arrow = to_arrow_schema(StructType(_parse_datatype_string(schema).fields))
 
     def run(batches):
-        for batch in batches:
-            for arrays in fn(*(c.to_pylist() for c in batch.columns)):
+        for columns in _slices(batches, rows):
+            for arrays in fn(*columns):
                 yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, arrow.types)], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[list]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield [c.to_pylist() for c in batch.slice(at, rows).columns]
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
