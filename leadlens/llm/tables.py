@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,7 +61,18 @@ def map_arrays(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str, r
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[list]]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
-            yield [c.to_pylist() for c in batch.slice(at, rows).columns]
+            yield [_listed(c) for c in batch.slice(at, rows).columns]
+
+
+def _listed(column: pa.Array) -> list:
+    """``column.to_pylist()``, several times faster for lists of numbers."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type) or column.flatten().null_count:
+        return column.to_pylist()
+    values, out, at = column.flatten().to_numpy(), [], 0
+    for n in pc.list_value_length(column).to_pylist():
+        out.append(None if n is None else values[at : at + n].tolist())
+        at += n or 0
+    return out
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
