@@ -37,7 +37,7 @@ def days_since(ts: Column, as_of) -> Column:
 # Accepted birth-date spellings: YYYY-MM-DD, DD/MM/YYYY, and ISO date-times with an offset.
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _FR_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def parse_birth_date(col: Column) -> Column:

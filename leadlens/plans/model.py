@@ -24,7 +24,7 @@ class LeadModel:
         self.keyed_only = keyed_only
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, cfg: ScoringConfig | None = None, fmt: str = "parquet", **kw) -> "LeadModel":
+    def from_dir(cls, spark: SparkSession, source_dir: str, cfg: ScoringConfig | None = None, fmt: str | None = None, **kw) -> "LeadModel":
         return cls(load_sources(spark, source_dir, fmt=fmt), cfg, **kw)
 
     @cached_property

@@ -1,7 +1,9 @@
-"""Writing and reading CSV, JSON and Parquet outputs, bound by column name."""
+"""Writing and reading CSV and Parquet files, bound by column name."""
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,28 +34,52 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=()) -> DataFrame:
-    """Read a headered CSV folder and bind columns by header name, then cast to ``schema``.
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A headered CSV file or folder as text columns, each file bound by its own header.
 
-    Every field is read as text first, so the header decides which value lands in which
-    column; ``null_tokens`` become nulls before the typed cast. An empty field is null and a
-    quoted empty field (``""``) is the empty text, as :func:`write_csv` writes them, so text
-    round-trips exactly. Blank lines are skipped.
+    Files whose headers differ in order or columns are read apart and joined by name; a column
+    that a file lacks is null there. An empty field is null and a quoted empty field (``""``) is
+    the empty text, as :func:`write_csv` writes them, so text round-trips exactly. Blank lines are
+    skipped. ``multi_line=False`` lets Spark split large files, for data without line breaks
+    inside quotes.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         # A sentinel no field holds: an empty field is then null, a quoted empty field ''.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
-        .csv(path)
     )
+    found = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    if len(found) < 2:
+        return reader.csv(path)
+    with ThreadPool(min(16, len(found))) as pool:  # reads one line of each file
+        headers = pool.map(lambda file: tuple(spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(file).columns), found)
+    alike: dict[tuple, list] = {}
+    for file, header in sorted(zip(found, headers)):
+        if header:
+            alike.setdefault(header, []).append(file)
+    if len(alike) < 2:
+        return reader.csv(path)
+    out = None
+    for files in alike.values():
+        part = reader.csv(files)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=(), multi_line: bool = True) -> DataFrame:
+    """Read headered CSV, bind columns by header name, then cast to ``schema``.
+
+    ``null_tokens`` become nulls before the cast; a value that does not fit its type is null.
+    """
+    raw = read_csv_text(spark, path, multi_line)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
@@ -62,21 +88,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens=(
             continue
         text = F.col(f"`{field.name}`")
         text = F.when(text.isin(*null_tokens), F.lit(None).cast("string")).otherwise(text)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(text.alias(field.name))
-        elif isinstance(field.dataType, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(text).cast("timestamp_ntz").alias(field.name))
-        else:
-            cols.append(text.try_cast(field.dataType).alias(field.name))
+        cols.append(text.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
-
-
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """UTF-8 JSON lines; null fields are written rather than dropped."""
-    df.write.mode(mode).option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
-    return path

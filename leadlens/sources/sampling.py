@@ -11,22 +11,30 @@ DEFAULT_FRACTIONS = {"registrations": 0.05, "people": 0.10, "messages": 0.10, "c
 
 # Narrow column lists of the snapshot extracts, per table.
 SNAPSHOT_COLUMNS = {
-    "registrations": ("registration_id", "person_id", "season", "showed_up", "registered_at", "study_level",
-                      "children_level", "field_interest", "channel_interest", "city"),
-    "people": ("person_id", "account_created_at", "birth_date", "region", "acquisition_source",
-               "optin_commercial", "optin_finance", "optin_housing", "optin_coaching", "account_status"),
-    "messages": ("message_id", "person_id", "sent_at", "opened", "clicked", "season"),
-    "sessions": ("session_id", "person_id", "status", "created_at", "last_message_at"),
-    "campaigns": ("journey_id", "journey_name", "service", "season", "sent", "unique_clicks"),
+    "registrations": ("registration_id", "person_id", "season", "city", "fair_code", "showed_up", "registered_at",
+                      "arrival_at", "study_level", "field_interest", "channel_interest", "profiles", "category"),
+    "people": ("person_id", "account_created_at", "birth_date", "gender", "acquisition_source", "email", "phone",
+               "region", "department", "country", "optin_commercial", "optin_newsletter", "optin_finance",
+               "optin_housing", "optin_coaching", "account_status"),
+    "messages": ("person_id", "message_id", "journey_name", "sent_at", "service", "interaction_type", "opened",
+                 "clicked", "unsubscribed"),
+    "sessions": ("session_id", "person_id", "status", "created_at", "last_message_at", "feedback"),
+    "campaigns": ("journey_id", "journey_name", "message_date", "message_type", "service", "status", "season",
+                  "interaction_type", "unsubscribes", "clicks", "sent", "unique_clicks", "target", "target_detail"),
 }
 
 
 def fraction_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Each row, copies included, kept independently with probability ``fraction``.
+    """Each row of a Parquet table, copies included, kept independently with probability ``fraction``.
 
-    Bernoulli sampling per partition: repeatable for a fixed seed and input layout.
+    A row is chosen by a hash of the seed, its file's name and its position in that file, so the
+    same files give the same sample however Spark splits them. Other formats do not tell a row's
+    position: there the sample repeats only while the files are split alike.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if "row_index" not in df.select("_metadata.*").columns:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 30)) < fraction * (1 << 30))
 
 
 def md5_bucket(text: Column) -> Column:
@@ -60,11 +68,12 @@ def hash_sample(tables: dict, pct: int = 30) -> DataFrame:
     return out
 
 
-def snapshot_extracts(tables: dict, cap: int = 10000, season: str = "25/26") -> dict:
+def snapshot_extracts(tables: dict, cap: int = 10000, season: str = "25/26", include_contact: bool = True) -> dict:
     """Narrow, hash-sampled extracts, each capped at its first ``cap`` rows by hash then key.
 
     The cap is the feature: a snapshot for local analysis. ``orderBy().limit()`` runs as a
     distributed top-k. Returns ``{table: DataFrame}`` with ``record_key`` first.
+    ``include_contact=False`` leaves out email and phone.
     """
     regs = tables["registrations"].where(F.col("person_id").isNotNull() & in_hash_sample(F.col("registration_id"), 30))
     people = tables["people"].where(in_hash_sample(F.col("person_id"), 30))
@@ -80,4 +89,4 @@ def snapshot_extracts(tables: dict, cap: int = 10000, season: str = "25/26") ->
     out["campaigns"] = tables["campaigns"].where(F.col("season") == season).select(
         F.col("journey_id").cast("string").alias("record_key"), *SNAPSHOT_COLUMNS["campaigns"]
     )
-    return out
+    return out if include_contact else {name: df.drop("email", "phone") for name, df in out.items()}

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlens.sources import files
+
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
 
@@ -104,18 +107,37 @@ class MissingColumnsError(ValueError):
         super().__init__(f"Sources lack required columns: {detail}")
 
 
+class MissingTableError(LookupError):
+    """Raised when a folder holds none of the known forms of a table."""
+
+
+FILE_FORMATS = ("parquet", "csv")
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The table as stored, with the file's own columns."""
-    if fmt == "table":
-        return spark.table(name if not source_dir else f"{source_dir}.{name}")
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(table_path(source_dir, name, fmt))
+def _absent(exc: AnalysisException) -> bool:
+    return exc.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """The table as stored, with the file's own columns (text columns for CSV).
+
+    ``fmt`` is ``parquet``, ``csv`` or ``table`` (a catalog table of the database ``source_dir``);
+    without it the folder's ``NAME.parquet`` is read, or else its ``NAME.csv``.
+    """
+    for form in (fmt,) if fmt else FILE_FORMATS:
+        try:
+            if form == "table":
+                return spark.table(name if not source_dir else f"{source_dir}.{name}")
+            path = table_path(source_dir, name, form)
+            return files.read_csv_text(spark, path) if form == "csv" else spark.read.format(form).load(path)
+        except AnalysisException as exc:
+            if not _absent(exc):
+                raise
+    raise MissingTableError(name)
 
 
 def missing_columns(df: DataFrame, spec: TableSpec) -> list:
@@ -124,29 +146,24 @@ def missing_columns(df: DataFrame, spec: TableSpec) -> list:
 
 
 def bind(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the declared columns by name with declared types; absent ones become typed nulls."""
+    """Select the declared columns by name with declared types; absent ones become typed nulls.
+
+    Text that does not fit a column's type becomes null.
+    """
     present = set(df.columns)
     cols = []
     for name, dtype in spec.columns:
-        if name in present:
-            cols.append(F.col(name).cast(dtype).alias(name) if df.schema[name].dataType != dtype else F.col(name))
-        else:
+        if name not in present:
             cols.append(F.lit(None).cast(dtype).alias(name))
+        elif df.schema[name].dataType == dtype:
+            cols.append(F.col(name))
+        else:
+            cols.append(F.col(name).try_cast(dtype).alias(name))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One source table bound to its declared schema; fails on missing required columns."""
-    spec = SPECS[name]
-    raw = read_raw(spark, source_dir, name, fmt)
-    missing = missing_columns(raw, spec)
-    if missing:
-        raise MissingColumnsError({name: missing})
-    return bind(raw, spec)
-
-
-def load_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: str = "parquet") -> dict:
-    """All named sources bound to their schemas, after checking every one of them.
+def read_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: str | None = None) -> dict:
+    """All named sources as stored, after checking every one of them.
 
     All problems are collected first, so one failed run lists every missing table and column.
     """
@@ -154,33 +171,39 @@ def load_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt:
     for name in names:
         try:
             raws[name] = read_raw(spark, source_dir, name, fmt)
-        except Exception as exc:  # a missing file or table
-            if "PATH_NOT_FOUND" in str(exc) or "not found" in str(exc).lower() or "does not exist" in str(exc):
-                missing[name] = []
-                continue
-            raise
+        except MissingTableError:
+            missing[name] = []
+            continue
         cols = missing_columns(raws[name], SPECS[name])
         if cols:
             missing[name] = cols
     if missing:
         raise MissingColumnsError(missing)
-    return {name: bind(df, SPECS[name]) for name, df in raws.items()}
+    return raws
 
 
-def load_report(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: str = "parquet") -> DataFrame:
-    """Per source table: rows read (copies included), missing required columns, and ``ok``."""
-    parts = []
-    for name in names:
-        raw = read_raw(spark, source_dir, name, fmt)
-        missing = missing_columns(raw, SPECS[name])
-        parts.append(
-            raw.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"),
-                F.col("row_count"),
-                F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
-                F.lit(not missing).alias("ok"),
-            )
+def load_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: str | None = None) -> dict:
+    """All named sources bound to their schemas; fails on missing tables and required columns."""
+    return {name: bind(df, SPECS[name]) for name, df in read_sources(spark, source_dir, names, fmt).items()}
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One source table bound to its declared schema; fails when it or a required column is missing."""
+    return load_sources(spark, source_dir, (name,), fmt)[name]
+
+
+def load_report(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: str | None = None) -> DataFrame:
+    """Per source table: rows read (copies included), missing required columns, and ``ok``.
+
+    Fails like :func:`load_sources`, so a report that returns holds no missing column.
+    """
+    parts = [
+        raw.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.array().cast("array<string>").alias("missing_columns"), F.lit(True).alias("ok"),
         )
+        for name, raw in read_sources(spark, source_dir, names, fmt).items()
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
