@@ -75,8 +75,3 @@ class ScoringConfig:
     finance_words: tuple = field(default=FINANCE_DOMAIN_WORDS)
     housing_words: tuple = field(default=HOUSING_DOMAIN_WORDS)
     school_words: tuple = field(default=SCHOOL_LEVEL_WORDS)
-
-    def with_as_of(self, as_of: datetime) -> "ScoringConfig":
-        from dataclasses import replace
-
-        return replace(self, as_of=as_of)

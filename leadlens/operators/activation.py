@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from leadlens.config import ScoringConfig
 from leadlens.operators.compliance import compliant_only
@@ -16,6 +17,15 @@ ACTIVATION_COLUMNS = (
     "estimated_age", "no_show", "event_registrations", "events_attended", "chatbot_sessions",
     "email_opened", "email_clicked",
 )
+# Types of the lead table's columns, for reading its CSV form.
+_TYPES = {
+    T.DoubleType(): ("composite_score", "score_freshness", "score_intent", "score_completeness"),
+    T.LongType(): ("estimated_age", "event_registrations", "events_attended", "chatbot_sessions"),
+    T.BooleanType(): ("no_show", "email_opened", "email_clicked"),
+}
+ACTIVATION_SCHEMA = T.StructType(
+    [T.StructField(c, next((t for t, named in _TYPES.items() if c in named), T.StringType())) for c in ACTIVATION_COLUMNS]
+)
 CONTACT_COLUMNS = ("email", "phone", "birth_date")
 
 

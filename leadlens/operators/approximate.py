@@ -7,10 +7,11 @@ n / 10,000, far inside a 1% tolerance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.config import ScoringConfig
+from leadlens.operators.ranking import tied_keys
 
 ACCURACY = 10000
 
@@ -22,28 +23,16 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = ACCURACY) -> DataF
     )
 
 
-def key_order_number(key: Column) -> Column:
-    """An order-preserving number from the first eight UTF-8 bytes of a text key.
-
-    Texts compare by code point, which is the order of their UTF-8 bytes; the first eight
-    bytes, right-padded with zero bytes, read as an unsigned big-endian integer keep that order
-    (keys sharing their first eight bytes tie).
-    """
-    return F.conv(F.substring(F.rpad(F.hex(key), 16, "0"), 1, 16), 16, 10).cast("double")
-
-
 def approx_percentile_class(scores: DataFrame, cfg: ScoringConfig | None = None, accuracy: int = ACCURACY) -> DataFrame:
     """Classes A / B / C from approximate cut points instead of an exact global rank.
 
-    Three passes, each a map-side aggregate returning a handful of numbers: the approximate
-    score quantiles at the class boundaries; the counts below and at those cut scores; and, for
-    a cut score that holds a tie, an approximate quantile of the tied keys' order numbers. Rows
-    far from a boundary get their exact class, rows near it either neighbouring class, and the
-    class never decreases as the score rises.
+    Two map-side aggregates return the approximate scores at the class boundaries and the counts
+    below and at them; the rows tied at a boundary score are then ranked by key, whole keys
+    compared. Rows far from a boundary get their exact class, rows near it either neighbouring
+    class, and the class never decreases as the score rises.
     """
     cfg = cfg or ScoringConfig()
-    s = F.col("composite_score")
-    kn = key_order_number(F.col("person_id"))
+    s, key = F.col("composite_score"), F.col("person_id")
     first = scores.agg(
         F.percentile_approx(s, [cfg.cut_c_pct / 100.0, cfg.cut_b_pct / 100.0], accuracy).alias("v"),
         F.count(F.lit(1)).alias("n"),
@@ -58,24 +47,22 @@ def approx_percentile_class(scores: DataFrame, cfg: ScoringConfig | None = None,
         F.count_if(s < v1).alias("b1"), F.count_if(s == v1).alias("e1"),
         F.count_if(s < v2).alias("b2"), F.count_if(s == v2).alias("e2"),
     ).first()
+    # How many of the rows tied at each boundary score fall below the boundary.
+    t1 = min(max(c1 - counts["b1"], 0), counts["e1"])
+    t2 = min(max(c2 - counts["b2"], 0), counts["e2"])
+    ties = [(v1, t1, t2)] if v1 == v2 else [(v1, t1, 0), (v2, 0, t2)]
+    boundaries = scores.sparkSession.createDataFrame(
+        [(v, None, below_c, below_b) for v, below_c, below_b in ties], "composite_score double, _fixed string, _t1 long, _t2 long"
+    )
+    last = {r["composite_score"]: r for r in tied_keys(scores, boundaries, "composite_score", "person_id", []).collect()}
 
-    def share(cut, below, equal):
-        return min(1.0, max(0.0, (cut - below) / equal)) if equal else 0.0
+    def up_to(score, name):
+        found = last.get(score)
+        return F.lit(False) if found is None or found[name] is None else (s == score) & (key <= found[name])
 
-    f1, f2 = share(c1, counts["b1"], counts["e1"]), share(c2, counts["b2"], counts["e2"])
-    ties = scores.agg(
-        F.percentile_approx(F.when(s == v1, kn), [f1], accuracy).alias("k1"),
-        F.percentile_approx(F.when(s == v2, kn), [f2], accuracy).alias("k2"),
-    ).first()
-    k1 = ties["k1"][0] if ties["k1"] else None
-    k2 = ties["k2"][0] if ties["k2"] else None
-    below_c1 = (kn <= F.lit(k1)) if (k1 is not None and f1 > 0) else F.lit(False)
-    below_c2 = (kn <= F.lit(k2)) if (k2 is not None and f2 > 0) else F.lit(False)
     cls = (
-        F.when(s < v1, F.lit("C"))
-        .when((s == v1) & below_c1, F.lit("C"))
-        .when(s < v2, F.lit("B"))
-        .when((s == v2) & below_c2, F.lit("B"))
+        F.when((s < v1) | up_to(v1, "_key1"), F.lit("C"))
+        .when((s < v2) | up_to(v2, "_key2"), F.lit("B"))
         .otherwise(F.lit("A"))
     )
     return scores.select("person_id", cls.alias("lead_class"))

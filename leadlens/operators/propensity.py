@@ -1,7 +1,7 @@
 """No-show propensity: the probability that a fair registration ends in a no-show.
 
 Trained with Spark MLlib logistic regression on past registrations, and applied to the
-registrations made after a split date. Features are known at sign-up time only:
+registrations made after a split date. Features use nothing that happened after that date:
 
 - the person's earlier registrations and earlier no-shows (strictly before this sign-up),
 - whether the key has an account, has opened or clicked CRM messages, and used the chatbot,
@@ -33,11 +33,11 @@ NUMERIC = ("prior_registrations", "prior_no_shows", "prior_no_show_rate", "has_a
 
 def stage_for_features(raw_registrations: DataFrame) -> DataFrame:
     """One row per registration id with the sign-up attributes the model uses."""
-    return raw_registrations.dropDuplicates(["registration_id"]).select(
+    return raw_registrations.select(
         "registration_id", normalize_key(F.col("person_id")).alias("person_id"), "event_id", "registered_at",
         "city", "season", "event_type", "channel_interest", "group_size",
         exact_true(F.col("showed_up")).alias("showed_up"),
-    )
+    ).distinct()
 
 
 def registration_features(raw_registrations: DataFrame, accounts: DataFrame, message_rollup: DataFrame,
@@ -65,16 +65,16 @@ def registration_features(raw_registrations: DataFrame, accounts: DataFrame, mes
     acc = accounts.select(F.col("person_id").alias("_a"))
     msg = message_rollup.select(F.col("person_id").alias("_m"), "email_opened", "email_clicked")
     ses = session_rollup.select(F.col("person_id").alias("_s"), (F.col("chatbot_sessions") > 0).alias("chatted"))
-    df = (
-        registrations.join(
-            history,
-            (F.col("person_id") == F.col("_hp")) & (F.to_date("registered_at") == F.col("_day")),
-            "left",
-        )
-        .join(acc, F.col("person_id") == F.col("_a"), "left")
-        .join(msg, F.col("person_id") == F.col("_m"), "left")
-        .join(ses, F.col("person_id") == F.col("_s"), "left")
+    person = F.col("person_id")
+    known_person = (
+        registrations.where(person.isNotNull())
+        .join(history, (person == F.col("_hp")) & (F.to_date("registered_at") == F.col("_day")), "left")
+        .join(acc, person == F.col("_a"), "left")
+        .join(msg, person == F.col("_m"), "left")
+        .join(ses, person == F.col("_s"), "left")
     )
+    # Keyless sign-ups match nothing: they stay out of the joins, where they would share one task.
+    df = known_person.unionByName(registrations.where(person.isNull()), allowMissingColumns=True)
 
     def num(c):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
@@ -93,22 +93,21 @@ def registration_features(raw_registrations: DataFrame, accounts: DataFrame, mes
 
 
 def propensity_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="no_show", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def train_and_score(features: DataFrame, split_at: datetime):
-    """Fit on sign-ups before ``split_at``; return (model, predictions for every other sign-up).
+    """Fit on sign-ups before ``split_at``; return (model, predictions for those made from then on).
 
-    Sign-ups with no registration time cannot be placed before the split, so they are scored
-    rather than trained on.
+    Sign-ups without a registration time are neither past nor upcoming and are left out.
     """
     clock = ts_literal(split_at)
     past = features.where(F.col("registered_at") < clock)
-    upcoming = features.where((F.col("registered_at") >= clock) | F.col("registered_at").isNull())
+    upcoming = features.where(F.col("registered_at") >= clock)
     model = propensity_pipeline().fit(past)
     return model, predict(model, upcoming)
 

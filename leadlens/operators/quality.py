@@ -33,12 +33,20 @@ def _account_keys(people: DataFrame) -> DataFrame:
     return people.select(normalize_key(F.col("person_id")).alias("_acct")).where(F.col("_acct").isNotNull()).distinct()
 
 
-def _keyed(df: DataFrame, people: DataFrame) -> DataFrame:
-    """Rows with their normalised key and whether it matches an account."""
-    keyed = df.withColumn("_key", normalize_key(F.col("person_id")))
-    return keyed.join(_account_keys(people), keyed["_key"] == F.col("_acct"), "left").withColumn(
-        "_known", F.col("_acct").isNotNull()
-    )
+def _unknown_keys(df: DataFrame, people: DataFrame) -> DataFrame:
+    """Keys without an account and their row counts; rows are counted per key before the join."""
+    per_key = df.groupBy(normalize_key(F.col("person_id")).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_key.where(F.col("_key").isNotNull()).join(_account_keys(people), F.col("_key") == F.col("_acct"), "left_anti")
+
+
+SALTS = 32
+
+
+def _unknown_rows(df: DataFrame, people: DataFrame) -> DataFrame:
+    """The rows whose key has no account; each key is spread over ``SALTS`` parts, as one may hold many rows."""
+    unknown = _unknown_keys(df, people).select("_key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    keyed = df.withColumn("_key", normalize_key(F.col("person_id"))).where(F.col("_key").isNotNull())
+    return keyed.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")).join(unknown, ["_key", "_salt"], "left_semi")
 
 
 def _bad_birth(col) -> F.Column:
@@ -56,21 +64,14 @@ def quality_counts(tables: dict) -> DataFrame:
         F.count_if(_bad_birth(F.col("birth_date"))).alias("bad_birth"),
     )
     rows.append(p.selectExpr("stack(2, 'people', 'repeated_key', keyed - keys, 'people', 'bad_birth_date', bad_birth) AS (table_name, issue, rows)"))
-    for name, df, id_col in (("registrations", regs, "registration_id"), ("messages", msgs, "message_id")):
-        agg = _keyed(df, people).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("_key").isNull()).alias("null_key"),
-            F.count_distinct(F.col(id_col)).alias("ids"),
-            F.count_if(F.col("_key").isNotNull() & ~F.col("_known")).alias("unknown"),
-        )
-        rows.append(agg.selectExpr(
-            f"stack(3, '{name}', 'null_key', null_key, '{name}', 'repeated_row', n - ids, '{name}', 'unknown_account', unknown) AS (table_name, issue, rows)"
-        ))
-    agg = _keyed(ses, people).agg(
-        F.count_if(F.col("_key").isNull()).alias("null_key"),
-        F.count_if(F.col("_key").isNotNull() & ~F.col("_known")).alias("unknown"),
-    )
-    rows.append(agg.selectExpr("stack(2, 'sessions', 'null_key', null_key, 'sessions', 'unknown_account', unknown) AS (table_name, issue, rows)"))
+    for name, df, id_col in (("registrations", regs, "registration_id"), ("messages", msgs, "message_id"), ("sessions", ses, None)):
+        issues = {"null_key": F.count_if(normalize_key(F.col("person_id")).isNull())}
+        if id_col:
+            issues["repeated_row"] = F.count(F.lit(1)) - F.count_distinct(F.col(id_col))
+        agg = df.agg(*[count.alias(issue) for issue, count in issues.items()])
+        rows.append(agg.selectExpr(f"stack({len(issues)}, {', '.join(f"'{name}', '{issue}', {issue}" for issue in issues)}) AS (table_name, issue, rows)"))
+        rows.append(_unknown_keys(df, people).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit("unknown_account").alias("issue"), "rows"))
     # Identical rows are grouped first (map-side); copies and junk counts come from the groups.
     groups = camp.groupBy(*camp.columns).agg(F.count(F.lit(1)).alias("_c"))
     c = groups.agg(
@@ -123,9 +124,8 @@ def quarantine_rows(tables: dict) -> DataFrame:
     )
     parts.append(rec(_repeat(extra.where(F.col("_extra") > 0).select(*cols, "_extra"), "_extra"), "people", "repeated_key"))
     for name, df, id_col in (("registrations", regs, "registration_id"), ("messages", msgs, "message_id"), ("sessions", ses, None)):
-        k = _keyed(df, people)
-        parts.append(rec(k.where(F.col("_key").isNull()), name, "null_key"))
-        parts.append(rec(k.where(F.col("_key").isNotNull() & ~F.col("_known")), name, "unknown_account"))
+        parts.append(rec(df.where(normalize_key(F.col("person_id")).isNull()), name, "null_key"))
+        parts.append(rec(_unknown_rows(df, people), name, "unknown_account"))
         if id_col:
             # Copies share every value, so a per-id copy count groups identical rows.
             parts.append(rec(_extra_copies(df), name, "repeated_row"))

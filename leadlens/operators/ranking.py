@@ -7,13 +7,13 @@ A ``Window.orderBy(score)`` would send every row to one task. Instead:
 
 1. Count rows per distinct score. Scores are rounded to two decimals in [0, 100], so this
    histogram has at most 10,001 rows whatever the data size; running sums over it give each
-   score's first rank, and it is broadcast back.
+   score's first rank.
 2. A score whose whole rank range falls inside one class gets that class directly.
 3. At most two scores straddle a cut. Only their (score, key) pairs are ranked, and even a tie
    holding a third of all rows is split: the pairs are range-partitioned on (score, key), the
    partition layout is checkpointed to the shared checkpoint folder, and per-partition counts
    (a table of at most twice the partition count) turn local row numbers into exact ranks. The
-   result is the key at each cut, a table of at most two rows, which is broadcast back.
+   result is the score and key at each cut: one row per ranking, whatever the data size.
 
 The large table is scanned, never shuffled, by the ranking itself. Callers should pass a
 materialised input (checkpointed or written), since it is read more than once.
@@ -59,7 +59,7 @@ def _score_ranges(df: DataFrame, score: str, cut_c_pct: int, cut_b_pct: int, by:
     )
 
 
-def _cut_keys(df: DataFrame, ranges: DataFrame, score: str, key: str, by: list) -> DataFrame:
+def tied_keys(df: DataFrame, ranges: DataFrame, score: str, key: str, by: list) -> DataFrame:
     """For each straddling (group, score), the keys at within-score ranks ``_t1`` and ``_t2``."""
     spark = df.sparkSession
     gs = [*by, score]
@@ -111,14 +111,26 @@ def percentile_class(
     by = list(by)
     base = df.drop(out) if out in df.columns else df
     ranges = _score_ranges(base, score, cfg.cut_c_pct, cfg.cut_b_pct, by)
-    cut_keys = _cut_keys(base, ranges, score, key, by)
-    info = ranges.join(cut_keys, [*by, score], "left")
-    k = F.col(key)
-    cls = (
-        F.when(F.col("_fixed").isNotNull(), F.col("_fixed"))
-        .when((F.col("_t1") >= 1) & (k <= F.col("_key1")), F.lit("C"))
-        .when((F.col("_t2") >= 1) & (k <= F.col("_key2")), F.lit("B"))
-        .otherwise(F.lit("A"))
+    ties = tied_keys(base, ranges, score, key, by)
+    below_c, below_b = F.col("_t1") >= 1, F.col("_t2") >= 1
+    # One row per ranking: the highest score wholly in C and in B, and the last key of each tie that is cut.
+    cuts = ranges.join(ties, [*by, score], "left").groupBy(*by).agg(
+        F.max(F.when(F.col("_fixed") == "C", F.col(score))).alias("_c"),
+        F.max(F.when(F.col("_fixed") == "B", F.col(score))).alias("_b"),
+        F.max(F.when(F.col("_fixed").isNull() & below_c, F.struct(score, "_key1"))).alias("_tie_c"),
+        F.max(F.when(F.col("_fixed").isNull() & below_b, F.struct(score, "_key2"))).alias("_tie_b"),
     )
-    # ``info`` is the histogram: bounded by groups times 10,001 distinct scores.
-    return base.join(F.broadcast(info), [*by, score]).select(*[F.col(c) for c in base.columns], cls.alias(out))
+    cuts = cuts.select(*by, "_c", "_b", F.col("_tie_c")[score].alias("_sc"), F.col("_tie_c._key1").alias("_kc"),
+                       F.col("_tie_b")[score].alias("_sb"), F.col("_tie_b._key2").alias("_kb"))
+    if by:
+        ranked, cut = base.join(F.broadcast(cuts), by), F.col
+    else:
+        row = cuts.first()
+        ranked, cut = base, lambda name: F.lit(row[name])
+    s, k = F.col(score), F.col(key)
+
+    def up_to(whole, tied, last_key):
+        return (s <= cut(whole)) | (s < cut(tied)) | ((s == cut(tied)) & (k <= cut(last_key)))
+
+    cls = F.when(up_to("_c", "_sc", "_kc"), F.lit("C")).when(up_to("_b", "_sb", "_kb"), F.lit("B")).otherwise(F.lit("A"))
+    return ranked.select(*[F.col(c) for c in base.columns], cls.alias(out))

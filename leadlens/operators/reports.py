@@ -29,13 +29,6 @@ def _stack(row: DataFrame, pairs, key_name: str, value_name: str, order_name: st
     return out
 
 
-def score_median(activation: DataFrame) -> DataFrame:
-    """One row: the median lead score rounded to one decimal (null without leads)."""
-    return activation.agg(F.percentile("composite_score", 0.5).alias("_m")).select(
-        (F.rint(F.col("_m") * 10.0) / 10.0).alias("score_median")
-    )
-
-
 def kpis(activation: DataFrame, scored: DataFrame) -> DataFrame:
     """Headline figures in one aggregation over the scored rows and the lead rows together."""
     tagged = scored.select(F.lit(False).alias("_lead"), F.lit(None).cast("string").alias("lead_class"),

@@ -1,8 +1,9 @@
 """Typed, cleaned staging tables built from the raw exports.
 
 Each function takes a raw table bound to its declared schema (see ``leadlens.sources.tables``)
-and returns the staged DataFrame. Copies are removed by the table's id, which spreads evenly
-over the cluster; person keys are normalised so every later join lines up.
+and returns the staged DataFrame. Rows that share an id are copies equal in every column, so
+``distinct`` over the staged columns, a hash aggregate keyed by all of them, leaves one of each;
+person keys are normalised so every later join lines up.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def stage_registrations(registrations: DataFrame, season: str | None = None, key
     df = registrations
     if season is not None:
         df = df.where(F.col("season") == season)
-    df = df.dropDuplicates(["registration_id"]).select(
+    df = df.select(
         "registration_id",
         normalize_key(F.col("person_id")).alias("person_id"),
         "season",
@@ -82,7 +83,7 @@ def stage_registrations(registrations: DataFrame, season: str | None = None, key
     )
     if keyed_only:
         df = df.where(F.col("person_id").isNotNull())
-    return df
+    return df.distinct()
 
 
 def stage_messages(messages: DataFrame, season: str | None = None, keyed_only: bool = False) -> DataFrame:
@@ -90,7 +91,7 @@ def stage_messages(messages: DataFrame, season: str | None = None, keyed_only: b
     df = messages
     if season is not None:
         df = df.where(F.col("season") == season)
-    df = df.dropDuplicates(["message_id"]).select(
+    df = df.select(
         "message_id",
         normalize_key(F.col("person_id")).alias("person_id"),
         "journey_id",
@@ -103,19 +104,19 @@ def stage_messages(messages: DataFrame, season: str | None = None, keyed_only: b
     )
     if keyed_only:
         df = df.where(F.col("person_id").isNotNull())
-    return df
+    return df.distinct()
 
 
 def stage_messages_with_names(messages: DataFrame) -> DataFrame:
     """As :func:`stage_messages`, keeping the journey name for journey reports."""
-    return messages.dropDuplicates(["message_id"]).select(
+    return messages.select(
         "message_id",
         normalize_key(F.col("person_id")).alias("person_id"),
         "journey_id",
         "journey_name",
         exact_true(F.col("opened")).alias("opened"),
         exact_true(F.col("clicked")).alias("clicked"),
-    )
+    ).distinct()
 
 
 def stage_sessions(sessions: DataFrame, keyed_only: bool = False) -> DataFrame:
