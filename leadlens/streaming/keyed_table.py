@@ -1,10 +1,11 @@
 """A keyed result table on plain Parquet, updated by idempotent per-batch upserts.
 
-Each upsert writes a complete new version of the table into its own folder and then appends a
-one-line entry to the table's commit log; readers use the latest committed version. Because a
-batch id is committed at most once, re-running a batch after a stop (as Structured Streaming
-does for the last uncommitted batch) leaves the table unchanged. Nothing is ever deleted:
-failed attempts leave an uncommitted folder that readers ignore.
+Each upsert writes only the batch's changed rows, into a folder of their own, and then appends a
+one-line entry to the table's commit log; readers take the latest committed row of each key.
+Because a batch id is committed at most once, re-running a batch after a stop (as Structured
+Streaming does for the last uncommitted batch) leaves the table unchanged. Nothing is ever
+deleted: failed attempts leave an uncommitted folder that readers ignore. ``compact`` writes the
+current rows together, so that readers of a long-lived table need not go through every batch.
 
 On a lakehouse format with ``MERGE INTO`` the same upsert is a single statement; this class
 keeps the library free of extra dependencies.
@@ -14,15 +15,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("folder", T.StringType()),
-])
+_LOG_SCHEMA = "seq long, batch_id string, folder string, whole boolean"
 
 
 class KeyedTable:
@@ -36,53 +34,44 @@ class KeyedTable:
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def _commits(self):
+    def _commits(self) -> list:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return sorted(self.spark.read.schema(_LOG_SCHEMA).json(self._log).collect())
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return sorted((r.seq, r.batch_id, r.folder) for r in rows)
 
     def committed_batches(self) -> set:
-        return {b for _, b, _ in self._commits()}
+        return {c.batch_id for c in self._commits()}
 
     def current(self) -> DataFrame | None:
+        """The latest row of each key; keys match null-safely, so a null key part is a value like any other."""
         commits = self._commits()
         if not commits:
-            if self.schema is None:
-                return None
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(commits[-1][2])
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
+        start = max((i for i, c in enumerate(commits) if c.whole), default=0)
+        changes = self.spark.read.parquet(*[c.folder for c in commits[start:]])
+        columns = [c for c in changes.columns if c != "_seq"]
+        latest = changes.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(F.max_by(F.struct(*columns), "_seq").alias("_row"))
+        return latest.select("_row.*")
 
     def upsert(self, changes: DataFrame, batch_id) -> bool:
-        """Replace rows whose key appears in ``changes`` and insert new keys; once per batch id.
+        """Replace rows whose key appears in ``changes`` (one row a key) and insert new keys; once per batch id."""
+        return self._commit(changes, str(batch_id), whole=False)
 
-        Keys match null-safely, so a null key part is a key value like any other.
-        """
-        cur = self.current()
-        if cur is None or not cur.columns:
-            return self._commit(changes, batch_id)
-        incoming = changes.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys]).distinct()
-        cond = None
-        for k in self.keys:
-            c = cur[k].eqNullSafe(incoming[f"_in_{k}"])
-            cond = c if cond is None else cond & c
-        kept = cur.join(incoming, cond, "left_anti")
-        return self._commit(kept.unionByName(changes.select(*cur.columns)), batch_id)
-
-    def replace_with(self, table: DataFrame, batch_id) -> bool:
-        """Commit ``table`` as the whole new version; once per batch id."""
-        return self._commit(table, batch_id)
+    def compact(self) -> None:
+        """Store the current rows as one folder, from which later reads start."""
+        commits = self._commits()
+        if commits and not commits[-1].whole:
+            self._commit(self.current(), f"compact-{commits[-1].seq}", whole=True)
 
-    def _commit(self, table: DataFrame, batch_id) -> bool:
+    def _commit(self, rows: DataFrame, batch_id: str, whole: bool) -> bool:
         commits = self._commits()
-        tag = str(batch_id)
-        if tag in {b for _, b, _ in commits}:
+        if batch_id in {c.batch_id for c in commits}:
             return False
-        seq = (commits[-1][0] + 1) if commits else 0
+        seq = commits[-1].seq + 1 if commits else 0
         folder = f"{self.path}/v{seq:012d}-{uuid.uuid4().hex[:8]}"
-        table.write.parquet(folder)
-        self.spark.createDataFrame([(seq, tag, folder)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        rows.withColumn("_seq", F.lit(seq).cast("long")).write.parquet(folder)
+        self.spark.createDataFrame([(seq, batch_id, folder, whole)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
         return True
