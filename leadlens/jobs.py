@@ -1,7 +1,9 @@
 """Runnable jobs: each reads a folder of source tables and returns one result DataFrame.
 
 Every job takes ``(spark, source_dir)`` plus keyword parameters with the product defaults, so
-it can be called from a scheduler, a notebook or the command line (``python -m leadlens``).
+it can be called from a scheduler or a notebook. A source table is read from ``NAME.parquet``, or
+from ``NAME.csv`` where there is none. Jobs that need only the leads take ``leads_path``, the
+``leads`` output of the batch, and then score nothing.
 Jobs that deliver files write them under ``out_dir``; when it is not given they write to a
 fresh folder under the session's shared checkpoint folder, and they return what they wrote as
 read back.
@@ -15,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_AS_OF, ScoringConfig
+from leadlens.functions.dates import ts_literal
 from leadlens.operators import compliance, fairs, journeys, quality, reports, rollups, slices, staging
-from leadlens.operators.activation import ACTIVATION_COLUMNS, CONTACT_COLUMNS
+from leadlens.operators.activation import ACTIVATION_COLUMNS, ACTIVATION_SCHEMA, CONTACT_COLUMNS
 from leadlens.operators.slices import SliceFilter
 from leadlens.plans.model import LeadModel
 from leadlens.session import scratch_path
@@ -28,6 +31,11 @@ def _model(spark, source_dir, as_of=DEFAULT_AS_OF, strict=False, **kw) -> LeadMo
     return LeadModel.from_dir(spark, source_dir, ScoringConfig(as_of=as_of, strict=strict), **kw)
 
 
+def _leads(spark, source_dir, as_of, leads_path) -> DataFrame:
+    """The leads as the batch stored them, or else worked out from the sources."""
+    return spark.read.parquet(leads_path) if leads_path else _model(spark, source_dir, as_of).activation
+
+
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_path(spark, purpose)
 
@@ -46,7 +54,8 @@ def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def fraction_sample(spark: SparkSession, source_dir: str, table: str = "registrations", fraction: float | None = None, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of one source table, all columns kept."""
     frac = sampling.DEFAULT_FRACTIONS[table] if fraction is None else fraction
-    return sampling.fraction_sample(read_table(spark, source_dir, table), frac, seed)
+    raw = tables.read_sources(spark, source_dir, (table,))[table]
+    return tables.bind(sampling.fraction_sample(raw, frac, seed), tables.SPECS[table])
 
 
 def hash_sample(spark: SparkSession, source_dir: str, pct: int = 30) -> DataFrame:
@@ -54,12 +63,12 @@ def hash_sample(spark: SparkSession, source_dir: str, pct: int = 30) -> DataFram
     return sampling.hash_sample(load_sources(spark, source_dir, names=("people", "registrations", "messages", "sessions")), pct)
 
 
-def snapshot_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None, cap: int = 10000) -> DataFrame:
+def snapshot_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None, cap: int = 10000, include_contact: bool = True) -> DataFrame:
     """Narrow capped extracts, each written as a headered CSV folder; returns the extracted keys."""
     src = load_sources(spark, source_dir, names=("registrations", "people", "messages", "sessions", "campaigns"))
     root = _out(spark, out_dir, "snapshot")
     parts = []
-    for name, df in sampling.snapshot_extracts(src, cap).items():
+    for name, df in sampling.snapshot_extracts(src, cap, include_contact=include_contact).items():
         path = files.write_csv(df, f"{root}/{name}")
         back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
         parts.append(back.select(F.lit(name).alias("table_name"), F.col("record_key")))
@@ -160,20 +169,20 @@ def kpis(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF)
     return reports.kpis(m.activation, m.scored)
 
 
-def class_distribution(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.class_distribution(_model(spark, source_dir, as_of).activation)
+def class_distribution(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.class_distribution(_leads(spark, source_dir, as_of, leads_path))
 
 
-def life_moment_counts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.life_moment_counts(_model(spark, source_dir, as_of).activation)
+def life_moment_counts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.life_moment_counts(_leads(spark, source_dir, as_of, leads_path))
 
 
-def region_scores(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, min_leads: int = 3, k: int = 10) -> DataFrame:
-    return reports.region_scores(_model(spark, source_dir, as_of).activation, min_leads, k)
+def region_scores(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, min_leads: int = 3, k: int = 10, leads_path: str | None = None) -> DataFrame:
+    return reports.region_scores(_leads(spark, source_dir, as_of, leads_path), min_leads, k)
 
 
-def recency_counts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.recency_counts(_model(spark, source_dir, as_of).activation)
+def recency_counts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.recency_counts(_leads(spark, source_dir, as_of, leads_path))
 
 
 def no_show_by_level(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
@@ -188,8 +197,8 @@ def weekly_sessions(spark: SparkSession, source_dir: str, n: int = 16) -> DataFr
     return reports.weekly_sessions(read_table(spark, source_dir, "sessions"), n)
 
 
-def filter_options(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.filter_options(_model(spark, source_dir, as_of).activation)
+def filter_options(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.filter_options(_leads(spark, source_dir, as_of, leads_path))
 
 
 def profile_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,37 +214,37 @@ def compliance_funnel(spark: SparkSession, source_dir: str, as_of: datetime = DE
     return reports.compliance_funnel(m.scored, m.activation)
 
 
-def activation_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.activation_summary(_model(spark, source_dir, as_of).activation)
+def activation_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.activation_summary(_leads(spark, source_dir, as_of, leads_path))
 
 
-def lead_records(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.lead_records(_model(spark, source_dir, as_of).activation)
+def lead_records(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.lead_records(_leads(spark, source_dir, as_of, leads_path))
 
 
-def top_leads(spark: SparkSession, source_dir: str, n: int = 20, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_leads(_model(spark, source_dir, as_of).activation, n)
+def top_leads(spark: SparkSession, source_dir: str, n: int = 20, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.top_leads(_leads(spark, source_dir, as_of, leads_path), n)
 
 
-def high_intent_feed(spark: SparkSession, source_dir: str, n: int = 15, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.high_intent_feed(_model(spark, source_dir, as_of).activation, n)
+def high_intent_feed(spark: SparkSession, source_dir: str, n: int = 15, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.high_intent_feed(_leads(spark, source_dir, as_of, leads_path), n)
 
 
-def no_show_recovery(spark: SparkSession, source_dir: str, n: int = 15, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.no_show_recovery(_model(spark, source_dir, as_of).activation, n)
+def no_show_recovery(spark: SparkSession, source_dir: str, n: int = 15, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.no_show_recovery(_leads(spark, source_dir, as_of, leads_path), n)
 
 
-def class_by_region_level(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.class_by_region_level(_model(spark, source_dir, as_of).activation)
+def class_by_region_level(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.class_by_region_level(_leads(spark, source_dir, as_of, leads_path))
 
 
-def recency_by_class(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.recency_by_class(_model(spark, source_dir, as_of).activation)
+def recency_by_class(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.recency_by_class(_leads(spark, source_dir, as_of, leads_path))
 
 
-def score_drivers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def score_drivers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
     """Mean score parts per lead class: what separates A leads from C leads."""
-    return reports.score_drivers(_model(spark, source_dir, as_of).activation)
+    return reports.score_drivers(_leads(spark, source_dir, as_of, leads_path))
 
 
 def class_migration(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -243,47 +252,47 @@ def class_migration(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
     return reports.class_migration(m.scored, m.activation)
 
 
-def life_moment_audience(spark: SparkSession, source_dir: str, segment: str = "financial_entry", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.life_moment_audience(_model(spark, source_dir, as_of).activation, segment)
+def life_moment_audience(spark: SparkSession, source_dir: str, segment: str = "financial_entry", as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    return reports.life_moment_audience(_leads(spark, source_dir, as_of, leads_path), segment)
 
 
 # Dashboard slices ------------------------------------------------------------------------------
 
-def slice_leads(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    act = _model(spark, source_dir, as_of).activation
+def slice_leads(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    act = _leads(spark, source_dir, as_of, leads_path)
     return slices.slice_leads(act, _flt(lead_class, region, level, recency, no_show)).select(*slices.SLICE_COLUMNS)
 
 
-def slice_kpis(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_kpis(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_kpis(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_kpis(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_kpis_by_region(spark, source_dir, as_of=DEFAULT_AS_OF):
-    return slices.slice_kpis_by_region(_model(spark, source_dir, as_of).activation)
+def slice_kpis_by_region(spark, source_dir, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_kpis_by_region(_leads(spark, source_dir, as_of, leads_path))
 
 
-def slice_top_region(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_top_region(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_top_region(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_top_region(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_top_level(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_top_level(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_top_level(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_top_level(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_classes(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_classes(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_classes(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_classes(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_life_moments(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_life_moments(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_life_moments(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_life_moments(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_region_scores(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_region_scores(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_region_scores(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_region_scores(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
-def slice_recency(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
-    return slices.slice_recency(_model(spark, source_dir, as_of).activation, _flt(lead_class, region, level, recency, no_show))
+def slice_recency(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):
+    return slices.slice_recency(_leads(spark, source_dir, as_of, leads_path), _flt(lead_class, region, level, recency, no_show))
 
 
 def slice_no_show_by_level(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF):
@@ -353,13 +362,12 @@ def activation_export(spark: SparkSession, source_dir: str, as_of: datetime = DE
     """The 20-column lead table, best score first, as a CSV folder; returns the read-back rows."""
     act = _model(spark, source_dir, as_of).activation
     ordered = act.select(*ACTIVATION_COLUMNS).orderBy(F.desc("composite_score"), F.desc("person_id"))
-    path = files.write_csv(ordered, _out(spark, out_dir, "activation_csv"))
-    return files.read_csv(spark, path, act.schema)
+    return read_activation(spark, files.write_csv(ordered, _out(spark, out_dir, "activation_csv")))
 
 
-def activation_readback(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Write the activation CSV folder, then read it back bound by header name."""
-    return activation_export(spark, source_dir, as_of, out_dir)
+def read_activation(spark: SparkSession, path: str) -> DataFrame:
+    """An activation CSV folder as a typed lead table; columns are found by header name."""
+    return files.read_csv(spark, path, ACTIVATION_SCHEMA)
 
 
 def _file_safe(text: str) -> str:
@@ -389,21 +397,19 @@ def selection_export(spark, source_dir, lead_class=None, region=None, level=None
 
 def lead_scoring_batch(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                        include_contact: bool = False, out_dir: str | None = None) -> DataFrame:
-    """The end-to-end batch; writes scored, activation and report outputs, returns the leads."""
+    """The end-to-end batch; writes scored, leads, activation and report outputs, returns the leads."""
     from leadlens.plans.batch import run_batch
 
-    outputs = run_batch(spark, source_dir, _out(spark, out_dir, "batch"), ScoringConfig(as_of=as_of), include_contact)
-    return outputs.activation
+    return run_batch(spark, source_dir, _out(spark, out_dir, "batch"), ScoringConfig(as_of=as_of), include_contact)
 
 
 def report_document(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """The nested report as one JSON document, written as UTF-8 JSON text and returned as one row."""
-    from leadlens.plans.batch import report_document as build
+    """The report sections and all leads as JSON Lines, written to a folder and returned line by line."""
+    from leadlens.plans.batch import write_report
 
-    doc = build(_model(spark, source_dir, as_of))
-    path = _out(spark, out_dir, "report")
-    doc.coalesce(1).write.text(path)
-    return spark.read.text(path).withColumnRenamed("value", "document")
+    m = _model(spark, source_dir, as_of)
+    leads = _staged(spark, m.activation, None, "report_leads")
+    return write_report(m, leads, m.scored, _out(spark, out_dir, "report"))
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -443,12 +449,12 @@ def weekly_rank_changes(spark: SparkSession, source_dir: str, as_of: datetime =
     return history.rank_changes(hist, as_of)
 
 
-def weekly_feed_restart(spark: SparkSession, source_dir: str, dates: list | None = None, out_dir: str | None = None) -> DataFrame:
+def weekly_feed_restart(spark: SparkSession, source_dir: str, dates: list | None = None, out_dir: str | None = None, weeks_per_pass: int = 8) -> DataFrame:
     """Weekly best class-A leads, computing only the weeks not yet committed under ``out_dir``."""
     from leadlens.plans import history
     from leadlens.plans.weekly_feed import WeeklyFeed
 
-    feed = WeeklyFeed(spark, _out(spark, out_dir, "weekly_feed"))
+    feed = WeeklyFeed(spark, _out(spark, out_dir, "weekly_feed"), weeks_per_pass=weeks_per_pass)
     feed.run(_model(spark, source_dir), dates or history.season_mondays())
     return feed.feed()
 
@@ -458,6 +464,11 @@ def no_show_propensity(spark: SparkSession, source_dir: str, split_at: datetime
     from leadlens.operators import propensity
 
     m = _model(spark, source_dir)
-    feats = propensity.registration_features(m.sources["registrations"], m.people, m.message_rollup, m.session_rollup, split_at)
+    # Only what was known at the split: later opens, clicks and chats would give the outcome away.
+    sent = m.messages.where(F.col("sent_at") < ts_literal(split_at))
+    held = m.sessions.where(F.col("created_at") < ts_literal(split_at))
+    opened_by = m.people.where(F.col("account_created_at").isNull() | (F.col("account_created_at") < ts_literal(split_at)))
+    feats = propensity.registration_features(m.sources["registrations"], opened_by, rollups.message_rollup(sent), rollups.session_rollup(held), split_at)
+    feats = _staged(spark, feats, None, "no_show_features")  # read by the indexer, each model pass and the predictions
     _, predictions = propensity.train_and_score(feats, split_at)
     return predictions

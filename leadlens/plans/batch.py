@@ -1,19 +1,18 @@
-"""The end-to-end lead scoring batch and its report document.
+"""The end-to-end lead scoring batch and its report.
 
 One run loads and validates the nine sources, builds the profiles, scores and ranks them,
 keeps and segments the compliant leads, and delivers from that same run:
 
-- the scored table (without contact data unless asked for), as Parquet;
-- the 20-column activation table, best score first, as CSV;
-- the report document, as UTF-8 JSON, plus the full lead records it refers to.
+- ``scored``: all scored profiles (without contact data unless asked for), as Parquet;
+- ``leads``: the leads as Parquet, which report and slice jobs can read instead of scoring anew;
+- ``activation``: the 20-column lead table, best score first, as CSV;
+- ``report``: the figures of every report section and all leads, as JSON Lines.
 
-The scores are checkpointed once, so both ranks and every output read the same values.
+The ranked tables are written first, and everything after them reads what was written.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,93 +23,48 @@ from leadlens.plans.model import LeadModel
 from leadlens.sources import files
 from leadlens.sources.tables import load_sources
 
-# Leads listed inside the report document; the complete list is the lead-records table.
-DOCUMENT_TOP_LEADS = 50
-
-
-def _section(name: str, df: DataFrame, order=None) -> DataFrame:
-    """One document section as (section, JSON text); sections are bounded report tables."""
-    ordered = F.struct(*[F.col(c) for c in order], F.struct(*df.columns).alias("_row")) if order else F.struct(*df.columns)
-    rows = df.agg(F.array_sort(F.collect_list(ordered)).alias("_rows"))
-    value = F.transform(F.col("_rows"), lambda r: r["_row"]) if order else F.col("_rows")
-    return rows.select(F.lit(name).alias("section"), F.to_json(value).alias("json"))
-
-
-def _count_map(name: str, df: DataFrame, key: str, value: str) -> DataFrame:
-    rows = df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))).alias("_m"))
-    return rows.select(F.lit(name).alias("section"), F.to_json("_m").alias("json"))
 
-
-def _top_records(activation: DataFrame) -> DataFrame:
-    best = reports.top_by_score(activation, DOCUMENT_TOP_LEADS, list(ACTIVATION_COLUMNS))
-    return best.select("rank", *reports.lead_record_columns(best))
-
-
-def report_sections(model: LeadModel) -> DataFrame:
-    """The report's sections as rows of (section, JSON text)."""
-    act, scored = model.activation, model.scored
-    kpi = reports.kpis(act, scored)
-    options = reports.filter_options(act).groupBy("option").agg(F.array_sort(F.collect_list("value")).alias("values"))
-    parts = [
-        kpi.select(F.lit("kpis").alias("section"), F.to_json(F.struct(*kpi.columns)).alias("json")),
-        _count_map("abc_distribution", reports.class_distribution(act), "lead_class", "leads"),
-        _count_map("life_moments", reports.life_moment_counts(act), "life_moment", "leads"),
-        _section("region_scores", reports.region_scores(act).withColumn("_o", -F.col("leads")), order=["_o", "region"]),
-        _count_map("recency_buckets", reports.recency_counts(act), "recency_bucket", "leads"),
-        _section("noshow_by_level", reports.no_show_by_level(model.registrations).withColumn("_o", -F.col("total")), order=["_o", "level"]),
-        _section("crm_campaigns", reports.campaign_click_rate(model.campaigns).withColumn("_o", -F.col("sent")), order=["_o", "service"]),
-        _section("chatbot_weekly", reports.weekly_sessions(model.sources["sessions"]), order=["week_start"]),
-        options.agg(F.map_from_entries(F.collect_list(F.struct("option", "values"))).alias("_m")).select(
-            F.lit("filter_options").alias("section"), F.to_json("_m").alias("json")
-        ),
-        _section("top_leads", _top_records(act), order=["rank"]),
+def report_lines(model: LeadModel, leads: DataFrame, scored: DataFrame) -> DataFrame:
+    """The report as JSON objects, one a row: each row of each section, then every lead, best first.
+
+    An object holds ``section`` and the columns of that section's row, nulls included. Nothing is
+    gathered: sections and leads of any length are sorted and written by many tasks.
+    """
+    desc = lambda name: -F.col(name).cast("double")
+    sections = [
+        ("kpis", reports.kpis(leads, scored), F.lit(0.0)),
+        ("abc_distribution", reports.class_distribution(leads), F.lit(0.0)),
+        ("life_moments", reports.life_moment_counts(leads), F.lit(0.0)),
+        ("region_scores", reports.region_scores(leads), desc("leads")),
+        ("recency_buckets", reports.recency_counts(leads), F.col("bucket_order").cast("double")),
+        ("noshow_by_level", reports.no_show_by_level(model.registrations), desc("total")),
+        ("crm_campaigns", reports.campaign_click_rate(model.campaigns), desc("sent")),
+        ("chatbot_weekly", reports.weekly_sessions(model.sources["sessions"]), F.unix_date("week_start").cast("double")),
+        ("filter_options", reports.filter_options(leads), F.lit(0.0)),
+        ("leads", reports.lead_records(leads), desc("composite_score")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def report_document(model: LeadModel) -> DataFrame:
-    """The whole report as one row holding one JSON object (``document``)."""
-    sections = report_sections(model)
-    return sections.agg(
-        F.concat(
-            F.lit("{"),
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("section", "json"))),
-                    lambda s: F.concat(F.lit('"'), s["section"], F.lit('":'), s["json"]),
-                ),
-                ",",
-            ),
-            F.lit("}"),
-        ).alias("document")
-    )
+    lines = None
+    for number, (name, rows, place) in enumerate(sections):
+        record = F.to_json(F.struct(F.lit(name).alias("section"), *rows.columns), {"ignoreNullFields": "false"})
+        part = rows.select(F.lit(number).alias("_section"), place.alias("_place"), record.alias("document"))
+        lines = part if lines is None else lines.unionByName(part)
+    return lines.orderBy("_section", "_place", "document").select("document")
 
 
-@dataclass
-class BatchOutputs:
-    activation: DataFrame
-    scored_path: str
-    activation_path: str
-    report_path: str
-    lead_records_path: str
+def write_report(model: LeadModel, leads: DataFrame, scored: DataFrame, path: str) -> DataFrame:
+    """Write the report as UTF-8 JSON Lines and return its lines (column ``document``)."""
+    report_lines(model, leads, scored).write.text(path)
+    return model.sources["sessions"].sparkSession.read.text(path).withColumnRenamed("value", "document")
 
 
 def run_batch(spark: SparkSession, source_dir: str, out_dir: str, cfg: ScoringConfig | None = None,
-              include_contact: bool = False, fmt: str = "parquet") -> BatchOutputs:
-    """Run the whole batch and write its outputs under ``out_dir``."""
+              include_contact: bool = False, fmt: str | None = None) -> DataFrame:
+    """Run the whole batch, write its outputs under ``out_dir`` and return the leads."""
     model = LeadModel(load_sources(spark, source_dir, fmt=fmt), cfg or ScoringConfig())
-    scored = model.scored
-    scored_out = scored if include_contact else scored.drop(*CONTACT_COLUMNS)
-    scored_path = files.write_parquet(scored_out, f"{out_dir}/scored")
-    act = model.activation
-    activation_path = files.write_csv(
-        act.select(*ACTIVATION_COLUMNS).orderBy(F.desc("composite_score"), F.desc("person_id")), f"{out_dir}/activation"
-    )
-    records_path = files.write_parquet(reports.lead_records(act), f"{out_dir}/lead_records")
-    doc = report_document(model)
-    report_path = f"{out_dir}/report"
-    doc.coalesce(1).write.mode("errorifexists").text(report_path)
-    return BatchOutputs(act, scored_path, activation_path, report_path, records_path)
+    scored = model.scored if include_contact else model.scored.drop(*CONTACT_COLUMNS)
+    scored = spark.read.parquet(files.write_parquet(scored, f"{out_dir}/scored"))
+    leads = spark.read.parquet(files.write_parquet(model.activation, f"{out_dir}/leads"))
+    ordered = leads.select(*ACTIVATION_COLUMNS).orderBy(F.desc("composite_score"), F.desc("person_id"))
+    files.write_csv(ordered, f"{out_dir}/activation")
+    write_report(model, leads, scored, f"{out_dir}/report")
+    return leads

@@ -148,21 +148,22 @@ def history_profiles(registrations: DataFrame, messages: DataFrame, sessions: Da
 
 
 def class_history(profiles_by_date: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
-    """Scores and classes of every (as_of, person) profile, ranked within each as_of."""
+    """Score and class of every (as_of, person) profile, ranked within each as_of."""
     from leadlens.operators.activation import materialize
 
     cfg = cfg or ScoringConfig()
-    scores = materialize(add_scores(profiles_by_date, cfg, clock=F.col("as_of")))
+    scores = add_scores(profiles_by_date, cfg, clock=F.col("as_of"))
+    scores = materialize(scores.select("as_of", "person_id", "composite_score"))
     return percentile_class(scores, cfg=cfg, by=["as_of"])
 
 
-def leads_by_date(scored_by_date: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
-    """The activatable lead table at every as_of, re-ranked among each date's compliant leads."""
+def leads_by_date(profiles_by_date: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
+    """The activatable lead table at every as_of, ranked among each date's compliant leads."""
     from leadlens.operators.activation import materialize
 
     cfg = cfg or ScoringConfig()
     clock = F.col("as_of")
-    kept = compliant_only(scored_by_date, cfg, clock).select(
+    kept = compliant_only(add_scores(profiles_by_date, cfg, clock=clock), cfg, clock).select(
         "as_of", "person_id", "composite_score", "score_freshness", "score_intent", "score_completeness",
         "level_label", "field_interest", "city", "region", "acquisition_source", "no_show",
         "event_registrations", "events_attended", "chatbot_sessions", "email_opened", "email_clicked",

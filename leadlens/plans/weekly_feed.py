@@ -1,86 +1,83 @@
 """The weekly lead feed, recomputed from live signals and resumable week by week.
 
-Each run finds the requested weeks that have no committed output yet, scores all of them in
-one distributed pass (see :mod:`leadlens.plans.history`), writes each week's activatable leads
-to its own folder and then records the week in a commit log. A run that stops part way leaves
-its unfinished weeks uncommitted, and the next run computes exactly those, so no week is lost
-or written twice. The feed itself is, per week, the best class-A leads by score.
+Each run takes the requested weeks that have no committed output yet, a few at a time and oldest
+first, scores those in one distributed pass (see :mod:`leadlens.plans.history`), writes their
+activatable leads and then records the weeks in a commit log. A run that stops part way loses
+only the pass it was in, and the next run goes on from there, so no week is lost or written
+twice. The feed itself is, per week, the best class-A leads by score.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadlens.config import ScoringConfig
-from leadlens.functions.dates import ts_literal
 from leadlens.plans import history
 
-_LOG = T.StructType([T.StructField("week", T.StringType()), T.StructField("folder", T.StringType())])
+_LOG = "week string, folder string"
+_LEADS = (
+    "as_of timestamp_ntz, person_id string, lead_class string, composite_score double, score_intent double, "
+    "life_moment string, recency_bucket string, region string, week string"
+)
+
+
+def _week(date) -> str:
+    return date.strftime("%Y-%m-%d")
 
 
 class WeeklyFeed:
-    def __init__(self, spark: SparkSession, feed_dir: str, feed_size: int = 15):
+    def __init__(self, spark: SparkSession, feed_dir: str, feed_size: int = 15, weeks_per_pass: int = 8):
         self.spark = spark
         self.dir = feed_dir.rstrip("/")
         self.feed_size = feed_size
+        self.weeks_per_pass = weeks_per_pass
 
     def committed(self) -> dict:
+        """The folder that holds each finished week."""
         try:
             rows = self.spark.read.schema(_LOG).json(f"{self.dir}/_commits").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
         return {r.week: r.folder for r in rows}
 
     def run(self, model, dates: list, cfg: ScoringConfig | None = None) -> list:
         """Compute and commit every requested week not yet committed; returns the weeks done."""
-        cfg = cfg or model.cfg
         done = self.committed()
-        pending = sorted(d for d in dates if d.strftime("%Y-%m-%d") not in done)
-        if not pending:
-            return []
-        profiles = history.history_profiles(model.registrations, model.messages, model.sessions, model.accounts, pending)
-        leads = history.leads_by_date(history.class_history(profiles, cfg), cfg)
-        run_dir = f"{self.dir}/run-{uuid.uuid4().hex[:8]}"
-        leads.withColumn("week", F.date_format("as_of", "yyyy-MM-dd")).write.partitionBy("week").parquet(run_dir)
-        entries = [(d.strftime("%Y-%m-%d"), f"{run_dir}/week={d.strftime('%Y-%m-%d')}") for d in pending]
-        # One log line per week: a week counts as done only once its line is written.
-        for week, folder in entries:
-            self.spark.createDataFrame([(week, folder)], _LOG).coalesce(1).write.mode("append").json(f"{self.dir}/_commits")
-        return [d for d in pending]
-
-    def leads(self) -> DataFrame | None:
-        """The committed weekly lead tables, one ``as_of`` per week."""
-        done = self.committed()
-        if not done:
-            return None
-        parts = [self.spark.read.parquet(folder) for _, folder in sorted(done.items())]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def feed(self) -> DataFrame | None:
+        pending = sorted(d for d in dates if _week(d) not in done)
+        for at in range(0, len(pending), self.weeks_per_pass):
+            self._compute(model, pending[at : at + self.weeks_per_pass], cfg or model.cfg)
+        return pending
+
+    def _compute(self, model, dates: list, cfg: ScoringConfig) -> None:
+        profiles = history.history_profiles(model.registrations, model.messages, model.sessions, model.accounts, dates)
+        leads = history.leads_by_date(profiles, cfg).withColumn("week", F.date_format("as_of", "yyyy-MM-dd"))
+        folder = f"{self.dir}/run-{uuid.uuid4().hex[:8]}"
+        leads.select(*[c.split()[0] for c in _LEADS.split(", ")]).write.partitionBy("week").parquet(folder)
+        log = self.spark.createDataFrame([(_week(d), folder) for d in dates], _LOG)
+        log.coalesce(1).write.mode("append").json(f"{self.dir}/_commits")
+
+    def leads(self) -> DataFrame:
+        """The committed weekly leads, one ``as_of`` per week; a week may have none."""
+        out = self.spark.createDataFrame([], _LEADS)
+        for folder in sorted(set(self.committed().values())):
+            # The schema is given, as a folder of weeks without leads holds no file.
+            out = out.unionByName(self.spark.read.schema(_LEADS).parquet(folder))
+        return out.drop("week")
+
+    def feed(self) -> DataFrame:
         """Per week, the ``feed_size`` best class-A leads, ranked by score then key descending.
 
         The ``row_number() <= n`` filter lets Spark apply the group limit before the shuffle.
         """
-        leads = self.leads()
-        if leads is None:
-            return None
         order = Window.partitionBy("as_of").orderBy(F.desc("composite_score"), F.desc("person_id"))
-        ranked = leads.where(F.col("lead_class") == "A").withColumn("rank", F.row_number().over(order))
+        ranked = self.leads().where(F.col("lead_class") == "A").withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= self.feed_size).select(
             "as_of", F.col("rank").cast("int").alias("rank"), "person_id", "composite_score", "score_intent",
             "life_moment", "recency_bucket", "region",
         )
-
-
-def as_of_filter(df: DataFrame, moment: datetime) -> DataFrame:
-    return df.where(F.col("as_of") == ts_literal(moment))

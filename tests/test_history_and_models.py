@@ -58,6 +58,35 @@ def test_weekly_feed_resumes_without_redoing_weeks(spark, small_dir, tmp_path):
     assert {r["as_of"] for r in resumed} == set(weeks)
 
 
+def test_weekly_feed_takes_empty_weeks_and_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    from leadlens.plans.weekly_feed import WeeklyFeed
+
+    out, weeks = str(tmp_path / "feed"), [datetime(2020, 1, 6), datetime(2026, 6, 1), datetime(2026, 6, 8)]
+    compute, passes = WeeklyFeed._compute, []
+
+    def stop_at_third(feed, model, dates, cfg):
+        passes.append(dates)
+        if len(passes) == 3:
+            raise RuntimeError("stopped for the test")
+        compute(feed, model, dates, cfg)
+
+    monkeypatch.setattr(WeeklyFeed, "_compute", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        jobs.weekly_feed_restart(spark, small_dir, weeks, out_dir=out, weeks_per_pass=1)
+    rows = jobs.weekly_feed_restart(spark, small_dir, weeks, out_dir=out, weeks_per_pass=1).collect()
+    assert passes == [[w] for w in weeks] + [weeks[2:]]
+    assert {r["as_of"] for r in rows} == set(weeks[1:])  # nobody had registered in 2020
+
+
+def test_approx_classes_compare_whole_keys(spark):
+    from leadlens.operators.approximate import approx_percentile_class
+
+    scores = spark.range(1000).select(F.format_string("person-%06d", "id").alias("person_id"), F.lit(50.0).alias("composite_score"))
+    classes = [r["lead_class"] for r in approx_percentile_class(scores).orderBy("person_id").collect()]
+    assert classes == sorted(classes, reverse=True)
+    assert [classes.count(c) for c in "CBA"] == [550, 300, 150]
+
+
 def test_approx_classes_are_exact_away_from_the_cuts(spark, odd_dir):
     exact = jobs.profile_scoring(spark, odd_dir).select("person_id", "composite_score", "lead_class").collect()
     approx = {r["person_id"]: r["lead_class"] for r in jobs.approx_percentile_class(spark, odd_dir).collect()}
@@ -101,7 +130,7 @@ def test_no_show_model_beats_chance_on_held_out_registrations(spark, odd_dir):
     pred = jobs.no_show_propensity(spark, odd_dir).toPandas()
     assert len(pred) > 0
     assert pred["no_show_probability"].between(0, 1).all()
-    assert (pred["registered_at"].isna() | (pred["registered_at"] >= datetime(2026, 3, 1))).all()
+    assert (pred["registered_at"] >= datetime(2026, 3, 1)).all()
     labelled = pred.dropna(subset=["observed_no_show"])
     pos = labelled[labelled["observed_no_show"] == 1.0]["no_show_probability"].to_numpy()
     neg = labelled[labelled["observed_no_show"] == 0.0]["no_show_probability"].to_numpy()
@@ -113,3 +142,15 @@ def test_no_show_model_beats_chance_on_held_out_registrations(spark, odd_dir):
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.5
+
+
+def test_no_show_model_ignores_later_activity(spark, odd_dir, tmp_path):
+    split = datetime(2026, 3, 1)
+    for name, df in load_sources(spark, odd_dir).items():
+        moment = {"messages": "sent_at", "sessions": "created_at"}.get(name)
+        (df.where(F.col(moment) < F.lit(split)) if moment else df).write.parquet(str(tmp_path / f"{name}.parquet"))
+    chances = [
+        {r["registration_id"]: round(r["no_show_probability"], 6) for r in jobs.no_show_propensity(spark, folder, split).collect()}
+        for folder in (odd_dir, str(tmp_path))
+    ]
+    assert chances[0] == chances[1] and chances[0]
