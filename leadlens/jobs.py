@@ -11,14 +11,15 @@ read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_AS_OF, ScoringConfig
 from leadlens.functions.dates import ts_literal
-from leadlens.operators import compliance, fairs, journeys, quality, reports, rollups, slices, staging
+from leadlens.operators import compliance, consent, erasure, fairs, journeys, outcomes, quality, reports, rollups, slices, staging
 from leadlens.operators.activation import ACTIVATION_COLUMNS, ACTIVATION_SCHEMA, CONTACT_COLUMNS
 from leadlens.operators.slices import SliceFilter
 from leadlens.plans.model import LeadModel
@@ -51,6 +52,11 @@ def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.load_report(spark, source_dir)
 
 
+def csv_source_import(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the nine CSV exports of a folder as typed tables; returns what each column holds."""
+    return tables.import_csv_sources(spark, source_dir, _out(spark, out_dir, "imported"))
+
+
 def fraction_sample(spark: SparkSession, source_dir: str, table: str = "registrations", fraction: float | None = None, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of one source table, all columns kept."""
     frac = sampling.DEFAULT_FRACTIONS[table] if fraction is None else fraction
@@ -347,6 +353,58 @@ def approx_journey_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.approx_journey_reach(read_table(spark, source_dir, "messages"))
 
 
+def journey_registration_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per CRM journey, how many recipients signed up for a fair after it, against other accounts."""
+    src = load_sources(spark, source_dir, names=("people", "messages", "registrations"))
+    return outcomes.journey_registration_lift(
+        staging.stage_people(src["people"]), staging.stage_messages(src["messages"]), staging.stage_registrations(src["registrations"]))
+
+
+# Consent and erasure ---------------------------------------------------------------------------
+
+def consent_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's commercial consent as dated periods."""
+    return consent.consent_history(read_table(spark, source_dir, "account_exports"))
+
+
+def consent_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per acquisition source, accounts whose commercial consent changed between exports."""
+    return consent.consent_drift(read_table(spark, source_dir, "account_exports"))
+
+
+def send_consent_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The consent each message was sent under; sends despite a refusal are also written apart."""
+    src = load_sources(spark, source_dir, names=("messages", "account_exports"))
+    root = _out(spark, out_dir, "send_consent")
+    audit = _staged(spark, consent.send_consent_audit(staging.stage_messages(src["messages"]), src["account_exports"]), f"{root}/audit", "")
+    files.write_parquet(audit.where(F.col("consent") == "refused"), f"{root}/refused")
+    return audit
+
+
+PERSONAL_TABLES = ("people", "account_exports", "registrations", "messages", "sessions")
+
+
+def person_erasure(spark: SparkSession, source_dir: str, person_ids: list | DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the tables with personal data anew, without the given persons, and count what is gone.
+
+    ``person_ids`` is a list of keys or a table with a column ``person_id``; by default the holders
+    of closed accounts go. The source tables are left untouched.
+    """
+    src = tables.read_sources(spark, source_dir, PERSONAL_TABLES)
+    if person_ids is None:
+        person_ids = _staged(spark, erasure.closed_accounts(staging.stage_people(tables.bind(src["people"], tables.PEOPLE))), None, "erased_persons")
+    elif not isinstance(person_ids, DataFrame):
+        person_ids = spark.createDataFrame([(p,) for p in person_ids], "person_id string")
+    root, counts = _out(spark, out_dir, "erased"), []
+    for name, before in src.items():
+        kept = _staged(spark, erasure.without_persons(before, person_ids), tables.table_path(root, name), "")
+        rows = before.select(F.lit(1).alias("b"), F.lit(0).alias("k")).unionByName(kept.select(F.lit(0).alias("b"), F.lit(1).alias("k")))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        counts.append(rows.agg(total("b").alias("rows_before"), (total("b") - total("k")).alias("rows_erased"), total("k").alias("rows_kept"))
+                      .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Exports ---------------------------------------------------------------------------------------
 
 def scored_export(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, include_contact: bool = False, out_dir: str | None = None) -> DataFrame:
@@ -441,8 +499,6 @@ def weekly_class_history(spark: SparkSession, source_dir: str, dates: list | Non
 
 def weekly_rank_changes(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2026, 6, 29)) -> DataFrame:
     """How each profile's score and class changed since the previous weekly scoring."""
-    from datetime import timedelta
-
     from leadlens.plans import history
 
     hist = weekly_class_history(spark, source_dir, [as_of - timedelta(days=7), as_of])
@@ -472,3 +528,23 @@ def no_show_propensity(spark: SparkSession, source_dir: str, split_at: datetime
     feats = _staged(spark, feats, None, "no_show_features")  # read by the indexer, each model pass and the predictions
     _, predictions = propensity.train_and_score(feats, split_at)
     return predictions
+
+
+def score_backtest(spark: SparkSession, source_dir: str, dates: list | None = None) -> DataFrame:
+    """How many persons of each class responded within 30 days of each past scoring date."""
+    from leadlens.plans import history
+
+    dates = dates or history.season_mondays(end=datetime(2026, 6, 1))
+    m = _model(spark, source_dir)
+    return outcomes.score_backtest(weekly_class_history(spark, source_dir, dates), m.messages, m.registrations, m.sessions, dates)
+
+
+def response_propensity(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2026, 6, 1), past_months: int = 3) -> DataFrame:
+    """Probability that a person clicks a message within 30 days of ``as_of``, from activity before it."""
+    from leadlens.operators import response
+
+    m, clock = _model(spark, source_dir), ts_literal(as_of)
+    dates = [as_of - timedelta(days=30 * k) for k in range(past_months + 1)]
+    features = response.response_features(
+        m.registrations.where(F.col("registered_at") < clock), m.messages.where(F.col("sent_at") < clock), m.sessions.where(F.col("created_at") < clock), dates)
+    return response.predict_responses(_staged(spark, features, None, "response_features"), as_of)

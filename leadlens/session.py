@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
         # A single-machine session: its own temporary folder is shared by every task.
         import tempfile
 

@@ -8,6 +8,7 @@ a typed null so downstream jobs see one stable shape.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,14 @@ SPECS = {
     spec.name: spec
     for spec in (PEOPLE, REGISTRATIONS, MESSAGES, SESSIONS, CAMPAIGNS, DIM_LEVEL, DIM_PROFILE, DIM_DOMAIN, DIM_TRACK)
 }
-SOURCE_NAMES = tuple(SPECS)
+SOURCE_NAMES = tuple(SPECS)  # what the lead model reads
+
+ACCOUNT_EXPORTS = TableSpec(
+    "account_exports",
+    (("person_id", S), ("exported_at", TS), ("acquisition_source", S), ("optin_commercial", S), ("account_status", S)),
+    ("person_id", "exported_at", "acquisition_source", "optin_commercial"),
+)
+SPECS[ACCOUNT_EXPORTS.name] = ACCOUNT_EXPORTS
 
 
 class MissingColumnsError(ValueError):
@@ -208,3 +216,26 @@ def load_report(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, fmt: s
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def import_csv_sources(spark: SparkSession, source_dir: str, out_dir: str, names=SOURCE_NAMES) -> DataFrame:
+    """Turn the CSV exports ``NAME.csv`` of a folder into typed Parquet tables under ``out_dir``.
+
+    Null tokens become nulls in every column; a value that does not fit its type becomes null and
+    its row stays. Returns, per table and column, ``rows``, ``filled`` (values that are not null),
+    ``characters`` (code points of a text column, else null) and ``unparsed`` (values that did not
+    fit). One error names every missing table and column, before anything is written.
+    """
+    parts = []
+    for name, raw in read_sources(spark, source_dir, names, "csv").items():
+        texts = raw.select(*[F.when(~F.col(c).isin(*files.CSV_NULL_TOKENS), F.col(c)).alias(c) for c in raw.columns])
+        typed = spark.read.parquet(files.write_parquet(bind(texts, SPECS[name]), table_path(out_dir, name)))
+        characters = lambda c, t: F.coalesce(F.sum(F.length(c)), F.lit(0)) if t == S else F.lit(None).cast("long")
+        filled = typed.agg(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(c).alias("filled"), characters(c, t).alias("characters"))
+            for c, t in SPECS[name].columns]).alias("c"))
+        given = texts.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("given")) for c in texts.columns]).alias("c"))
+        report = filled.select(F.inline("c")).join(given.select(F.inline("c")), "column_name", "left")
+        parts.append(report.select(F.lit(name).alias("table_name"), "column_name", "rows", "filled", "characters",
+                                   (F.coalesce("given", F.lit(0)) - F.col("filled")).alias("unparsed")))
+    return reduce(DataFrame.unionByName, parts)

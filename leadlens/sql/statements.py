@@ -420,6 +420,59 @@ def slice_statements(lead_class=None, region=None, level=None, recency=None, no_
     }
 
 
+# Consent of each person at each export.
+_CONSENTS = """(
+            SELECT nkey(person_id) AS person_id, exported_at, min(acquisition_source) AS source,
+                   bool_and(coalesce(lower(strip(optin_commercial)) = 'true', false)) AS consent
+            FROM account_exports WHERE nkey(person_id) IS NOT NULL GROUP BY 1, 2)"""
+
+# First day on which each account was sent a message of each journey.
+_SENDS = """(
+            SELECT journey_id, person_id, CAST(min(sent_at) AS DATE) AS day FROM staged_messages
+            WHERE sent_at IS NOT NULL AND person_id IN (SELECT person_id FROM staged_people) GROUP BY journey_id, person_id)"""
+
+CONSENT_AND_OUTCOMES = {
+    "consent_history": f"""
+        SELECT person_id, valid_from, lead(valid_from) OVER (PARTITION BY person_id ORDER BY valid_from) AS valid_to, consent, exports
+        FROM (
+            SELECT person_id, consent, min(exported_at) AS valid_from, count(*)::BIGINT AS exports
+            FROM (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY exported_at)
+                            - row_number() OVER (PARTITION BY person_id, consent ORDER BY exported_at) AS island FROM {_CONSENTS})
+            GROUP BY person_id, consent, island)""",
+    "consent_drift": f"""
+        SELECT source AS acquisition_source, count(*)::BIGINT AS accounts, count_if(low <> high)::BIGINT AS drifted,
+               count_if(low <> high AND NOT consent)::BIGINT AS withdrawn, count_if(low <> high AND consent)::BIGINT AS granted
+        FROM (SELECT *, min(consent) OVER p AS low, max(consent) OVER p AS high, max(exported_at) OVER p AS last_at
+              FROM {_CONSENTS} WINDOW p AS (PARTITION BY person_id))
+        WHERE exported_at = last_at GROUP BY source""",
+    "send_consent_audit": f"""
+        SELECT m.message_id, m.person_id, m.journey_id, m.service, m.sent_at, c.exported_at AS consent_at,
+               CASE WHEN c.exported_at IS NULL THEN 'unknown' WHEN c.consent THEN 'granted' ELSE 'refused' END AS consent
+        FROM staged_messages m LEFT JOIN LATERAL (
+            SELECT exported_at, consent FROM {_CONSENTS} e WHERE e.person_id = m.person_id AND e.exported_at <= m.sent_at
+            ORDER BY exported_at DESC LIMIT 1) c ON true""",
+    "person_erasure": " UNION ALL ".join(f"""
+        SELECT '{name}' AS table_name, count(*)::BIGINT AS rows_before, count_if(gone)::BIGINT AS rows_erased, count_if(NOT gone)::BIGINT AS rows_kept
+        FROM (SELECT coalesce(nkey(person_id) IN (SELECT person_id FROM staged_people WHERE strip(account_status) = 'Compte fermé'), false) AS gone FROM {name})"""
+        for name in ("people", "account_exports", "registrations", "messages", "sessions")),
+    # Every account is compared with every window of a journey it never received.
+    "journey_registration_lift": """
+        SELECT journey_id, count(*)::BIGINT AS recipients, count_if(own)::BIGINT AS registered,
+               100.0 * count_if(own) / count(*) AS recipient_rate, avg(others) AS others_rate, 100.0 * count_if(own) / count(*) - avg(others) AS lift
+        FROM (
+            SELECT s.journey_id, s.person_id, bool_or(a.person_id = s.person_id AND a.signups) AS own,
+                   100.0 * count_if(a.signups AND NOT a.received) / nullif(count_if(NOT a.received), 0) AS others
+            FROM {sends} s JOIN (
+                SELECT w.journey_id, w.day, p.person_id,
+                       EXISTS (SELECT 1 FROM {sends} x WHERE x.journey_id = w.journey_id AND x.person_id = p.person_id) AS received,
+                       EXISTS (SELECT 1 FROM staged_registrations r WHERE r.person_id = p.person_id
+                               AND CAST(r.registered_at AS DATE) > w.day AND CAST(r.registered_at AS DATE) <= w.day + 30) AS signups
+                FROM (SELECT DISTINCT journey_id, day FROM {sends}) w CROSS JOIN staged_people p) a ON a.journey_id = s.journey_id AND a.day = s.day
+            GROUP BY s.journey_id, s.person_id)
+        GROUP BY journey_id""".replace("{sends}", _SENDS),
+}
+
+
 # Statements over the raw tables alone, without the lead chain.
 PLAIN = {
     "weekly_sessions": """
@@ -435,6 +488,6 @@ PLAIN = {
 
 def all_statements() -> dict:
     """Every statement as complete SQL text, keyed by job name."""
-    out = {name: _chain(select) for name, select in {**STATEMENTS, **slice_statements()}.items()}
+    out = {name: _chain(select) for name, select in {**STATEMENTS, **CONSENT_AND_OUTCOMES, **slice_statements()}.items()}
     out.update({name: with_macros(select) for name, select in {**PLAIN, **PLAIN_EXTRA}.items()})
     return out

@@ -11,7 +11,7 @@ from leadlens.sql.statements import all_statements, slice_statements
 from tests.frames import assert_same_rows
 
 SOURCE_TABLES = ("people", "registrations", "messages", "sessions", "campaigns",
-                 "dim_level", "dim_profile", "dim_domain", "dim_track")
+                 "dim_level", "dim_profile", "dim_domain", "dim_track", "account_exports")
 
 # Results whose row order is part of the answer.
 ORDERED = {"top_leads", "high_intent_feed", "no_show_recovery"}
