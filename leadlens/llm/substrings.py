@@ -105,11 +105,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         map_arrays(docs.where("doc_id is not null and text is not null"), occurrences, "edge long, around long, doc_id long, pos int"),
         "passage-edges",
     )
-    shared = (
+    # Stored before it is joined: Spark can split a hot key only where both sides come from a plain shuffle.
+    shared = stored(
         found.groupBy("edge")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min("around").alias("a"), F.max("around").alias("b"))
         .where("first_doc < last_doc")
-        .select("edge", "first_doc", (F.col("a") != F.col("b")).alias("branches"))
+        .select("edge", "first_doc", (F.col("a") != F.col("b")).alias("branches")),
+        "passage-shared-edges",
     )
     flags = (
         found.select("edge", "doc_id", "pos")
@@ -145,7 +147,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "passage-judged",
     )
     windows = judged.where("open is not null").select("doc_id", F.explode(F.arrays_zip("open", "h1", "h2")).alias("w")).select("doc_id", "w.*")
-    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc").drop("last_doc")
+    repeated = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    earliest = stored(repeated.drop("last_doc"), "passage-earliest")
     verified = windows.join(earliest, ["h1", "h2"]).where("first_doc < doc_id").groupBy("doc_id").agg(F.collect_list("open").alias("verified"))
 
     def finish(ids, texts, gone, verified):
