@@ -1,7 +1,7 @@
 """Secret scanning: candidate strings filtered by a random forest, in DataFrame operations only.
 
-A wide pattern finds every long unbroken string of key characters. A forest then removes false
-positives by the candidate's length, the changes between kinds of characters, how much of it
+A wide pattern finds every long unbroken string of key characters, and a value of any length just
+after a word that names a credential. A forest then removes false positives by the candidate's length, the changes between kinds of characters, how much of it
 dictionary words cover, whether it belongs to a path, and the words around it.
 """
 
@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.tables import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])"
 #: Words that name a credential when they stand just before a value.
 SECRET_WORD = r"(?i)(api|access|auth|bearer|credential|key|passwd|password|private|pwd|secret|token)"
+LONG = 16
+#: Put before each value that a credential name precedes; a noncharacter, which no text should hold.
+_MARK = "\uffff"
+_VALUE = rf"""(?![:=])[^\s"'`<>,;{_MARK}]*[^\s"'`<>,;.:)\]}}{_MARK}]"""
+_NAME = rf"""(?i)(?=[abckpst]){SECRET_WORD}[A-Za-z0-9_-]{{0,20}}["'`]?[\s:=>]{{1,5}}["'`]?(?={_VALUE})"""
+CANDIDATE = f"(?:{_MARK}|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{LONG},}}+|{_MARK}{_VALUE}"
 FEATURES = ["length", "changes", "kinds", "digits", "covered", "path", "named", "assigned", "quoted", "prose"]
 GRAM = 4
 MASK = "[secret]"
@@ -28,11 +33,17 @@ MASK = "[secret]"
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per candidate: ``doc_id``, ``nth`` in its text (from 0), ``value``, and the text ``before`` and ``after`` it."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(CANDIDATE))
-    around = F.transform(F.split("text", CANDIDATE, -1), lambda gap: F.struct(F.substring(gap, -60, 60).alias("end"), F.left(gap, F.lit(40)).alias("start")))
-    rows = rows.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), around.alias("gaps"))
-    rows = rows.select("doc_id", F.posexplode("values").alias("nth", "value"), "gaps")
-    return rows.select("doc_id", "nth", "value", F.col("gaps")[F.col("nth")]["end"].alias("before"), F.col("gaps")[F.col("nth") + 1]["start"].alias("after"))
+    marked = F.regexp_replace(F.col(text_col).cast("string"), _NAME, f"$0{_MARK}")
+    rows = docs.select(F.col(id_col).alias("doc_id"), marked.alias("text")).where(F.col("text").rlike(CANDIDATE))
+    ends = lambda parts: F.transform(parts, lambda part: F.struct(F.substring(part, -60, 60).alias("end"), F.left(part, F.lit(40)).alias("start")))
+    values = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value: F.ltrim(value, F.lit(_MARK)))
+    rows = rows.select("doc_id", values.alias("values"), ends(F.split("text", CANDIDATE, -1)).alias("gaps")).withColumn("ends", ends(F.col("values")))
+    rows = rows.select("doc_id", F.posexplode("values").alias("nth", "value"), "gaps", "ends")
+    # A neighbouring candidate is part of the words around a value.
+    near = lambda parts, step, side: F.get(parts, F.col("nth") + step)[side]
+    before = F.concat_ws("", near("gaps", -1, "end"), near("ends", -1, "end"), near("gaps", 0, "end"))
+    after = F.concat_ws("", near("gaps", 1, "start"), near("ends", 1, "start"), near("gaps", 2, "start"))
+    return rows.select("doc_id", "nth", "value", F.substring(before, -60, 60).alias("before"), F.left(after, F.lit(40)).alias("after"))
 
 
 def word_grams(docs: DataFrame, text_col: str = "text", sample: int = 2000, most: int = 20_000) -> DataFrame:
@@ -45,21 +56,22 @@ def word_grams(docs: DataFrame, text_col: str = "text", sample: int = 2000, most
 
 
 def _grams(word: Column) -> Column:
-    last = F.length(word) - GRAM + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(word, i, F.lit(GRAM)))).otherwise(F.array().cast("array<string>"))
+    return F.regexp_extract_all(word, F.lit(f"(?=(.{{{GRAM}}}))"), F.lit(1))
 
 
 def describe(candidates: DataFrame, grams: DataFrame) -> DataFrame:
     """Add the features of the forest; ``grams`` (a bounded table) is the dictionary."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     known = F.broadcast(grams.select("gram", F.lit(1).alias("known")))
+    # Parts of a value go with its digest, as a value may be as long as a text.
+    candidates = candidates.withColumn("_digest", F.sha2("value", 256))
     covered = (
-        candidates.select("value").distinct().select("value", F.explode(_grams(F.lower("value"))).alias("gram"))
-        .join(known, "gram", "left").groupBy("value").agg((F.count("known") / F.count("*")).alias("covered"))
+        candidates.select("_digest", "value").distinct().select("_digest", F.explode_outer(_grams(F.lower("value"))).alias("gram"))
+        .join(known, "gram", "left").groupBy("_digest").agg((F.count("known") / F.count("*")).alias("covered"))
     )
     kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0"), "+/_=-", "-----")
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
-    return candidates.join(covered, "value").withColumns({
+    return candidates.join(covered, "_digest").drop("_digest").withColumns({
         "length": F.length(value).cast("double"),
         "changes": (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / F.length(value),
         "kinds": sum(flag(kinds.contains(k)) for k in "aB0-"),
@@ -132,7 +144,14 @@ def scan_secrets(docs: DataFrame, model: SecretFilter | None = None, id_col: str
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each secret of ``findings`` replaced by ``[secret]``; all columns and rows stay."""
-    secrets = findings.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    """``docs`` with each secret of ``findings`` replaced by ``[secret]``; all columns and rows stay.
+
+    A secret is replaced wherever its text repeats it, a short one only where it is not part of a longer word.
+    """
+    quoted = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}+/_-])"), quoted(value), F.lit(r"(?![\p{L}\p{N}+/_-])"))
+    values = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
+    pattern = F.array_join(F.transform(values, lambda value: F.when(F.length(value) < LONG, whole(value)).otherwise(quoted(value))), "|")
+    secrets = findings.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(pattern.alias("_secrets"))
+    clean = F.regexp_replace(F.col(text_col), F.col("_secrets"), F.lit(MASK))
     return docs.join(secrets, docs[id_col] == F.col("_doc"), "left").withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).drop("_doc", "_secrets")

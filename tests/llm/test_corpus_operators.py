@@ -183,6 +183,18 @@ def test_secrets_are_found_and_masked(spark, small_dir):
     assert masked.where("doc_id = 3").first().text == 'The words around token = "[secret]" stay.'
 
 
+def test_secrets_of_any_length(spark):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]  # made-up credentials, as are those below
+    longest = "".join(hashlib.sha512(str(i).encode()).hexdigest() for i in range(40))
+    texts = [f'The words around token = "{k}" stay.' for k in keys] + ["unterscheidungsmerkmale sind " + "1234567890123456"] * 30
+    texts += [f'private_key = "{longest}" ends', 'The password = "h7Kp2x" and h7Kp2xy differ.', "pwd=x9!Rt4&z, then", "The key words of this text"]
+    docs = _docs(spark, texts)
+    found = secrets.scan_secrets(docs)
+    assert {r.value for r in found.where("secret").collect()} == {*keys, longest, "h7Kp2x", "x9!Rt4&z"}
+    masked = [r.text for r in secrets.redact_secrets(docs, found).where("doc_id >= 60").orderBy("doc_id").collect()]
+    assert masked == ['private_key = "[secret]" ends', 'The password = "[secret]" and h7Kp2xy differ.', "pwd=[secret], then", "The key words of this text"]
+
+
 def test_pipeline_keeps_clean_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, small_dir).count() > 100
     for table in ("documents", "labels", "benchmark"):
