@@ -4,7 +4,9 @@ The standard library's streaming parser turns a page into lines, one for each bl
 counts the tags in each. The text-to-tag ratio of the lines is smoothed with a Gaussian, and lines
 above a threshold mark the content. Lines come in clusters, one for each section of the page;
 a cluster with marked lines is kept whole, so that short headings and paragraphs between long
-ones stay. Menus, footers, adverts and the like are left out by their element or class name.
+ones stay. Menus, footers, adverts and the like are left out by their element or class name, but
+such a name may also stand on a wrapper of the whole page: an article in it that holds most of the
+text stays, and on pages without an article the ratio decides about these elements too.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from leadlens.llm.tables import map_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select textarea iframe svg canvas dialog menu object".split())
+SKIPPED = frozenset("head script style noscript template nav header footer aside button select textarea iframe svg canvas dialog menu object".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 SECTIONS = frozenset("article main section div td body".split())
 ROOTS = frozenset(("article", "main"))
+#: How text is held: plainly, by an article in a doubtful element, by a doubtful element, as a doubtful part of a line, or left out.
+PLAIN, RESCUED, DOUBTFUL, LABEL, OUT = range(5)
 #: Words of a class, id or role that name something other than the article.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter"
@@ -30,12 +34,12 @@ BOILERPLATE = re.compile(
 
 
 class _Lines(HTMLParser):
-    """Collects (section, text, tags) for each block of text outside skipped elements."""
+    """Collects (section, text, tags, how it is held) for each block of text outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, skipped, section
-        self.lines: list[tuple[int, str, int]] = []
+        self.open: list[tuple[str, int, int]] = []  # element, how it is held, section
+        self.lines: list[tuple[int, str, int, int]] = []
         self.parents, self.roots = [-1], [False]  # of each section
         self.text: list[str] = []
         self.tags = 0
@@ -43,7 +47,8 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags))
+            held = next((e[1] for e in reversed(self.open) if e[1] != LABEL), PLAIN)
+            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags, held))
             self.tags = 0
         self.text = []
 
@@ -66,15 +71,25 @@ class _Lines(HTMLParser):
                     break
                 if self.open[at][0] not in INLINE and self.open[at][0] != "p":
                     break
-        _, skipped, section = self.open[-1] if self.open else ("", False, 0)
-        if not skipped:
+        _, held, section = self.open[-1] if self.open else ("", PLAIN, 0)
+        doubtful = False
+        if tag in SKIPPED:
+            held = OUT
+        elif held != OUT:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            skipped = tag in SKIPPED or tag not in ROOTS and tag != "body" and bool(named) and bool(BOILERPLATE.search(named))
-        if tag in SECTIONS:
+            doubtful = tag == "form" or tag != "body" and bool(named) and bool(BOILERPLATE.search(named))
+            if tag in ROOTS:
+                if held in (DOUBTFUL, LABEL):
+                    held = DOUBTFUL if doubtful and tag == "article" else RESCUED
+            elif doubtful:
+                held = LABEL if tag in INLINE else DOUBTFUL
+            elif held == LABEL and tag not in INLINE:
+                held = DOUBTFUL
+        if tag in SECTIONS or held == DOUBTFUL and doubtful:
             self.parents.append(section)
             self.roots.append(tag in ROOTS)
             section = len(self.parents) - 1
-        self.open.append((tag, skipped, section))
+        self.open.append((tag, held, section))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -88,7 +103,7 @@ class _Lines(HTMLParser):
             self._end_line()
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open or self.open[-1][1] < LABEL:
             self.text.append(data)
 
 
@@ -110,15 +125,22 @@ def main_text(page: str | None, sigma: float = 1.0) -> str:
     parser._end_line()
     if not parser.lines:
         return ""
-    sections, texts, tags = zip(*parser.lines)
-    ratios = _smoothed(np.array([len(t) / max(1, n) for t, n in zip(texts, tags)]), sigma)
-    marked = ratios >= min(ratios.mean(), 20.0)
-    cluster = []
-    for section in sections:  # an article or main element is one cluster with all that it holds
+
+    def cluster_of(section):  # an article or main element is one cluster with all that it holds
         root, at = section, section
         while at >= 0:
             root, at = (at if parser.roots[at] else root), parser.parents[at]
-        cluster.append(root)
+        return root
+
+    lines = [(cluster_of(section), *line) for section, *line in parser.lines]
+    plain, rescued = (sum(len(text) for c, text, _, held in lines if parser.roots[c] and held == kind) for kind in (PLAIN, RESCUED))
+    if plain or rescued:
+        lines = [line for line in lines if line[3] <= (RESCUED if rescued > plain else PLAIN)]
+    cluster, texts, tags, held = zip(*lines)
+    ratios = np.array([len(t) / max(1, n) for t, n in zip(texts, tags)])
+    # Long neighbours do not speak for a doubtful element.
+    ratios = np.where(np.array(held) == DOUBTFUL, ratios, _smoothed(ratios, sigma))
+    marked = ratios >= min(ratios.mean(), 20.0)
     articles = {c for c in cluster if parser.roots[c]}
     kept = {c for c, m in zip(cluster, marked.tolist()) if m and (c in articles or not articles)} or articles
     return " ".join(t for c, t in zip(cluster, texts) if c in kept)

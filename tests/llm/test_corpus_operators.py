@@ -172,6 +172,18 @@ def test_main_text_of_pages():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div class="elementor-widget-container"', 'form action="/"'])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_in_wrappers_with_doubtful_names(wrapper, element):
+    story = "A long paragraph of the story that the page is about, with many words and few tags."
+    page = f"""<body><nav>Home</nav><{wrapper}><{element}><h1>Title</h1><p>{story}</p><p>{story}</p></{element}>
+      <div class="related"><article><a>More</a></article></div><ul class="menu"><li><a>One</a><li><a>Two</a></ul></{wrapper.split()[0]}><footer>No</footer>"""
+    if element == "div":
+        page = page.replace("<article><a>More</a></article>", "<a>More</a>")
+    assert html.main_text(page).startswith(f"Title {story} {story}")
+    assert "One" not in html.main_text(page) and "Home" not in html.main_text(page)
+
+
 def test_secrets_are_found_and_masked(spark, small_dir):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]  # made-up credentials
     texts = [f'The words around token = "{k}" stay.' for k in keys] + ["unterscheidungsmerkmale sind " + "1234567890123456"] * 30 + ODD
