@@ -28,6 +28,7 @@ _NAME = rf"""(?i)(?=[abckpst]){SECRET_WORD}[A-Za-z0-9_-]{{0,20}}["'`]?[\s:=>]{{1
 CANDIDATE = f"(?:{_MARK}|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{LONG},}}+|{_MARK}{_VALUE}"
 FEATURES = ["length", "changes", "kinds", "digits", "covered", "path", "named", "assigned", "quoted", "prose"]
 GRAM = 4
+WORD = r"(?<![A-Za-z0-9+/_=])(?:[A-Z]?[a-z]{3,}+|[A-Z]{4,}+)(?![A-Za-z0-9+/_=])"
 MASK = "[secret]"
 
 
@@ -46,13 +47,15 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.select("doc_id", "nth", "value", F.substring(before, -60, 60).alias("before"), F.left(after, F.lit(40)).alias("after"))
 
 
-def word_grams(docs: DataFrame, text_col: str = "text", sample: int = 2000, most: int = 20_000) -> DataFrame:
-    """The ``most`` most frequent four-letter parts of the words of about ``sample`` texts."""
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
-    total = texts.count()
-    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(int(min(1.0, sample / max(total, 1)) * (1 << 30))))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]{4,19}"), F.lit(0)))).alias("word"))
-    return words.select(F.explode(_grams(F.col("word"))).alias("gram")).groupBy("gram").count().where("count > 1").orderBy(F.desc("count"), "gram").limit(most).select("gram")
+def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All four-letter parts of the words of all texts, but for those found only once.
+
+    Only letters that stand alone and in one case count as a word, so that keys add no parts. There
+    are at most 26 ** 4 parts, however many texts.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(WORD), F.lit(0)))
+    parts = docs.select(F.explode(words).alias("word")).select(F.explode(_grams(F.lower("word"))).alias("gram"))
+    return parts.groupBy("gram").count().where("count > 1").select("gram")
 
 
 def _grams(word: Column) -> Column:

@@ -207,6 +207,13 @@ def test_secrets_of_any_length(spark):
     assert masked == ['private_key = "[secret]" ends', 'The password = "[secret]" and h7Kp2xy differ.', "pwd=[secret], then", "The key words of this text"]
 
 
+def test_dictionary_holds_the_parts_of_all_texts(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)) for _ in range(4000)]
+    docs = spark.createDataFrame([(f"{i} {w.title()}, q{w[::-1]}7",) for i, w in enumerate(words * 2)] + [(None,)], "text string")
+    assert {r.gram for r in secrets.word_grams(docs).collect()} == {w[i : i + 4] for w in words for i in range(9)}
+
+
 def test_pipeline_keeps_clean_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, small_dir).count() > 100
     for table in ("documents", "labels", "benchmark"):
