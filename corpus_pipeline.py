@@ -42,7 +42,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets in the texts; ``n_chars`` follows the new text."""
-    masked = redact_secrets(docs, stored(scan_secrets(docs), "secret-findings"))
+    # A key of its own for each row, as a document may have no id.
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-texts")
+    masked = redact_secrets(keyed, stored(scan_secrets(keyed, id_col="_row"), "secret-findings"), id_col="_row")
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -150,6 +150,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
     """``docs`` with each secret of ``findings`` replaced by ``[secret]``; all columns and rows stay.
 
     A secret is replaced wherever its text repeats it, a short one only where it is not part of a longer word.
+    Findings belong to rows by ``id_col``, so rows without an id need another key for scan and redaction.
     """
     quoted = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     whole = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}+/_-])"), quoted(value), F.lit(r"(?![\p{L}\p{N}+/_-])"))

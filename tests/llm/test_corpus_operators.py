@@ -214,6 +214,12 @@ def test_dictionary_holds_the_parts_of_all_texts(spark):
     assert {r.gram for r in secrets.word_grams(docs).collect()} == {w[i : i + 4] for w in words for i in range(9)}
 
 
+def test_secrets_are_masked_in_rows_without_an_id(spark, small_dir):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(9)]  # made-up credentials
+    docs = spark.createDataFrame([(None, f'A token = "{k}" here', 0) for k in keys], "doc_id long, text string, n_chars long")
+    assert {tuple(r) for r in corpus_pipeline.mask_secrets(spark, docs, small_dir).collect()} == {(None, 'A token = "[secret]" here', 25)}
+
+
 def test_pipeline_keeps_clean_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, small_dir).count() > 100
     for table in ("documents", "labels", "benchmark"):
