@@ -15,11 +15,13 @@ from leadlens.llm.decontamination import find_benchmark_passages
 from leadlens.llm.fingerprints import compare_with_edits
 from leadlens.llm.html import extract_main_text
 from leadlens.llm.language import identify_languages, train_languages
+from leadlens.llm.periodic import collapse_runs
 from leadlens.llm.pieces import decode_pieces, encode_pieces
 from leadlens.llm.quality import score_quality, train_quality
 from leadlens.llm.secrets import scan_secrets
 from leadlens.llm.simhash import near_duplicates
 from leadlens.llm.substrings import remove_repeated_passages
+from leadlens.llm.superminhash import similar_sets
 from leadlens.llm.warc import archived_pages, write_warc
 from leadlens.session import scratch_path
 
@@ -108,3 +110,18 @@ def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of each page."""
     return extract_main_text(_read(spark, source_dir, "pages"))
+
+
+def similar_text_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of each document over texts that share four fifths of their word pairs, and which one stays."""
+    return similar_sets(_read(spark, source_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as n, r.start as start, r.period as period)))")
+    lines = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = collapse_runs(docs).withColumn("top", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), (-F.col("top.n")).alias("length"), F.col("top.period").alias("period"),
+        F.expr("-1000 * top.n div top.period").alias("exponent_milli"), _digest(lines).alias("runs_sha256"), _digest(F.col("collapsed_text")).alias("collapsed_sha256"))
