@@ -1,10 +1,9 @@
-"""Upsert batches of raw account rows into a keyed accounts table.
+"""Merge batches of raw account rows into an accounts table with one row per person.
 
-The table holds, per normalised person key, the raw row that sorts first by its raw values
-(the rule of account staging). Keeping the minimum is associative, commutative and idempotent,
-so the result does not depend on how rows are split into batches or in which order batches
-arrive, and merging a batch twice changes nothing. Each batch id is committed once, so a
-restarted run skips the batches it already merged.
+The table holds, per normalised person key, the raw row that sorts first by its raw values (the
+rule of account staging). Each batch adds its own first rows, and readers take the first of those.
+Taking a minimum is associative, commutative and idempotent, so neither the split into batches nor
+their order matters, and merging a batch again, for instance after a stop, changes nothing.
 """
 
 from __future__ import annotations
@@ -14,31 +13,18 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.keys import normalize_key
 from leadlens.operators.staging import stage_people
-from leadlens.streaming.keyed_table import KeyedTable
-
-
-class AccountTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["_key"])
-
-    def merge(self, batch: DataFrame, batch_id) -> bool:
-        """Merge one batch of raw account rows (people schema)."""
-        if str(batch_id) in self.table.committed_batches():
-            return False
-        cols = batch.columns
-        incoming = batch.withColumn("_key", normalize_key(F.col("person_id"))).where(F.col("_key").isNotNull())
-        cur = self.table.current()
-        if cur is not None:
-            touched = cur.join(incoming.select("_key").distinct(), "_key", "left_semi")
-            incoming = incoming.unionByName(touched.select(*cols, "_key"))
-        winners = incoming.groupBy("_key").agg(F.min(F.struct(*cols)).alias("_row")).select("_key", "_row.*")
-        return self.table.upsert(winners, batch_id)
-
-    def raw_rows(self) -> DataFrame | None:
-        cur = self.table.current()
-        return cur.drop("_key") if cur is not None else None
-
-    def staged(self) -> DataFrame | None:
-        """The table as staged accounts (parsed flags, normalised ids)."""
-        raw = self.raw_rows()
-        return stage_people(raw) if raw is not None else None
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    keyed = rows.withColumn("_key", normalize_key(F.col("person_id"))).where("_key is not null")
+    return keyed.groupBy("_key").agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
+
+
+def merge_accounts(batch: DataFrame, path: str) -> None:
+    """Merge raw account rows (the columns of the people table) into the table at ``path``."""
+    _first_rows(batch).write.mode("append").parquet(path)
+
+
+def merged_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """The table as staged accounts (parsed flags, normalised keys), one row per person."""
+    return stage_people(_first_rows(spark.read.parquet(path)))

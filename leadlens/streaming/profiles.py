@@ -1,69 +1,48 @@
 """Keep the profile table current while registrations, messages and sessions stream in.
 
-Three streaming rollups (see :mod:`leadlens.streaming.rollups`) each maintain their per-person
-table. After every micro-batch the profiles of exactly the persons that batch touched are
-rebuilt from the three rollup tables and the account table, and upserted into the profile
-table by person key. A profile depends only on its own person's rows, so rebuilding the touched
-persons keeps the table equal to a full batch build. Persons with messages or sessions but no
+The three streams are one stream of activity. Its aggregation state holds everything a profile needs
+of each person, so every micro-batch emits the complete activity of the persons it touched, and only
+their profiles are built anew; no earlier result is read. Persons with messages or sessions but no
 registration have no profile until a registration arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.flags import exact_true
+from leadlens.functions.keys import normalize_key
 from leadlens.operators.profiles import build_profiles
-from leadlens.streaming import rollups as sr
-from leadlens.streaming.keyed_table import KeyedTable
+from leadlens.streaming import rollups
 
 PROFILE_STREAM_COLUMNS = ("person_id", "event_registrations", "no_show", "emails_received", "chatbot_sessions", "last_interaction", "level_label")
 
 
-class ProfileStreams:
-    def __init__(self, spark: SparkSession, state_dir: str, accounts: DataFrame, empty_message_rollup: DataFrame, empty_session_rollup: DataFrame):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.accounts = accounts
-        self.registrations = KeyedTable(spark, f"{self.state_dir}/registration_rollup", ["person_id"])
-        self.messages = KeyedTable(spark, f"{self.state_dir}/message_rollup", ["person_id"], empty_message_rollup.schema)
-        self.sessions = KeyedTable(spark, f"{self.state_dir}/session_rollup", ["person_id"], empty_session_rollup.schema)
-        self.profiles = KeyedTable(spark, f"{self.state_dir}/profiles", ["person_id"])
-
-    def _refresh(self, touched: DataFrame, tag: str) -> None:
-        regs = self.registrations.current()
-        if regs is None:
-            return
-        keys = touched.select("person_id").distinct()
-        regs = regs.join(keys, "person_id", "left_semi")
-        prof = build_profiles(regs, self.accounts, self.messages.current(), self.sessions.current())
-        self.profiles.upsert(prof, tag)
-
-    def _run(self, updates: DataFrame, table: KeyedTable, name: str, finish=None) -> None:
-        def step(batch: DataFrame, batch_id: int) -> None:
-            rows = (finish(batch) if finish else batch).persist()
-            table.upsert(rows, f"{name}-{batch_id}")
-            self._refresh(rows, f"{name}-{batch_id}")
-            rows.unpersist()
-
-        sr.use_disk_state(self.spark)
-        q = (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.state_dir}/_checkpoints/{name}")
-            .foreachBatch(step)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
-
-    def consume(self, registrations: DataFrame, messages: DataFrame, sessions: DataFrame) -> None:
-        """Process everything available on the three streams, resuming from their checkpoints."""
-        self._run(sr.registration_rollup_updates(registrations), self.registrations, "registrations", sr.finish_registration_rollup)
-        self._run(sr.message_rollup_updates(messages), self.messages, "messages")
-        self._run(sr.session_rollup_updates(sessions), self.sessions, "sessions")
-
-    def table(self) -> DataFrame:
-        cur = self.profiles.current()
-        return cur.select(*PROFILE_STREAM_COLUMNS) if cur is not None else None
+def activity_updates(registrations: DataFrame, messages: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Streaming aggregates per person over all three sources (complete values per touched person)."""
+    events = (
+        registrations.select("registration_id", "person_id", "season", "showed_up", "registered_at", "study_level", "children_level", "field_interest", "channel_interest", "city")
+        .unionByName(messages.select("message_id", "person_id", "opened", "clicked", "sent_at"), allowMissingColumns=True)
+        .unionByName(sessions.select("session_id", "person_id", "last_message_at"), allowMissingColumns=True)
+        .dropDuplicates(["registration_id", "message_id", "session_id"])
+        .withColumn("person_id", normalize_key(F.col("person_id"))).where("person_id is not null")
+    )
+    return events.groupBy("person_id").agg(
+        *rollups.registration_aggregates(),
+        F.count("message_id").alias("emails_received"),
+        F.bool_or(exact_true(F.col("opened"))).alias("email_opened"),
+        F.bool_or(exact_true(F.col("clicked"))).alias("email_clicked"),
+        F.max("sent_at").alias("last_crm_date"),
+        F.count("session_id").alias("chatbot_sessions"),
+        F.max("last_message_at").alias("chatbot_last_date"),
+    )
+
+
+def profiles_of(activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Profiles of the persons in ``activity`` (rows of :func:`activity_updates`) who have registered."""
+    return build_profiles(
+        rollups.finish_registration_rollup(activity.where("event_registrations > 0")), accounts,
+        activity.select("person_id", "emails_received", "email_opened", "email_clicked", "last_crm_date"),
+        activity.select("person_id", "chatbot_sessions", "chatbot_last_date"),
+    ).select(*PROFILE_STREAM_COLUMNS)

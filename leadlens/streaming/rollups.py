@@ -3,9 +3,9 @@
 Each stream is typed and cleaned as in batch staging, re-sent copies are dropped by their id
 with Structured Streaming's deduplication state (kept without a watermark, because a copy may
 arrive however late), and the per-key aggregates live in the streaming aggregation state. In
-``update`` mode every micro-batch emits the complete new values of the keys it touched, and
-``foreachBatch`` upserts those rows into a keyed result table. Progress and state are
-checkpointed, so a stopped query resumes without losing or double-counting rows.
+``update`` mode every micro-batch emits the complete new values of the keys it touched, which
+:mod:`leadlens.streaming.results` keeps. Progress and state are checkpointed, so a stopped query
+resumes without losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -18,36 +18,32 @@ from leadlens.functions.flags import exact_true
 from leadlens.functions.keys import normalize_key
 from leadlens.functions.rounding import rounded_rate
 from leadlens.operators.rollups import REGISTRATION_ROLLUP_COLUMNS, registration_level
-from leadlens.streaming.keyed_table import KeyedTable
 
 
-def _first_known(value, at, rid):
-    order = F.struct(at.isNull().alias("_late"), at.alias("_at"), rid.alias("_id"), value.alias("_v"))
+def _first_known(value):
+    at = F.col("registered_at")
+    order = F.struct(at.isNull().alias("_late"), at.alias("_at"), F.col("registration_id").alias("_id"), value.alias("_v"))
     return F.min(F.when(value.isNotNull(), order))
 
 
-def registration_rollup_updates(registrations: DataFrame) -> DataFrame:
-    """Streaming per-person registration aggregates (complete values per touched key)."""
-    regs = registrations.dropDuplicates(["registration_id"]).select(
-        "registration_id",
-        normalize_key(F.col("person_id")).alias("person_id"),
-        "season",
-        exact_true(F.col("showed_up")).alias("showed_up"),
-        "registered_at",
-        registration_level(F.col("study_level"), F.col("children_level")).alias("_level"),
-        "field_interest", "channel_interest", "city",
-    ).where(F.col("person_id").isNotNull())
-    at, rid = F.col("registered_at"), F.col("registration_id")
-    return regs.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("event_registrations"),
-        F.count_if(F.col("showed_up")).alias("events_attended"),
+def registration_aggregates() -> list:
+    """Aggregates over raw registrations; rows of other sources, which have no registration id, add nothing."""
+    return [
+        F.count("registration_id").alias("event_registrations"),
+        F.count_if(exact_true(F.col("showed_up"))).alias("events_attended"),
         F.max("registered_at").alias("last_salon_date"),
         F.collect_set("season").alias("_seasons"),
-        _first_known(F.col("_level"), at, rid).alias("_fl"),
-        _first_known(F.col("field_interest"), at, rid).alias("_ff"),
-        _first_known(F.col("channel_interest"), at, rid).alias("_fc"),
-        _first_known(F.col("city"), at, rid).alias("_fy"),
-    )
+        _first_known(registration_level(F.col("study_level"), F.col("children_level"))).alias("_fl"),
+        _first_known(F.col("field_interest")).alias("_ff"),
+        _first_known(F.col("channel_interest")).alias("_fc"),
+        _first_known(F.col("city")).alias("_fy"),
+    ]
+
+
+def registration_rollup_updates(registrations: DataFrame) -> DataFrame:
+    """Streaming per-person registration aggregates (complete values per touched key)."""
+    regs = registrations.dropDuplicates(["registration_id"]).withColumn("person_id", normalize_key(F.col("person_id")))
+    return regs.where("person_id is not null").groupBy("person_id").agg(*registration_aggregates())
 
 
 def finish_registration_rollup(updates: DataFrame) -> DataFrame:
@@ -76,16 +72,6 @@ def message_rollup_updates(messages: DataFrame) -> DataFrame:
     )
 
 
-def session_rollup_updates(sessions: DataFrame) -> DataFrame:
-    ses = sessions.dropDuplicates(["session_id"]).select(
-        normalize_key(F.col("person_id")).alias("person_id"), "last_message_at"
-    ).where(F.col("person_id").isNotNull())
-    return ses.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("chatbot_sessions"),
-        F.max("last_message_at").alias("chatbot_last_date"),
-    )
-
-
 def weekly_session_updates(sessions: DataFrame) -> DataFrame:
     ses = sessions.dropDuplicates(["session_id"]).where(F.col("created_at").isNotNull())
     return ses.groupBy(week_start(F.col("created_at")).alias("week_start")).agg(
@@ -115,36 +101,3 @@ def attendance_from_pairs(pairs: DataFrame) -> DataFrame:
         F.count("person_id").alias("registrants"),
     ).select("city", "season", "registrations", "attended", "registrants",
              rounded_rate(F.col("attended"), F.col("registrations")).alias("attendance_rate"))
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_disk_state(spark) -> None:
-    """Keep streaming state in RocksDB rather than the executor heap, unless a store is chosen.
-
-    Dropping re-sent copies "however late" keeps every id seen, so the state grows with the
-    number of distinct ids; RocksDB holds it on local disk, snapshotted to the checkpoint.
-    A restarted query keeps the store recorded in its checkpoint.
-    """
-    current = spark.conf.get(_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
-
-
-def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str, finish=None, query_name: str | None = None) -> None:
-    """Run a streaming aggregation until its available input is consumed, upserting each
-    micro-batch's updated keys into ``table``. Re-running resumes from ``checkpoint``."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
-        table.upsert(rows, batch_id)
-
-    use_disk_state(updates.sparkSession)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
