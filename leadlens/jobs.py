@@ -413,14 +413,15 @@ def scored_export(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     if not include_contact:
         scored = scored.drop(*CONTACT_COLUMNS)
     path = files.write_csv(scored, _out(spark, out_dir, "scored_csv"))
-    return files.read_csv(spark, path, scored.schema)
+    return files.read_csv(spark, path, scored.schema, own_export=True)
 
 
 def activation_export(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The 20-column lead table, best score first, as a CSV folder; returns the read-back rows."""
     act = _model(spark, source_dir, as_of).activation
     ordered = act.select(*ACTIVATION_COLUMNS).orderBy(F.desc("composite_score"), F.desc("person_id"))
-    return read_activation(spark, files.write_csv(ordered, _out(spark, out_dir, "activation_csv")))
+    path = files.write_csv(ordered, _out(spark, out_dir, "activation_csv"))
+    return files.read_csv(spark, path, ACTIVATION_SCHEMA, own_export=True)
 
 
 def read_activation(spark: SparkSession, path: str) -> DataFrame:
@@ -448,7 +449,7 @@ def selection_export(spark, source_dir, lead_class=None, region=None, level=None
     day = (run_date or as_of).strftime("%Y-%m-%d")
     name = f"leads_{lead_class or 'all'}_{_file_safe(region) if region else 'all'}_{day}"
     path = files.write_csv(chosen, f"{_out(spark, out_dir, 'selection')}/{name}")
-    return files.read_csv(spark, path, chosen.schema)
+    return files.read_csv(spark, path, chosen.schema, own_export=True)
 
 
 # Whole runs, history and models ----------------------------------------------------------------
