@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_AS_OF, ScoringConfig
 from leadlens.functions.dates import ts_literal
-from leadlens.operators import compliance, consent, erasure, fairs, journeys, outcomes, quality, reports, rollups, slices, staging
+from leadlens.operators import audiences, compliance, consent, erasure, fairs, journeys, matching, outcomes, quality, reports, rollups, slices, staging
 from leadlens.operators.activation import ACTIVATION_COLUMNS, ACTIVATION_SCHEMA, CONTACT_COLUMNS
 from leadlens.operators.slices import SliceFilter
 from leadlens.plans.model import LeadModel
-from leadlens.session import scratch_path
+from leadlens.session import checkpoint_root, scratch_path
 from leadlens.sources import files, sampling, tables
 from leadlens.sources.tables import load_sources, read_table
 
@@ -262,6 +262,20 @@ def life_moment_audience(spark: SparkSession, source_dir: str, segment: str = "f
     return reports.life_moment_audience(_leads(spark, source_dir, as_of, leads_path), segment)
 
 
+def audience_overlap(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    """Estimated leads that each pair of partner audiences shares."""
+    src = load_sources(spark, source_dir, names=("people", "registrations", "messages"))
+    members = audiences.audience_members(_leads(spark, source_dir, as_of, leads_path), staging.stage_people(src["people"]),
+                                         staging.stage_registrations(src["registrations"]), src["messages"])
+    checkpoint_root(spark)
+    return audiences.audience_overlap(members)
+
+
+def account_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main account of every account: the smallest key among those of the same person."""
+    return matching.match_accounts(matching.account_records(read_table(spark, source_dir, "people")))
+
+
 # Dashboard slices ------------------------------------------------------------------------------
 
 def slice_leads(spark, source_dir, lead_class=None, region=None, level=None, recency=None, no_show=None, as_of=DEFAULT_AS_OF, leads_path=None):

@@ -24,6 +24,12 @@ DIMENSION_KEYS = (
 )
 
 
+def first_rows(people: DataFrame) -> DataFrame:
+    """``_key`` and ``_row`` per normalised person key: the row that sorts first by its raw values."""
+    keyed = people.withColumn("_key", normalize_key(F.col("person_id"))).where(F.col("_key").isNotNull())
+    return keyed.groupBy("_key").agg(F.min(F.struct(*[F.col(c) for c in people.columns])).alias("_row"))
+
+
 def stage_people(people: DataFrame) -> DataFrame:
     """One account per normalised person key, with parsed consent flags.
 
@@ -32,13 +38,7 @@ def stage_people(people: DataFrame) -> DataFrame:
     different status loses or wins deterministically. ``min`` of a struct is a partial
     aggregate, so even a key repeated on a third of the rows is reduced map-side.
     """
-    raw_cols = people.columns
-    best = (
-        people.withColumn("_key", normalize_key(F.col("person_id")))
-        .where(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.min(F.struct(*[F.col(c) for c in raw_cols])).alias("_row"))
-    )
+    best = first_rows(people)
 
     def r(c):
         return F.col(f"_row.{c}")

@@ -13,6 +13,8 @@ The ranked tables are written first, and everything after them reads what was wr
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from leadlens.config import ScoringConfig
 from leadlens.operators import reports
 from leadlens.operators.activation import ACTIVATION_COLUMNS, CONTACT_COLUMNS
 from leadlens.plans.model import LeadModel
+from leadlens.session import scratch_path
 from leadlens.sources import files
 from leadlens.sources.tables import load_sources
 
@@ -28,7 +31,8 @@ def report_lines(model: LeadModel, leads: DataFrame, scored: DataFrame) -> DataF
     """The report as JSON objects, one a row: each row of each section, then every lead, best first.
 
     An object holds ``section`` and the columns of that section's row, nulls included. Nothing is
-    gathered: sections and leads of any length are sorted and written by many tasks.
+    gathered: sections and leads of any length are sorted and written by many tasks. The figures are
+    stored before they are sorted with the leads, as a sort reads its input twice.
     """
     desc = lambda name: -F.col(name).cast("double")
     sections = [
@@ -43,12 +47,13 @@ def report_lines(model: LeadModel, leads: DataFrame, scored: DataFrame) -> DataF
         ("filter_options", reports.filter_options(leads), F.lit(0.0)),
         ("leads", reports.lead_records(leads), desc("composite_score")),
     ]
-    lines = None
+    lines = []
     for number, (name, rows, place) in enumerate(sections):
         record = F.to_json(F.struct(F.lit(name).alias("section"), *rows.columns), {"ignoreNullFields": "false"})
-        part = rows.select(F.lit(number).alias("_section"), place.alias("_place"), record.alias("document"))
-        lines = part if lines is None else lines.unionByName(part)
-    return lines.orderBy("_section", "_place", "document").select("document")
+        lines.append(rows.select(F.lit(number).alias("_section"), place.alias("_place"), record.alias("document")))
+    spark, path = leads.sparkSession, scratch_path(leads.sparkSession, "report-figures")
+    figures = spark.read.parquet(files.write_parquet(reduce(DataFrame.unionByName, lines[:-1]), path))
+    return figures.unionByName(lines[-1]).orderBy("_section", "_place", "document").select("document")
 
 
 def write_report(model: LeadModel, leads: DataFrame, scored: DataFrame, path: str) -> DataFrame:

@@ -9,22 +9,15 @@ their order matters, and merging a batch again, for instance after a stop, chang
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadlens.functions.keys import normalize_key
-from leadlens.operators.staging import stage_people
-
-
-def _first_rows(rows: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("_key", normalize_key(F.col("person_id"))).where("_key is not null")
-    return keyed.groupBy("_key").agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
+from leadlens.operators.staging import first_rows, stage_people
 
 
 def merge_accounts(batch: DataFrame, path: str) -> None:
     """Merge raw account rows (the columns of the people table) into the table at ``path``."""
-    _first_rows(batch).write.mode("append").parquet(path)
+    first_rows(batch).select("_row.*").write.mode("append").parquet(path)
 
 
 def merged_accounts(spark: SparkSession, path: str) -> DataFrame:
     """The table as staged accounts (parsed flags, normalised keys), one row per person."""
-    return stage_people(_first_rows(spark.read.parquet(path)))
+    return stage_people(spark.read.parquet(path))
