@@ -128,9 +128,9 @@ def find_benchmark_passages(
     A window is ``window`` consecutive words of an item; an item of fewer words, but not none, is
     one window. Returns per row ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of
     a window), ``item_ids`` (items with occurring windows, as sorted strings), ``contaminated``
-    (some word is hit, and at least one word in ``one_in``) and ``clean_text``:
-    the text without the hit passages if contaminated, else unchanged. Null texts have no words
-    and stay null; items without an id or words are ignored. Repeated rows are judged alike.
+    (some word is hit, and at least one word in ``one_in``) and ``clean_text``: the text without the
+    hit passages, also where they are few, and without windows that the words around a cut would
+    form. Null texts have no words and stay null; items without an id or words are ignored. Repeated rows are judged alike.
 
     The items go to every worker, so their text may take ``max_item_bytes`` at most; a larger
     set raises an error and can be judged in several calls.
@@ -150,7 +150,11 @@ def find_benchmark_passages(
             spans, found = built[0].matches(words)
             hit = sum(end - start for start, end in spans)
             bad = hit > 0 and hit * one_in >= len(words)
-            yield doc, len(words), hit, sorted(found), bad, _without(text, spans) if bad else text
+            clean = text
+            while spans:
+                clean = _without(clean, spans)
+                spans, _ = built[0].matches(benchmark_words(clean))
+            yield doc, len(words), hit, sorted(found), bad, clean
 
     return map_columns(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")), judge,

@@ -35,9 +35,14 @@ def fingerprint(text: Column, words: int = 5, one_in: int = 4) -> Column:
         (F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h))).otherwise(F.array_sort(F.array_distinct(low)))))
 
 
-def merge(a: Column, b: Column) -> Column:
-    """The fingerprint of two texts taken together."""
-    return F.array_sort(F.array_union(a, b))
+def _low(hashes: Column, one_in: int) -> Column:
+    return F.filter(hashes, lambda h: h < F.lit(-(1 << 63) + (1 << 64) // one_in))
+
+
+def merge(a: Column, b: Column, one_in: int = 4) -> Column:
+    """The fingerprint of all shingles of two texts; ``one_in`` as for their fingerprints."""
+    # A lowest hash that stands in for none below the limit goes once the other text has one.
+    return _let(F.array_sort(F.array_union(a, b)), lambda both: _let(_low(both, one_in), lambda low: F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))))
 
 
 def resemblance(a: Column, b: Column) -> Column:
@@ -45,9 +50,13 @@ def resemblance(a: Column, b: Column) -> Column:
     return _let(F.size(F.array_intersect(a, b)), lambda both: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(both / (F.size(a) + F.size(b) - both)))
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Share of the shingles of ``a`` that ``b`` holds, 0 to 1; an empty text is in any other."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, one_in: int = 4) -> Column:
+    """Share of the shingles of ``a`` that ``b`` holds, 0 to 1; an empty text is in any other.
+
+    Null if ``a`` is too short to tell: none of its hashes is below the limit, and ``b`` has another fingerprint.
+    """
+    low = _low(a, one_in)
+    return F.when((F.size(a) == 0) | (a == b), 1.0).when(F.size(low) > 0, F.size(F.array_intersect(low, b)) / F.size(low))
 
 
 def _longs(values: list[int]) -> Column:

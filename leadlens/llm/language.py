@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,8 +14,7 @@ from leadlens.llm.tables import map_columns
 UNDETERMINED = "und"
 CACHED_WORDS = 400_000
 UNKNOWN = 1e-9  # probability of a character that no piece covers
-PART = 30  # characters; longer words are summed in parts, within the range of a double
-_LETTER = re.compile(r"[^\W\d_]")
+PART = 30  # characters; sums over longer words leave the range of a double unless they are rescaled
 
 
 @dataclass
@@ -64,18 +62,43 @@ class LanguageModel:
                 reach[end, :, k] = np.bincount(row, steps[:, k], len(texts)) + UNKNOWN * reach[end - 1, :, k]
         return np.log(reach[lengths, np.arange(len(texts))])
 
+    def _forward_long(self, text: str) -> np.ndarray:
+        """Like :meth:`_forward` for one text of any length; only what the next pieces can reach is held."""
+        ahead, scale, find = [np.ones(len(self.languages))], 0.0, self._ids.get
+        for start in range(len(text)):
+            here = ahead.pop(0)
+            if here.max() < 1e-100:
+                here, ahead, scale = here * 1e100, [a * 1e100 for a in ahead], scale - 100 * np.log(10)
+            if not ahead:
+                ahead.append(np.zeros(len(here)))
+            ahead[0] = ahead[0] + UNKNOWN * here
+            for end in range(start + 1, len(text) + 1):
+                piece = find(text[start:end])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    ahead += [np.zeros(len(here)) for _ in range(end - start - len(ahead))]
+                    ahead[end - start - 1] = ahead[end - start - 1] + here * self.table[piece]
+        with np.errstate(divide="ignore"):
+            return np.log(ahead[0]) + scale
+
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        parts = [(i, text[at : at + PART]) for i, text in enumerate("▁" + w for w in words) for at in range(0, len(text), PART)]
+        texts = ["▁" + w for w in words]
+        short = [i for i, text in enumerate(texts) if len(text) <= PART]
         out = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(parts), 20_000):
-            rows, texts = zip(*parts[at : at + 20_000])
-            np.add.at(out, list(rows), self._forward(list(texts)))
+        for at in range(0, len(short), 20_000):
+            rows = short[at : at + 20_000]
+            out[rows] = self._forward([texts[i] for i in rows])
+        for i, text in enumerate(texts):
+            if len(text) > PART:
+                self._edges([])
+                out[i] = self._forward_long(text)
         return out
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text, and its posterior probability."""
-        split = [t.lower().split() if self.languages and t and _LETTER.search(t) else [] for t in texts]
+        split = [t.lower().split() if self.languages and t and any(map(str.isalpha, t)) else [] for t in texts]
         new = set().union(*split)
         if self._sums is None or len(self._seen) + len(new.difference(self._seen)) > len(self._sums):
             self._seen.clear()

@@ -73,12 +73,10 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  per_class: int = 3000, max_chars: int = 20_000, dictionary_bytes: int = 112 << 10) -> CompressionClassifier:
+                  per_class: int = 3000, dictionary_bytes: int = 112 << 10) -> CompressionClassifier:
     """Learn from labelled documents: label 1 is good text, 0 is bad, null is left out.
 
-    About ``per_class`` documents of each label are used, picked by a hash of their id, and of a
-    text longer than ``max_chars`` characters a part that starts at a hashed place. That bounds
-    what reaches the driver. Three quarters of the sample make the dictionaries, the rest fits the
+    About ``per_class`` whole documents of each label are used, picked by a hash of their id. Three quarters of the sample make the dictionaries, the rest fits the
     score. Where labels or texts of one kind are missing, every text scores 0.5.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and id is not null")
@@ -88,11 +86,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("label") == 1, min(1.0, per_class / counts[1])).otherwise(min(1.0, per_class / counts[0]))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    spare = F.greatest(F.length("text") - max_chars, F.lit(0)) + 1
-    chosen = (
-        texts.join(F.broadcast(labelled.where(pick < share)), "id")
-        .select("id", "label", F.substring("text", (F.pmod(F.xxhash64("id", F.lit(1)), spare) + 1).cast("int"), F.lit(max_chars)).alias("text"))
-    )
+    chosen = texts.join(F.broadcast(labelled.where(pick < share)), "id").select("id", "label", "text")
     rows = sorted((str(i), label, text) for i, label, text in chosen.collect())
     if {r[1] for r in rows} != {0, 1}:
         return UNTRAINED

@@ -1,8 +1,9 @@
 """Secret scanning: candidate strings filtered by a random forest, in DataFrame operations only.
 
 A wide pattern finds every long unbroken string of key characters, and a value of any length just
-after a word that names a credential. A forest then removes false positives by the candidate's length, the changes between kinds of characters, how much of it
-dictionary words cover, whether it belongs to a path, and the words around it.
+after a word that names a credential or in the place of a password in an address. A forest then
+removes false positives by the candidate's length, the changes between kinds of characters, how much
+of it dictionary words cover, whether it belongs to a path, and the words around it.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.tables import stored
 
-#: Words that name a credential when they stand just before a value.
-SECRET_WORD = r"(?i)(api|access|auth|bearer|credential|key|passwd|password|private|pwd|secret|token)"
+#: Words that name a credential when they stand just before a value, in English, German, Spanish, French and Portuguese.
+SECRET_WORD = r"(?i)(api|access|auth|bearer|credential|key|passwd|password|private|pwd|secret|token|passwort|kennwort|contrase(?:ñ|n)a|clave|mot de passe|senha)"
 LONG = 16
 #: Put before each value that a credential name precedes; a noncharacter, which no text should hold.
 _MARK = "\uffff"
 _VALUE = rf"""(?![:=])[^\s"'`<>,;{_MARK}]*[^\s"'`<>,;.:)\]}}{_MARK}]"""
-_NAME = rf"""(?i)(?=[abckpst]){SECRET_WORD}[A-Za-z0-9_-]{{0,20}}["'`]?[\s:=>]{{1,5}}["'`]?(?={_VALUE})"""
-CANDIDATE = f"(?:{_MARK}|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{LONG},}}+|{_MARK}{_VALUE}"
+_NAME = rf"""(?i)(?=[abckmpst]){SECRET_WORD}[A-Za-z0-9_-]{{0,20}}["'`]?[\s:=>]{{1,5}}["'`]?(?={_VALUE})"""
+#: The password of an address such as scheme://user:password@host, with a mark of its own, as it ends at the @.
+_LOGIN_MARK = "\ufffe"
+_LOGIN = r"://[^\s:/@]{1,60}:(?=[^\s@/]+@)"
+CANDIDATE = f"{_LOGIN_MARK}[^\\s@/]+|(?:{_MARK}|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{LONG},}}+|{_MARK}{_VALUE}"
 FEATURES = ["length", "changes", "kinds", "digits", "covered", "path", "named", "assigned", "quoted", "prose"]
 GRAM = 4
 WORD = r"(?<![A-Za-z0-9+/_=])(?:[A-Z]?[a-z]{3,}+|[A-Z]{4,}+)(?![A-Za-z0-9+/_=])"
@@ -34,10 +38,10 @@ MASK = "[secret]"
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per candidate: ``doc_id``, ``nth`` in its text (from 0), ``value``, and the text ``before`` and ``after`` it."""
-    marked = F.regexp_replace(F.col(text_col).cast("string"), _NAME, f"$0{_MARK}")
+    marked = F.regexp_replace(F.regexp_replace(F.col(text_col).cast("string"), _LOGIN, f"$0{_LOGIN_MARK}"), _NAME, f"$0{_MARK}")
     rows = docs.select(F.col(id_col).alias("doc_id"), marked.alias("text")).where(F.col("text").rlike(CANDIDATE))
     ends = lambda parts: F.transform(parts, lambda part: F.struct(F.substring(part, -60, 60).alias("end"), F.left(part, F.lit(40)).alias("start")))
-    values = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value: F.ltrim(value, F.lit(_MARK)))
+    values = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value: F.ltrim(value, F.lit(_MARK + _LOGIN_MARK)))
     rows = rows.select("doc_id", values.alias("values"), ends(F.split("text", CANDIDATE, -1)).alias("gaps")).withColumn("ends", ends(F.col("values")))
     rows = rows.select("doc_id", F.posexplode("values").alias("nth", "value"), "gaps", "ends")
     # A neighbouring candidate is part of the words around a value.
@@ -74,13 +78,16 @@ def describe(candidates: DataFrame, grams: DataFrame) -> DataFrame:
     )
     kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0"), "+/_=-", "-----")
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
+    # Stored before it is joined, so that Spark can split a value that many texts repeat.
+    covered = stored(covered, "secret-coverage")
+    login = before.rlike(r"://[^\s:/@]+:$") & after.startswith("@")
     return candidates.join(covered, "_digest").drop("_digest").withColumns({
         "length": F.length(value).cast("double"),
         "changes": (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / F.length(value),
         "kinds": sum(flag(kinds.contains(k)) for k in "aB0-"),
         "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value),
-        "path": flag(before.rlike(r"(://\S*|[/\\.~@])$") | after.rlike(r"^[/\\@]|^\.[a-z]")),
-        "named": flag(before.rlike(SECRET_WORD + r"[A-Za-z0-9_-]{0,20}[\"'`]?[\s:=>]{0,5}[\"'`]?$")),
+        "path": flag(~login & (before.rlike(r"(://\S*|[/\\.~@])$") | after.rlike(r"^[/\\@]|^\.[a-z]"))),
+        "named": flag(login | before.rlike(SECRET_WORD + r"[A-Za-z0-9_-]{0,20}[\"'`]?[\s:=>]{0,5}[\"'`]?$")),
         "assigned": flag(before.rlike("[=:]\\s*[\"'`]?$") | value.rlike("^[A-Za-z_]+=[^=]")),
         "quoted": flag(before.rlike("[\"'`]$") & after.rlike("^[\"'`]")),
         "prose": flag(before.rlike(r"(^|[\s,.])[a-zA-Z]+[,.]?\s$") & after.rlike(r"^[,.]?(\s+[a-zA-Z]|$)")),
@@ -156,6 +163,8 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
     whole = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}+/_-])"), quoted(value), F.lit(r"(?![\p{L}\p{N}+/_-])"))
     values = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
     pattern = F.array_join(F.transform(values, lambda value: F.when(F.length(value) < LONG, whole(value)).otherwise(quoted(value))), "|")
-    secrets = findings.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(pattern.alias("_secrets"))
-    clean = F.regexp_replace(F.col(text_col), F.col("_secrets"), F.lit(MASK))
-    return docs.join(secrets, docs[id_col] == F.col("_doc"), "left").withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).drop("_doc", "_secrets")
+    secrets = findings.where("secret").groupBy("doc_id").agg(pattern.alias("pattern")).select(F.struct(F.col("doc_id").alias("doc"), "pattern").alias("_secrets"))
+    clean = F.regexp_replace(F.col(f"_text.{text_col}"), F.col("_secrets.pattern"), F.lit(MASK))
+    masked = F.when(F.col("_secrets.pattern").isNull(), F.col(f"_text.{text_col}")).otherwise(clean)
+    columns = [masked.alias(c) if c == text_col else F.col(f"_text.{c}").alias(c) for c in docs.columns]
+    return docs.select(F.struct("*").alias("_text")).join(secrets, F.col(f"_text.{id_col}") == F.col("_secrets.doc"), "left").select(columns)

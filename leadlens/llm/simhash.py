@@ -184,6 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "print")
     labelled = stored(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), "fingerprint-roots")
-    first = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(first, "root").select("print", "component_id")
+    # Stored before it is joined, so that Spark can split a root that many fingerprints share.
+    first = stored(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprint-groups")
+    groups = stored(labelled.join(first, "root").select("print", "component_id"), "fingerprint-components")
     return rows.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -100,8 +100,9 @@ def test_benchmark_passages_match_brute_force(spark):
                         hit[s : s + n], _ = [True] * n, found.add(item)
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), sum(hit), sorted(found))
         assert row.contaminated == (sum(hit) > 0 and 20 * sum(hit) >= len(words))
-        if row.contaminated:
-            assert len(decontamination.benchmark_words(row.clean_text)) == len(words) - sum(hit)
+        left = decontamination.benchmark_words(row.clean_text)
+        assert len(left) <= len(words) - sum(hit) and (row.clean_text == docs[row.doc_id]) == (not found)
+        assert decontamination.ItemAutomaton([(str(i), t) for i, t in enumerate(items) if t], 6).matches(left) == ([], set())
 
 
 @pytest.mark.parametrize("chunk", [17, 300])
@@ -121,7 +122,15 @@ def test_language_sums_all_segmentations(spark):
     # ▁|t|he, ▁t|he, ▁|th|e and, with single characters of no piece, next to nothing else.
     want = p["▁"] * p["t"] * p["he"] + p["▁t"] * p["he"] + p["▁"] * p["th"] * p["e"]
     assert np.allclose(np.exp(model.words(["the"])[0]), want, rtol=1e-4)
-    assert model.predict([None, "", "12 !?"]) == [("und", 0.0)] * 3
+    assert model.predict([None, "", "12 !?", "½ ² ①"]) == [("und", 0.0)] * 4
+    for word in ("the" * 12, "th" * 25 + "x", "the" * 2000):
+        sums = [np.ones(2)]  # exact sums in whole numbers would not fit, so the logarithms are added up
+        logs = np.zeros(2)
+        text = "▁" + word
+        for end in range(1, len(text) + 1):
+            value = language.UNKNOWN * sums[-1] + sum(sums[-n] * p[text[end - n : end]] for n in (1, 2) if n <= len(sums) and text[end - n : end] in p)
+            logs, sums = logs + np.log(value.max()), [s / value.max() for s in (sums + [value])[-2:]]
+        assert np.allclose(model.words([word])[0], logs + np.log(sums[-1]))
     assert language.train_languages(_docs(spark, ODD).withColumn("lang", F.lit(None)), queries.piece_model()).predict(["the"]) == [("und", 0.0)]
 
 
@@ -148,10 +157,19 @@ def test_fingerprints_edit_and_compare(spark):
         cut = len(text) // 3
         assert row.n_chars == len(text) and row.edited_text == text[: len(text) - cut] + after[:cut]
         assert 0 <= row.near_edited <= 1 and bool(row.fingerprint) == bool(text.split())
-    low, high = spark.range(1).select(fingerprints.containment(F.array(F.lit(1)), F.array(F.lit(1), F.lit(2))), fingerprints.resemblance(F.array(F.lit(1)), F.array(F.lit(1), F.lit(2)))).first()
+    low, high = spark.range(1).select(fingerprints.containment(F.array(F.lit(-(1 << 63))), F.array(F.lit(-(1 << 63)), F.lit(2))), fingerprints.resemblance(F.array(F.lit(1)), F.array(F.lit(1), F.lit(2)))).first()
     assert (low, high) == (1.0, 0.5)
 
 
+def test_fingerprints_of_short_texts_merge_and_contain(spark):
+    rng = random.Random(8)
+    short = [" ".join(rng.choice(WORDS) for _ in range(6)) for _ in range(150)]
+    rows = spark.createDataFrame([(t, t + " " + " ".join(rng.choice(WORDS) for _ in range(60))) for t in short], "a string, b string")
+    a, b = (fingerprints.fingerprint(F.col(c)) for c in "ab")
+    found = rows.select(a.alias("a"), b.alias("b")).select("a", "b", fingerprints.containment(F.col("a"), F.col("b")).alias("inside"), fingerprints.merge(F.col("a"), F.col("b")).alias("both")).collect()
+    assert {r.inside for r in found} == {1.0, None} and all(r.both == r.b for r in found)
+
+
 def test_archives_round_trip_with_magic_in_payloads(spark):
     record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     texts = ["é" * 700] * 3 + [None, "x" + record * 3, record, "WARC/1.1\r\n" * 5, "short", "short", "\r\n\r\n", record + "é" * 700]
@@ -200,11 +218,13 @@ def test_secrets_of_any_length(spark):
     longest = "".join(hashlib.sha512(str(i).encode()).hexdigest() for i in range(40))
     texts = [f'The words around token = "{k}" stay.' for k in keys] + ["unterscheidungsmerkmale sind " + "1234567890123456"] * 30
     texts += [f'private_key = "{longest}" ends', 'The password = "h7Kp2x" and h7Kp2xy differ.', "pwd=x9!Rt4&z, then", "The key words of this text"]
+    texts += ["See postgres://admin:h7Kp2x9q@db.example/main for it", "Passwort: h7Kp2x9r", "contraseña: h7Kp2x9s", "mot de passe : h7Kp2x9t"]
     docs = _docs(spark, texts)
     found = secrets.scan_secrets(docs)
-    assert {r.value for r in found.where("secret").collect()} == {*keys, longest, "h7Kp2x", "x9!Rt4&z"}
+    assert {r.value for r in found.where("secret").collect()} == {*keys, longest, "h7Kp2x", "x9!Rt4&z", "h7Kp2x9q", "h7Kp2x9r", "h7Kp2x9s", "h7Kp2x9t"}
     masked = [r.text for r in secrets.redact_secrets(docs, found).where("doc_id >= 60").orderBy("doc_id").collect()]
-    assert masked == ['private_key = "[secret]" ends', 'The password = "[secret]" and h7Kp2xy differ.', "pwd=[secret], then", "The key words of this text"]
+    assert masked == ['private_key = "[secret]" ends', 'The password = "[secret]" and h7Kp2xy differ.', "pwd=[secret], then", "The key words of this text",
+                      "See postgres://admin:[secret]@db.example/main for it", "Passwort: [secret]", "contraseña: [secret]", "mot de passe : [secret]"]
 
 
 def test_dictionary_holds_the_parts_of_all_texts(spark):
@@ -216,8 +236,17 @@ def test_dictionary_holds_the_parts_of_all_texts(spark):
 
 def test_secrets_are_masked_in_rows_without_an_id(spark, small_dir):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(9)]  # made-up credentials
-    docs = spark.createDataFrame([(None, f'A token = "{k}" here', 0) for k in keys], "doc_id long, text string, n_chars long")
-    assert {tuple(r) for r in corpus_pipeline.mask_secrets(spark, docs, small_dir).collect()} == {(None, 'A token = "[secret]" here', 25)}
+    docs = spark.createDataFrame([(None, f'A token = "{k}" here', 0, i) for i, k in enumerate(keys)], "doc_id long, text string, n_chars long, _row int")
+    assert {tuple(r) for r in corpus_pipeline.mask_secrets(spark, docs, small_dir).collect()} == {(None, 'A token = "[secret]" here', 25, i) for i in range(9)}
+
+
+def test_benchmark_passages_are_cut_from_texts_that_stay(spark, tmp_path):
+    item = " ".join(f"item{i}" for i in "abcdefghijklmnop")
+    spark.createDataFrame([("1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    long = "plain words " * 500
+    docs = spark.createDataFrame([(None, f"{long}{item} end", 0, "x"), (2, f"few words {item}", 0, "y"), (2, "clean", 5, "z")], "doc_id long, text string, n_chars long, item string")
+    kept = {r.item: r for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()}
+    assert set(kept) == {"x", "z"} and "item" not in kept["x"].text and kept["x"].n_chars == len(long) + 4 and kept["z"].text == "clean"
 
 
 def test_pipeline_keeps_clean_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
