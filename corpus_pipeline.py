@@ -35,17 +35,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more, and cut such passages from the others."""
     items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, find_benchmark_passages(docs, items).where("contaminated"))
+    # The other columns stand for the id, so that every row keeps its own.
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    found = find_benchmark_passages(docs.select(rest.alias("rest"), "text"), items, id_col="rest")
+    return _with_text(found.where("not contaminated").select("doc_id.*", F.col("clean_text").alias("text")), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace secrets in the texts; ``n_chars`` follows the new text."""
+    """Replace secrets in the texts."""
     # A key of its own for each row, as a document may have no id.
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-texts")
-    masked = redact_secrets(keyed, stored(scan_secrets(keyed, id_col="_row"), "secret-findings"), id_col="_row")
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    key = "row" + "_" * max(map(len, docs.columns))
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-texts")
+    return _with_text(redact_secrets(keyed, stored(scan_secrets(keyed, id_col=key), "secret-findings"), id_col=key), docs.columns)
+
+
+def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of ``docs``; ``n_chars`` follows the new text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
