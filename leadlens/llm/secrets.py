@@ -34,6 +34,7 @@ FEATURES = ["length", "changes", "kinds", "digits", "covered", "path", "named",
 GRAM = 4
 WORD = r"(?<![A-Za-z0-9+/_=])(?:[A-Z]?[a-z]{3,}+|[A-Z]{4,}+)(?![A-Za-z0-9+/_=])"
 MASK = "[secret]"
+MOST_SENT = 64 << 20  # bytes of patterns that may be broadcast
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,7 +164,10 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
     whole = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}+/_-])"), quoted(value), F.lit(r"(?![\p{L}\p{N}+/_-])"))
     values = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
     pattern = F.array_join(F.transform(values, lambda value: F.when(F.length(value) < LONG, whole(value)).otherwise(quoted(value))), "|")
-    secrets = findings.where("secret").groupBy("doc_id").agg(pattern.alias("pattern")).select(F.struct(F.col("doc_id").alias("doc"), "pattern").alias("_secrets"))
+    secrets = stored(findings.where("secret").groupBy("doc_id").agg(pattern.alias("pattern")).select(F.struct(F.col("doc_id").alias("doc"), "pattern").alias("_secrets")), "secret-patterns")
+    # Few secrets go to every task, so that the texts stay where they are.
+    size = secrets.agg(F.sum(F.octet_length("_secrets.pattern") + 50)).first()[0] or 0
+    secrets = F.broadcast(secrets) if size <= MOST_SENT else secrets
     clean = F.regexp_replace(F.col(f"_text.{text_col}"), F.col("_secrets.pattern"), F.lit(MASK))
     masked = F.when(F.col("_secrets.pattern").isNull(), F.col(f"_text.{text_col}")).otherwise(clean)
     columns = [masked.alias(c) if c == text_col else F.col(f"_text.{c}").alias(c) for c in docs.columns]
