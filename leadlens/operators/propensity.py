@@ -44,17 +44,19 @@ def registration_features(raw_registrations: DataFrame, accounts: DataFrame, mes
                           session_rollup: DataFrame, outcomes_before: datetime | None = None) -> DataFrame:
     """One feature row per registration, with the label ``no_show`` (1.0 or 0.0).
 
-    With ``outcomes_before``, prior no-shows count only sign-ups made before that instant, the
-    attendance outcomes known when predicting the sign-ups made after it.
+    ``outcome_known`` tells whether the fair began before ``outcomes_before``. Only those outcomes
+    are known when predicting the sign-ups made after that instant, and only they count as prior
+    no-shows. A fair begins with its first arrival.
     """
-    registrations = stage_for_features(raw_registrations)
+    known = F.lit(True) if outcomes_before is None else F.coalesce(F.col("_begins") < ts_literal(outcomes_before), F.lit(False))
+    fairs = raw_registrations.groupBy("event_id").agg(F.min("arrival_at").alias("_begins"))  # few rows
+    registrations = stage_for_features(raw_registrations).join(fairs, "event_id", "left").withColumn("outcome_known", known).drop("_begins")
     # Prior history counts the person's registrations on earlier days. Registrations are first
     # reduced to one row per (person, day), so the running sum per person runs over at most one
     # row per calendar day, however many registrations a single person holds.
     keyed = registrations.where(F.col("person_id").isNotNull() & F.col("registered_at").isNotNull())
-    known = F.lit(True) if outcomes_before is None else (F.col("registered_at") < ts_literal(outcomes_before))
     days = keyed.groupBy("person_id", F.to_date("registered_at").alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("showed_up") & known).alias("_ns")
+        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("showed_up") & F.col("outcome_known")).alias("_ns")
     )
     earlier = Window.partitionBy("person_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     history = days.select(
@@ -81,7 +83,7 @@ def registration_features(raw_registrations: DataFrame, accounts: DataFrame, mes
 
     prior_n, prior_ns = num("prior_registrations"), num("prior_no_shows")
     return df.select(
-        "registration_id", "person_id", "event_id", "registered_at",
+        "registration_id", "person_id", "event_id", "registered_at", "outcome_known",
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL],
         prior_n.alias("prior_registrations"), prior_ns.alias("prior_no_shows"),
         F.when(prior_n > 0, prior_ns / prior_n).otherwise(F.lit(0.0)).alias("prior_no_show_rate"),
@@ -101,12 +103,12 @@ def propensity_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame, split_at: datetime):
-    """Fit on sign-ups before ``split_at``; return (model, predictions for those made from then on).
+    """Fit on sign-ups before ``split_at`` whose fair had begun by then; return (model, predictions for those made from then on).
 
     Sign-ups without a registration time are neither past nor upcoming and are left out.
     """
     clock = ts_literal(split_at)
-    past = features.where(F.col("registered_at") < clock)
+    past = features.where((F.col("registered_at") < clock) & F.col("outcome_known"))
     upcoming = features.where(F.col("registered_at") >= clock)
     model = propensity_pipeline().fit(past)
     return model, predict(model, upcoming)

@@ -154,3 +154,20 @@ def test_no_show_model_ignores_later_activity(spark, odd_dir, tmp_path):
         for folder in (odd_dir, str(tmp_path))
     ]
     assert chances[0] == chances[1] and chances[0]
+
+
+def test_no_show_model_ignores_outcomes_of_later_fairs(spark, odd_dir, tmp_path):
+    split = datetime(2026, 3, 1)
+    for name, df in load_sources(spark, odd_dir).items():
+        if name == "registrations":
+            begins = df.groupBy("event_id").agg(F.min("arrival_at").alias("begins"))
+            early = df.join(begins.where(F.col("begins") >= F.lit(split)), "event_id").where(F.col("registered_at") < F.lit(split))
+            assert not early.isEmpty()
+            late = begins.where(F.col("begins") >= F.lit(split)).select("event_id", F.lit(True).alias("late"))
+            df = df.join(late, "event_id", "left").withColumn("showed_up", F.when(F.col("late"), "true").otherwise(F.col("showed_up"))).drop("late")
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    chances = [
+        {r["registration_id"]: round(r["no_show_probability"], 6) for r in jobs.no_show_propensity(spark, folder, split).collect()}
+        for folder in (odd_dir, str(tmp_path))
+    ]
+    assert chances[0] == chances[1] and chances[0]
