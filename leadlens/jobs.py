@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_AS_OF, ScoringConfig
 from leadlens.functions.dates import ts_literal
-from leadlens.operators import audiences, compliance, consent, erasure, fairs, journeys, matching, outcomes, quality, reports, rollups, slices, staging
+from leadlens.operators import audiences, compliance, consent, engagement, erasure, fairs, journeys, matching, outcomes, private, quality, reports, rollups, slices, staging
 from leadlens.operators.activation import ACTIVATION_COLUMNS, ACTIVATION_SCHEMA, CONTACT_COLUMNS
 from leadlens.operators.slices import SliceFilter
 from leadlens.plans.model import LeadModel
@@ -374,6 +374,24 @@ def journey_registration_lift(spark: SparkSession, source_dir: str) -> DataFrame
         staging.stage_people(src["people"]), staging.stage_messages(src["messages"]), staging.stage_registrations(src["registrations"]))
 
 
+def contact_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and unsubscribe rates by the number of messages a person got within a week."""
+    return engagement.contact_pressure(staging.stage_messages(read_table(spark, source_dir, "messages")))
+
+
+def no_show_return(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How soon persons become active again after a fair they missed."""
+    src = load_sources(spark, source_dir, names=("registrations", "messages", "sessions"))
+    return engagement.no_show_return(
+        staging.stage_registrations(src["registrations"]), staging.stage_messages(src["messages"]), staging.stage_sessions(src["sessions"]), as_of)
+
+
+def signup_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-ups credited to the themes of the messages clicked before them."""
+    src = load_sources(spark, source_dir, names=("messages", "registrations"))
+    return engagement.signup_attribution(src["messages"], staging.stage_registrations(src["registrations"]))
+
+
 # Consent and erasure ---------------------------------------------------------------------------
 
 def consent_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,6 +416,12 @@ def send_consent_audit(spark: SparkSession, source_dir: str, out_dir: str | None
 PERSONAL_TABLES = ("people", "account_exports", "registrations", "messages", "sessions")
 
 
+def _persons(spark: SparkSession, people: DataFrame, person_ids: list | DataFrame | None) -> DataFrame:
+    if person_ids is None:
+        return _staged(spark, erasure.closed_accounts(staging.stage_people(tables.bind(people, tables.PEOPLE))), None, "closed_accounts")
+    return person_ids if isinstance(person_ids, DataFrame) else spark.createDataFrame([(p,) for p in person_ids], "person_id string")
+
+
 def person_erasure(spark: SparkSession, source_dir: str, person_ids: list | DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
     """Write the tables with personal data anew, without the given persons, and count what is gone.
 
@@ -405,10 +429,7 @@ def person_erasure(spark: SparkSession, source_dir: str, person_ids: list | Data
     of closed accounts go. The source tables are left untouched.
     """
     src = tables.read_sources(spark, source_dir, PERSONAL_TABLES)
-    if person_ids is None:
-        person_ids = _staged(spark, erasure.closed_accounts(staging.stage_people(tables.bind(src["people"], tables.PEOPLE))), None, "erased_persons")
-    elif not isinstance(person_ids, DataFrame):
-        person_ids = spark.createDataFrame([(p,) for p in person_ids], "person_id string")
+    person_ids = _persons(spark, src["people"], person_ids)
     root, counts = _out(spark, out_dir, "erased"), []
     for name, before in src.items():
         kept = _staged(spark, erasure.without_persons(before, person_ids), tables.table_path(root, name), "")
@@ -419,6 +440,38 @@ def person_erasure(spark: SparkSession, source_dir: str, person_ids: list | Data
     return reduce(DataFrame.unionByName, counts)
 
 
+def person_disclosure(spark: SparkSession, source_dir: str, person_ids: list | DataFrame | None = None) -> DataFrame:
+    """All that the tables with personal data hold on the given persons, one row per distinct table row.
+
+    ``person_ids`` is given as for :func:`person_erasure`, which removes exactly these rows.
+    """
+    src = tables.read_sources(spark, source_dir, PERSONAL_TABLES)
+    persons = _persons(spark, src["people"], person_ids)
+    found = [erasure.records_of_persons(table, persons).select("person_id", F.lit(name).alias("table_name"), "record", "copies") for name, table in src.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def audience_delivery(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Which leads may be delivered, with the proof of their consent.
+
+    Released leads are written to ``released``, one folder per life moment and without contact data; the
+    others to ``withheld``, with the reason.
+    """
+    root = _out(spark, out_dir, "delivery")
+    leads = _leads(spark, source_dir, as_of, leads_path)
+    decided = _staged(spark, consent.delivery_decisions(leads, read_table(spark, source_dir, "account_exports"), as_of), f"{root}/decisions", "")
+    released = decided.where("decision = 'released'").drop("decision", *CONTACT_COLUMNS)
+    released.repartition("life_moment", F.pmod(F.hash("person_id"), F.lit(64))).write.partitionBy("life_moment").parquet(f"{root}/released")
+    columns = ("person_id", "life_moment", "lead_class", "checked_at", "decision")
+    files.write_parquet(decided.where("decision != 'released'").select(*columns), f"{root}/withheld")
+    return decided.select(*columns, "consent_since")
+
+
+def private_audience(spark: SparkSession, source_dir: str, k: int = 20, as_of: datetime = DEFAULT_AS_OF, leads_path: str | None = None) -> DataFrame:
+    """The leads in groups of at least ``k``, described by age, region and level, for partners."""
+    return private.private_groups(_leads(spark, source_dir, as_of, leads_path), k)
+
+
 # Exports ---------------------------------------------------------------------------------------
 
 def scored_export(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, include_contact: bool = False, out_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,16 @@ outweighs a consent. Copies of a row and the spelling of keys and flags change n
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.config import ACTIVE_STATUS
+from leadlens.functions.dates import ts_literal
 from leadlens.functions.flags import trimmed_true
 from leadlens.functions.keys import normalize_key
+from leadlens.functions.text import strip
 
 
 def consent_by_export(exports: DataFrame) -> DataFrame:
@@ -66,3 +71,25 @@ def send_consent_audit(messages: DataFrame, exports: DataFrame) -> DataFrame:
     found = matched.unionByName(messages.where(~datable).select(*columns), allowMissingColumns=True)
     consent = F.when(F.col("last").isNull(), "unknown").when(F.col("last.consent"), "granted").otherwise("refused")
     return found.select(*columns, F.col("last.exported_at").alias("consent_at"), consent.alias("consent"))
+
+
+def delivery_decisions(leads: DataFrame, exports: DataFrame, as_of: datetime) -> DataFrame:
+    """``leads`` with ``checked_at``, ``decision`` and ``consent_since``, by the latest export before ``as_of``.
+
+    A lead in no export is ``unproven``; one refusal or one closed account in the latest export that
+    holds the person outweighs its other rows (``refused``, ``inactive``). All others are ``released``,
+    with the start of the consent that still held.
+    """
+    status = F.coalesce(strip(F.col("account_status")), F.lit(""))
+    rows = exports.where(F.col("exported_at") < ts_literal(as_of)).select(
+        normalize_key(F.col("person_id")).alias("person_id"), "exported_at", trimmed_true(F.col("optin_commercial")).alias("consent"), status.isin("", ACTIVE_STATUS).alias("active"))
+    dated = rows.where("person_id is not null").groupBy("person_id", "exported_at").agg(F.bool_and("consent").alias("consent"), F.bool_and("active").alias("active"))
+    # A person's exports are few, so the dates with consent travel as one short array.
+    known = dated.groupBy("person_id").agg(
+        F.max(F.struct("exported_at", "consent", "active")).alias("latest"), F.max(F.when(~F.col("consent"), F.col("exported_at"))).alias("refused_at"),
+        F.collect_list(F.when(F.col("consent"), F.col("exported_at"))).alias("granted"))
+    decision = (F.when(F.col("latest").isNull(), "unproven").when(~F.col("latest.consent"), "refused")
+                .when(~F.col("latest.active"), "inactive").otherwise("released"))
+    since = F.array_min(F.filter("granted", lambda d: F.col("refused_at").isNull() | (d > F.col("refused_at"))))
+    return leads.join(known, "person_id", "left").withColumn("decision", decision).select(
+        *leads.columns, F.col("latest.exported_at").alias("checked_at"), "decision", F.when(F.col("decision") == "released", since).alias("consent_since"))

@@ -27,3 +27,16 @@ def without_persons(table: DataFrame, persons: DataFrame) -> DataFrame:
     keyed = table.withColumn("_key", key)
     kept = keyed.where(F.col("_key").isNotNull()).join(gone, F.col("_key") == F.col("_gone"), "left_anti")
     return kept.unionByName(keyed.where(F.col("_key").isNull())).drop("_key")
+
+
+def records_of_persons(table: DataFrame, persons: DataFrame) -> DataFrame:
+    """``person_id``, ``record`` and ``copies``: every distinct row that ``table`` holds on ``persons``, as text.
+
+    Keys are found however they are spelled and rows are told apart by what is stored. Timestamps
+    are written with six decimals, nulls stay null.
+    """
+    wanted = persons.select(normalize_key(F.col("person_id")).alias("_key")).where("_key is not null").distinct()
+    text = [F.date_format(f"`{f.name}`", "yyyy-MM-dd HH:mm:ss.SSSSSS") if f.dataType.typeName().startswith("timestamp") else F.col(f"`{f.name}`").cast("string")
+            for f in table.schema]
+    rows = table.select(normalize_key(F.col("person_id")).alias("_key"), F.array(*text).alias("record")).where("_key is not null")
+    return rows.join(wanted, "_key", "left_semi").groupBy(F.col("_key").alias("person_id"), "record").agg(F.count(F.lit(1)).alias("copies"))

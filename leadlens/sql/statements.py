@@ -473,6 +473,51 @@ CONSENT_AND_OUTCOMES = {
 }
 
 
+ENGAGEMENT_AND_DELIVERY = {
+    "contact_pressure": """
+        SELECT pressure, count(*)::BIGINT AS messages, count(DISTINCT person_id)::BIGINT AS persons, count_if(opened)::BIGINT AS opened,
+               count_if(unsubscribed)::BIGINT AS unsubscribed, 100.0 * count_if(opened) / count(*) AS open_rate, 100.0 * count_if(unsubscribed) / count(*) AS unsubscribe_rate
+        FROM (
+            SELECT *, least(20, count(*) OVER (PARTITION BY person_id ORDER BY sent_at RANGE BETWEEN INTERVAL '604799999999 microseconds' PRECEDING AND CURRENT ROW))::BIGINT AS pressure
+            FROM staged_messages WHERE person_id IS NOT NULL AND sent_at IS NOT NULL)
+        GROUP BY pressure""",
+    "no_show_return": """
+        SELECT day, at_risk, returned, product(1 - returned / at_risk) OVER (ORDER BY day) AS still_away
+        FROM (
+            SELECT day, sum(count(*)) OVER (ORDER BY day DESC)::BIGINT AS at_risk, count(back)::BIGINT AS returned
+            FROM (
+                SELECT back, date_diff('day', fair, coalesce(back, DATE '2026-07-01'))::BIGINT AS day
+                FROM (
+                    SELECT n.person_id, n.event_id, f.fair, min(a.day) AS back
+                    FROM (SELECT person_id, event_id FROM staged_registrations WHERE person_id IS NOT NULL GROUP BY ALL HAVING NOT bool_or(showed_up)) n
+                    JOIN (SELECT event_id, min(CAST(arrival_at AS DATE)) AS fair FROM staged_registrations GROUP BY event_id) f
+                      ON f.event_id = n.event_id AND f.fair < DATE '2026-07-01'
+                    LEFT JOIN (
+                        SELECT person_id, CAST(registered_at AS DATE) AS day FROM staged_registrations
+                        UNION ALL SELECT person_id, CAST(sent_at AS DATE) FROM staged_messages WHERE clicked
+                        UNION ALL SELECT person_id, CAST(created_at AS DATE) FROM staged_sessions) a
+                      ON a.person_id = n.person_id AND a.day > f.fair AND a.day < DATE '2026-07-01'
+                    GROUP BY ALL))
+            GROUP BY day)
+        WHERE returned > 0""",
+    "audience_delivery": """
+        SELECT a.person_id, a.life_moment, a.lead_class, e.checked_at, coalesce(e.decision, 'unproven') AS decision,
+               CASE WHEN e.decision = 'released' THEN e.consent_since END AS consent_since
+        FROM activation a LEFT JOIN (
+            SELECT person_id, exported_at AS checked_at,
+                   CASE WHEN NOT consent THEN 'refused' WHEN closed THEN 'inactive' ELSE 'released' END AS decision,
+                   min(CASE WHEN consent THEN exported_at END) OVER (PARTITION BY person_id, refusals) AS consent_since,
+                   row_number() OVER (PARTITION BY person_id ORDER BY exported_at DESC) AS back
+            FROM (
+                SELECT *, count_if(NOT consent) OVER (PARTITION BY person_id ORDER BY exported_at) AS refusals
+                FROM (
+                    SELECT nkey(person_id) AS person_id, exported_at, bool_and(coalesce(lower(strip(optin_commercial)) = 'true', false)) AS consent,
+                           bool_or(coalesce(strip(account_status), '') NOT IN ('', 'Toujours inscrit')) AS closed
+                    FROM account_exports WHERE exported_at < TIMESTAMP '2026-07-01' GROUP BY 1, 2))) e
+          ON e.person_id = a.person_id AND e.back = 1""",
+}
+
+
 # Statements over the raw tables alone, without the lead chain.
 PLAIN = {
     "weekly_sessions": """
@@ -488,6 +533,6 @@ PLAIN = {
 
 def all_statements() -> dict:
     """Every statement as complete SQL text, keyed by job name."""
-    out = {name: _chain(select) for name, select in {**STATEMENTS, **CONSENT_AND_OUTCOMES, **slice_statements()}.items()}
+    out = {name: _chain(select) for name, select in {**STATEMENTS, **CONSENT_AND_OUTCOMES, **ENGAGEMENT_AND_DELIVERY, **slice_statements()}.items()}
     out.update({name: with_macros(select) for name, select in {**PLAIN, **PLAIN_EXTRA}.items()})
     return out
