@@ -121,7 +121,7 @@ class ItemAutomaton:
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", window: int = 13, one_in: int = 20, max_item_bytes: int = 64 << 20,
+    item_text_col: str = "text", window: int = 13, one_in: int = 20, max_item_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Judge every document against all test items.
 
@@ -132,8 +132,8 @@ def find_benchmark_passages(
     hit passages, also where they are few, and without windows that the words around a cut would
     form. Null texts have no words and stay null; items without an id or words are ignored. Repeated rows are judged alike.
 
-    The items go to every worker, so their text may take ``max_item_bytes`` at most; a larger
-    set raises an error and can be judged in several calls.
+    The items go to every worker, where their automaton takes about a hundred times their text. That
+    may be ``max_item_bytes`` at most; a larger set raises an error and can be judged in several calls.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("item is not null and text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

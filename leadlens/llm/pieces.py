@@ -4,8 +4,9 @@ A sequence of pieces is the BPE encoding of its text exactly if every two neighb
 the text of the pair yields the pair again. Encoding is therefore a best path with weight 0 for
 neighbours that fit and minus infinity for others, and such paths combine in the max-plus algebra.
 A giant text is cut anywhere into chunks. Each chunk yields a matrix from the pieces that may lie
-over its left edge to those that may lie over its right edge; a scan over the matrices of a
-document fixes the piece at every edge, and then each chunk is encoded on its own between them.
+over its left edge to those that may lie over its right edge. Neighbouring matrices are combined, group
+by group, until one is left; back from there the piece at every edge is fixed, and then each chunk is
+encoded on its own between them.
 """
 
 from __future__ import annotations
@@ -126,18 +127,29 @@ def transfer(lattice: PieceLattice, text: str, left: int, right: int, first: boo
     return [(*(a or (-1, -1)), *b) for a in into for b in lattice.paths(text, None, starts[-1], right)]
 
 
-def edges(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[int, int]]:
-    """The piece over the right edge of each chunk, from the matrices of one document.
+def product(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[int, int, int, int]]:
+    """The matrix of neighbouring chunks taken as one: what leads from the first left edge over the last right one."""
+    found = {(m[:2], m[2:]) for m in matrices[0]}
+    for matrix in matrices[1:]:
+        after = {}
+        for m in matrix:
+            after.setdefault(m[:2], []).append(m[2:])
+        found = {(left, right) for left, middle in found for right in after.get(middle, ())}
+    return sorted(left + right for left, right in found)
 
-    Offsets are relative to the edge. The reachable states are carried forward, the last one must
-    end with the text, and the one path is followed back.
+
+def edges(matrices: list[list[tuple[int, int, int, int]]], entry: tuple[int, int] = (-1, -1), exit_: tuple[int, int] | None = None) -> list[tuple[int, int]]:
+    """The piece over the right edge of each of several neighbouring chunks, from their matrices.
+
+    Offsets are relative to the edge. The states reachable from ``entry`` are carried forward, and the one path
+    to ``exit_`` is followed back; by default the chunks are a whole text, and the last piece ends with it.
     """
-    reach, states = [], {(-1, -1)}
+    reach, states = [], {entry}
     for matrix in matrices:
         back = {(c, d): (a, b) for a, b, c, d in matrix if (a, b) in states}
         states = set(back)
         reach.append(back)
-    state = next(s for s in states if s[1] == 0)
+    state = exit_ or next(s for s in states if s[1] == 0)
     out = []
     for back in reversed(reach):
         out.append(state)
@@ -145,6 +157,44 @@ def edges(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[int, in
     return out[::-1]
 
 
+def _matrix(flat: list[int]) -> list[tuple[int, int, int, int]]:
+    return [tuple(flat[i : i + 4]) for i in range(0, len(flat), 4)]
+
+
+def _chunk_edges(found: DataFrame, chunks: int, fan_in: int) -> DataFrame:
+    """``row``, ``place``, ``entry``, ``exit``: the pieces over both edges of every chunk.
+
+    ``found`` has the matrix of each chunk. Up to ``fan_in`` neighbours are combined into one matrix,
+    and these again, until one group is left of each text; then the edges inside each group are fixed from
+    the top down. No task ever holds more than ``fan_in`` matrices of a text. ``chunks`` is the most that a text has.
+    """
+    def combine(rows, groups, parts):
+        for row, group, part in zip(rows, groups, parts):
+            yield row, group, [x for m in product([_matrix(p["matrix"]) for p in part]) for x in m]
+
+    def scan(rows, parts, entries, exits):
+        for row, part, entry, exit_ in zip(rows, parts, entries, exits):
+            after = edges([_matrix(p["matrix"]) for p in part], tuple(entry or (-1, -1)), tuple(exit_) if exit_ else None)
+            for p, left, right in zip(part, [entry, *after], after):
+                yield row, p["place"], list(left or ()), list(right)
+
+    levels = []
+    while True:
+        parts = F.array_sort(F.collect_list(F.struct("place", "matrix"))).alias("parts")
+        levels.append(stored(found.groupBy("row", F.floor(F.col("place") / fan_in).cast("int").alias("group")).agg(parts), "giant-matrices"))
+        chunks = -(-chunks // fan_in)
+        if chunks <= 1:
+            break
+        found = map_columns(levels[-1].select("row", "group", "parts"), combine, "row long, place int, matrix array<int>")
+    nothing = F.array().cast("array<int>")
+    known = levels.pop().withColumns({"entry": nothing, "exit": nothing})
+    while True:
+        ends = stored(map_columns(known.select("row", "parts", "entry", "exit"), scan, "row long, place int, entry array<int>, exit array<int>"), "giant-edges")
+        if not levels:
+            return ends
+        known = levels.pop().join(ends.withColumnRenamed("place", "group"), ["row", "group"])
+
+
 def _chunk(tokenizer, lattice, text: str, left: int, right: int, entry: tuple[int, int] | None, exit_: tuple[int, int]) -> list[int]:
     """Ids of the pieces after ``entry`` up to and with ``exit_``."""
     if entry == exit_:
@@ -161,12 +211,12 @@ def _chunk(tokenizer, lattice, text: str, left: int, right: int, entry: tuple[in
     return spell(head, 1 if entry else 0) + middle + spell(tail, 0)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = 32_768) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = 32_768, fan_in: int = 32) -> DataFrame:
     """``doc_id`` and ``ids`` (array of piece ids) for every row, as the library encodes the whole text.
 
     ``model_file`` is a SentencePiece BPE model that leaves texts as they are but for a space put
     in front. Texts of more than ``chunk_chars`` characters are cut into chunks that long and
-    encoded in parallel. A null text has null ids, an empty one none.
+    encoded in parallel; their matrices are combined ``fan_in`` at a time. A null text has null ids, an empty one none.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -195,18 +245,11 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         lattice = lattice_of(shared.value)
         for row, left, skip, size, text in zip(rows, lefts, skips, sizes, texts):
             a, b = skip, skip + size
-            yield row, left, [x for s, e, u, v in transfer(lattice, text, a, b, left == 0) for x in ((s - a, e - a) if left else (-1, -1)) + (u - b, v - b)]
-
-    def scan(rows, parts):
-        for row, found in zip(rows, parts):
-            found = sorted((p["left"], p["matrix"]) for p in found)
-            after = edges([[tuple(m[i : i + 4]) for i in range(0, len(m), 4)] for _, m in found])
-            for (left, _), entry, exit_ in zip(found, [None, *after], after):
-                yield row, left, list(entry or ()), list(exit_)
-
-    found = map_columns(chunks.select("row", "left", "skip", "size", "text"), matrices, "row long, left int, matrix array<int>")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("left", "matrix")).alias("parts"))
-    ends = stored(map_columns(found, scan, "row long, left int, entry array<int>, exit array<int>"), "giant-edges")
+            yield row, left // chunk_chars, [x for s, e, u, v in transfer(lattice, text, a, b, left == 0) for x in ((s - a, e - a) if left else (-1, -1)) + (u - b, v - b)]
+
+    found = map_columns(chunks.select("row", "left", "skip", "size", "text"), matrices, "row long, place int, matrix array<int>")
+    most = chunks.agg(F.max("left")).first()[0]
+    ends = _chunk_edges(found, (most or 0) // chunk_chars + 1, fan_in).withColumn("left", F.col("place") * chunk_chars).drop("place")
 
     def trace(rows, docs, lefts, skips, sizes, texts, entries, exits):
         tokenizer, lattice = tokenizer_of(shared.value), lattice_of(shared.value)

@@ -1,10 +1,10 @@
 """WARC archives written and read by Spark, with records found by verified boundary chains.
 
-Files are split between tasks at any byte, so a task cannot know whether a ``WARC/1.1`` line
-starts a record or stands inside a page. Every such line is a candidate with a successor offset,
-taken from its content length. Candidates that lead straight to the next one form runs; pointer
-jumping over the runs, from the start of each file, keeps those that the chain reaches. All others
-are payload and are joined back to the record around them.
+Files are split between tasks at any byte, so a task cannot know whether ``WARC/1.`` starts a record
+or stands inside a page. Each one that a version and a line end follow (``WARC/1.0`` or ``WARC/1.1``)
+is a candidate with a successor offset, taken from its content length. Candidates that lead straight
+to the next one form runs; pointer jumping over the runs, from the start of each file, keeps those
+that the chain reaches. All others are payload and are joined back to the record around them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.tables import small, stored
 
-MAGIC = "WARC/1.1\r\n"
+MAGIC = "WARC/1."
 END = "\r\n\r\n"
 
 
@@ -37,7 +37,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     body = F.when(revisit, "").otherwise(F.col("html"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(END))
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
+        F.lit(MAGIC + "1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
         F.when(revisit, F.concat(F.lit(">\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"))).otherwise(""),
         F.lit(">\r\nWARC-Target-URI: "), F.col("url"), F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
@@ -52,7 +52,7 @@ def _field(head: Column, name: str) -> Column:
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between magic lines, in file order by ``row``."""
+    """What stands between the magic words, in file order by ``row``."""
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
 
@@ -74,17 +74,18 @@ def _reached(runs: DataFrame) -> DataFrame:
 def _owners(spark: SparkSession, path: str) -> DataFrame:
     """``row``, ``owner`` for the segments that are not whole records: the row of the record they belong to."""
     head = F.substring_index("value", END, 1)
+    length = F.when(F.substring("value", 1, 3).isin("0\r\n", "1\r\n"), _field(head, "Content-Length").try_cast("long"))
     scanned = stored(
         _segments(spark, path).select(
             "file", "block", "row", (F.octet_length("value") + len(MAGIC)).alias("bytes"),
-            (F.octet_length(head) + 2 * len(END) + len(MAGIC) + _field(head, "Content-Length").try_cast("long")).alias("size")),
+            (F.octet_length(head) + 2 * len(END) + len(MAGIC) + length).alias("size")),
         "warc-candidates",
     )
     blocks = scanned.groupBy("file", "block").agg(F.sum("bytes").alias("total"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file", "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     within = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    # A segment follows its magic line; what stands before the first one of a file gets a negative offset.
+    # A segment follows its magic word; what stands before the first one of a file gets a negative offset.
     at = F.col("base") + F.coalesce(F.sum("bytes").over(within), F.lit(0)) - len(MAGIC)
     order = Window.partitionBy("file").orderBy("at")
     found = scanned.join(blocks, ["file", "block"]).withColumn("at", at).select("file", "row", "bytes", "at", (F.col("at") + F.col("size")).alias("next"))
@@ -115,7 +116,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         parts = segments.where("part and owner is not null").groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("row", "value"))).alias("parts"))
         joined = parts.select(F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value"))
         segments = segments.where("part is null").select("value").unionByName(joined)
-    segments = segments.where("value != ''")  # a file starts with a magic line, so with an empty segment
+    segments = segments.where("value != ''")  # a file starts with a magic word, so with an empty segment
     head = F.substring_index("value", END, 1)
     block = F.expr(f"substring(value, length(head) + {len(END) + 1}, length(value) - length(head) - {2 * len(END)})")
     http = _field(F.col("head"), "Content-Type").startswith("application/http")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -109,13 +110,23 @@ def test_benchmark_passages_match_brute_force(spark):
 def test_pieces_equal_the_library_and_round_trip(spark, chunk):
     tokenizer = sentencepiece.SentencePieceProcessor(model_file=queries.piece_model())
     texts = _texts(5, 6) + ODD + [" a  b ", "\n\n x\t", "日本語" * 40, "aaaaaaa" * 60, "a" * 40 + " " * 60]
-    rows = pieces.decode_pieces(pieces.encode_pieces(_docs(spark, texts), queries.piece_model(), chunk_chars=chunk), queries.piece_model()).collect()
+    rows = pieces.decode_pieces(pieces.encode_pieces(_docs(spark, texts), queries.piece_model(), chunk_chars=chunk, fan_in=3), queries.piece_model()).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         text = texts[row.doc_id]
         assert row.text == text and row.ids == (None if text is None else tokenizer.encode(text))
 
 
+def test_matrices_combine_in_any_grouping():
+    lattice = pieces.lattice_of(Path(queries.piece_model()).read_bytes())
+    text, size = "▁" + "▁".join(_texts(3, 1, 60)[0].split()), 7
+    cuts = [*range(0, len(text), size), len(text)]
+    found = [[((s - a, e - a) if a else (-1, -1)) + (u - b, v - b) for s, e, u, v in pieces.transfer(lattice, text, a, b, a == 0)] for a, b in zip(cuts, cuts[1:])]
+    left = pieces.product([pieces.product(found[:2]), pieces.product(found[2:])])
+    assert left == pieces.product(found) == pieces.product([pieces.product(found[:-3]), *found[-3:]])
+    assert pieces.edges(found)[-1] in {m[2:] for m in left}
+
+
 def test_language_sums_all_segmentations(spark):
     model = language.LanguageModel(["a", "b"], ["▁", "▁t", "t", "th", "he", "e"], np.array([[0.2, 0.1], [0.1, 0.3], [0.2, 0.2], [0.1, 0.1], [0.2, 0.2], [0.2, 0.1]]), np.zeros(2))
     p = dict(zip(model.pieces, model.table))
@@ -183,6 +194,16 @@ def test_archives_round_trip_with_magic_in_payloads(spark):
         assert (rows[i].record_type, rows[i].refers_to) == (("revisit", 2) if i < 2 else ("response", None))
 
 
+def test_archives_of_both_versions_are_read(spark, tmp_path):
+    def record(version, kind, block):
+        return f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n"
+
+    blocks = ["software: é", "see WARC/1.1, WARC/1.0\r\n and " + record("1.0", "response", "inner"), "", "ends with WARC/1."]
+    for version in ("1.0", "1.1"):
+        (tmp_path / version).write_bytes("".join(record(version, "resource", b) for b in blocks).encode())
+    assert sorted(r.payload for r in warc.read_warc(spark, str(tmp_path)).collect()) == sorted(blocks * 2)
+
+
 def test_main_text_of_pages():
     page = """<head><title>No</title></head><body><nav><a>Home</a></nav><div class="side-bar ad">Buy</div><article><h1>A &amp; B</h1>
       <p>First   <i>long</i> paragraph<br>of the article.<p>Two.<aside>No</aside><script>var t="</p>";</script></article><section id="comments">Nice!</section><footer>No"""
