@@ -259,7 +259,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     traced = map_columns(chunks.join(ends, ["row", "left"]).select("row", "doc_id", "left", "skip", "size", "text", "entry", "exit"), trace, f"row long, doc_id {kind}, left int, ids array<int>")
     joined = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("left", "ids"))).alias("parts"))
-    return short.unionByName(joined.select("doc_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids")))
+    # Stored, so that a task that goes on to decode needs one Python worker at a time, not two.
+    return stored(short.unionByName(joined.select("doc_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))), "piece-ids")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
