@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_AS_OF, ScoringConfig
 from leadlens.functions.dates import ts_literal
-from leadlens.operators import audiences, compliance, consent, engagement, erasure, fairs, journeys, matching, outcomes, private, quality, reports, rollups, slices, staging
+from leadlens.operators import audiences, compliance, consent, engagement, erasure, fairs, journeys, matching, outcomes, private, quality, recommendation, reports, rollups, slices, staging
 from leadlens.operators.activation import ACTIVATION_COLUMNS, ACTIVATION_SCHEMA, CONTACT_COLUMNS
 from leadlens.operators.slices import SliceFilter
 from leadlens.plans.model import LeadModel
@@ -386,6 +386,11 @@ def no_show_return(spark: SparkSession, source_dir: str, as_of: datetime = DEFAU
         staging.stage_registrations(src["registrations"]), staging.stage_messages(src["messages"]), staging.stage_sessions(src["sessions"]), as_of)
 
 
+def fair_recommendation(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2025, 10, 1), k: int = 3) -> DataFrame:
+    """The ``k`` fairs that each registrant is most likely to sign up for next."""
+    return recommendation.recommend_fairs(read_table(spark, source_dir, "registrations"), as_of, k)
+
+
 def signup_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sign-ups credited to the themes of the messages clicked before them."""
     src = load_sources(spark, source_dir, names=("messages", "registrations"))

@@ -41,17 +41,18 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def run_to_table(updates: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+def run_to_table(updates: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch, mode: str = "update") -> None:
     """Consume all input that a streaming aggregation has, adding the keys each micro-batch touched to ``path``.
 
     ``finish`` turns a micro-batch's aggregates into result rows. Running again resumes from ``checkpoint``.
+    A join of streams, which only adds rows, takes the ``mode`` "append".
     """
     spark = updates.sparkSession
     use_disk_state(spark)
     # A table without rows, so that a stream without input has a result too.
     append_batch(spark.createDataFrame([], finish(updates).schema), path, -1)
     query = (
-        updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: append_batch(finish(batch), path, batch_id))
         .trigger(availableNow=True).start()
     )
