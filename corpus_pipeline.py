@@ -17,6 +17,7 @@ from leadlens.llm.queries import MIN_QUALITY, piece_model
 from leadlens.llm.secrets import redact_secrets, scan_secrets
 from leadlens.llm.simhash import near_duplicates
 from leadlens.llm.tables import stored
+from leadlens.session import scratch_path, temporary_folders
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -71,8 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, each written and read again before the next."""
+    """Apply all stages to the documents of a folder, each written and read again before the next.
+
+    Only the result stays: what a stage stores on its way may hold secrets and is deleted once it is done.
+    """
     docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+    result = scratch_path(spark, "encoded-corpus")
+    with temporary_folders(spark):
+        for name, stage in STAGES:
+            path = result if stage is STAGES[-1][1] else scratch_path(spark, name.replace(" ", "-"))
+            with temporary_folders(spark):
+                stage(spark, docs, source_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

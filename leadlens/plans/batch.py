@@ -22,7 +22,7 @@ from leadlens.config import ScoringConfig
 from leadlens.operators import reports
 from leadlens.operators.activation import ACTIVATION_COLUMNS, CONTACT_COLUMNS
 from leadlens.plans.model import LeadModel
-from leadlens.session import scratch_path
+from leadlens.session import scratch_path, temporary_folders
 from leadlens.sources import files
 from leadlens.sources.tables import load_sources
 
@@ -58,8 +58,10 @@ def report_lines(model: LeadModel, leads: DataFrame, scored: DataFrame) -> DataF
 
 def write_report(model: LeadModel, leads: DataFrame, scored: DataFrame, path: str) -> DataFrame:
     """Write the report as UTF-8 JSON Lines and return its lines (column ``document``)."""
-    report_lines(model, leads, scored).write.text(path)
-    return model.sources["sessions"].sparkSession.read.text(path).withColumnRenamed("value", "document")
+    spark = leads.sparkSession
+    with temporary_folders(spark):
+        report_lines(model, leads, scored).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "document")
 
 
 def run_batch(spark: SparkSession, source_dir: str, out_dir: str, cfg: ScoringConfig | None = None,

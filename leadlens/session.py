@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +62,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+#: The folders named since the innermost open :func:`temporary_folders` began; None outside of any.
+_NAMED: ContextVar[list[str] | None] = ContextVar("named_folders", default=None)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/leadlens/{purpose}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/leadlens/{purpose}/{uuid.uuid4().hex}"
+    if _NAMED.get() is not None:
+        _NAMED.get().append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that :func:`scratch_path` names inside the block when it ends, even by an error.
+
+    For jobs whose intermediate tables hold personal data or secrets. What is to be kept must be written
+    before the end, to a folder named outside the block.
+    """
+    named: list[str] = []
+    token = _NAMED.set(named)
+    try:
+        yield
+    finally:
+        _NAMED.reset(token)
+        for path in named:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
