@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadlens.llm import decontamination, fingerprints, html, language, pieces, quality, queries, secrets, simhash, substrings, warc
-from leadlens.session import scratch_path
+from leadlens.session import checkpoint_root, scratch_path
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "pe", "du", "")]
 ODD = [None, "", "   \n\t", "one", "é 🙂 ß", "x" * 5000]
@@ -270,8 +270,15 @@ def test_benchmark_passages_are_cut_from_texts_that_stay(spark, tmp_path):
     assert set(kept) == {"x", "z"} and "item" not in kept["x"].text and kept["x"].n_chars == len(long) + 4 and kept["z"].text == "clean"
 
 
+def stored_folders(spark):
+    """What jobs have stored under the checkpoint folder so far."""
+    return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("leadlens/*/*"))
+
+
 def test_pipeline_keeps_clean_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
+    before = stored_folders(spark)
     assert corpus_pipeline.run(spark, small_dir).count() > 100
+    assert {path.parent.name for path in stored_folders(spark) - before} == {"encoded-corpus"}
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
