@@ -7,7 +7,8 @@ stop adds the same rows to the same folder again, which changes nothing for read
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_STATE_SETTINGS = {
+    # Counting the rows of a store takes one more look-up for each row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store for each part, not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -41,19 +48,38 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def run_to_table(updates: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch, mode: str = "update") -> None:
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def run_to_table(updates: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch, mode: str = "update",
+                 state_parts: int | None = None) -> None:
     """Consume all input that a streaming aggregation has, adding the keys each micro-batch touched to ``path``.
 
     ``finish`` turns a micro-batch's aggregates into result rows. Running again resumes from ``checkpoint``.
     A join of streams, which only adds rows, takes the ``mode`` "append".
+
+    Every micro-batch opens and commits each part of the state, however few rows reach it, so there is one part
+    for each core unless ``state_parts`` is given. A checkpoint keeps the number that it began with.
     """
     spark = updates.sparkSession
     use_disk_state(spark)
+    settings = {"spark.sql.shuffle.partitions": str(state_parts or spark.sparkContext.defaultParallelism)} | _STATE_SETTINGS
     # A table without rows, so that a stream without input has a result too.
     append_batch(spark.createDataFrame([], finish(updates).schema), path, -1)
-    query = (
+    writer = (
         updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: append_batch(finish(batch), path, batch_id))
-        .trigger(availableNow=True).start()
+        .trigger(availableNow=True)
     )
+    with _settings(spark, settings):  # a query keeps the settings that it starts with
+        query = writer.start()
     query.awaitTermination()
