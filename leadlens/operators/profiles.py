@@ -39,7 +39,16 @@ def build_profiles(
     message_rollup: DataFrame,
     session_rollup: DataFrame,
 ) -> DataFrame:
-    """Join the per-person rollups onto the registrants.
+    """Join the per-person rollups onto the registrants; see :func:`profiles_of_activity`."""
+    msg = message_rollup.withColumnRenamed("person_id", "_msg_key")
+    ses = session_rollup.withColumnRenamed("person_id", "_ses_key")
+    activity = registration_rollup.join(msg, registration_rollup["person_id"] == msg["_msg_key"], "left").join(
+        ses, registration_rollup["person_id"] == ses["_ses_key"], "left")
+    return profiles_of_activity(activity, accounts)
+
+
+def profiles_of_activity(activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Profiles from ``activity``, which has the columns of all three rollups, one row per registrant.
 
     ``accounts`` is the staged account table with decoded dimension labels, one row per key.
     Registrants without an account keep null account columns; accounts without a registration
@@ -51,13 +60,7 @@ def build_profiles(
         F.col("study_level").alias("_account_level"), "profile", "domaine_etude", "serie",
         "optin_commercial", "optin_finance", "optin_housing", "optin_coaching", "account_status",
     )
-    msg = message_rollup.withColumnRenamed("person_id", "_msg_key")
-    ses = session_rollup.withColumnRenamed("person_id", "_ses_key")
-    joined = (
-        registration_rollup.join(acc, registration_rollup["person_id"] == acc["_acc_key"], "left")
-        .join(msg, F.col("person_id") == msg["_msg_key"], "left")
-        .join(ses, F.col("person_id") == ses["_ses_key"], "left")
-    )
+    joined = activity.join(acc, activity["person_id"] == acc["_acc_key"], "left")
     study_level = F.when(is_blank(F.col("_account_level")), F.col("first_level")).otherwise(F.col("_account_level"))
     return joined.select(
         "person_id", "event_registrations", "events_attended", "no_show", "last_salon_date", "seasons",

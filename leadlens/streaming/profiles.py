@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.flags import exact_true
 from leadlens.functions.keys import normalize_key
-from leadlens.operators.profiles import build_profiles
+from leadlens.operators.profiles import profiles_of_activity
 from leadlens.streaming import rollups
 
 PROFILE_STREAM_COLUMNS = ("person_id", "event_registrations", "no_show", "emails_received", "chatbot_sessions", "last_interaction", "level_label")
@@ -40,9 +40,10 @@ def activity_updates(registrations: DataFrame, messages: DataFrame, sessions: Da
 
 
 def profiles_of(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Profiles of the persons in ``activity`` (rows of :func:`activity_updates`) who have registered."""
-    return build_profiles(
-        rollups.finish_registration_rollup(activity.where("event_registrations > 0")), accounts,
-        activity.select("person_id", "emails_received", "email_opened", "email_clicked", "last_crm_date"),
-        activity.select("person_id", "chatbot_sessions", "chatbot_last_date"),
-    ).select(*PROFILE_STREAM_COLUMNS)
+    """Profiles of the persons in ``activity`` (rows of :func:`activity_updates`) who have registered.
+
+    ``activity`` is read once: each reading of a micro-batch would update its state anew.
+    """
+    others = ("emails_received", "email_opened", "email_clicked", "last_crm_date", "chatbot_sessions", "chatbot_last_date")
+    registered = rollups.finish_registration_rollup(activity.where("event_registrations > 0"), *others)
+    return profiles_of_activity(registered, accounts).select(*PROFILE_STREAM_COLUMNS)

@@ -46,15 +46,16 @@ def registration_rollup_updates(registrations: DataFrame) -> DataFrame:
     return regs.where("person_id is not null").groupBy("person_id").agg(*registration_aggregates())
 
 
-def finish_registration_rollup(updates: DataFrame) -> DataFrame:
+def finish_registration_rollup(updates: DataFrame, *others: str) -> DataFrame:
+    """Rollups from the rows of :func:`registration_aggregates`, followed by the columns ``others``."""
     return updates.select(
         "person_id", "event_registrations", "events_attended",
         (F.col("events_attended") == 0).alias("no_show"),
         "last_salon_date",
         F.array_join(F.array_sort(F.col("_seasons")), ";").alias("seasons"),
         F.col("_fl._v").alias("first_level"), F.col("_ff._v").alias("first_field"),
-        F.col("_fc._v").alias("first_channel"), F.col("_fy._v").alias("first_city"),
-    ).select(*REGISTRATION_ROLLUP_COLUMNS)
+        F.col("_fc._v").alias("first_channel"), F.col("_fy._v").alias("first_city"), *others,
+    ).select(*REGISTRATION_ROLLUP_COLUMNS, *others)
 
 
 def message_rollup_updates(messages: DataFrame) -> DataFrame:
