@@ -42,11 +42,20 @@ def _unknown_keys(df: DataFrame, people: DataFrame) -> DataFrame:
 SALTS = 32
 
 
-def _unknown_rows(df: DataFrame, people: DataFrame) -> DataFrame:
-    """The rows whose key has no account; each key is spread over ``SALTS`` parts, as one may hold many rows."""
-    unknown = _unknown_keys(df, people).select("_key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    keyed = df.withColumn("_key", normalize_key(F.col("person_id"))).where(F.col("_key").isNotNull())
-    return keyed.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")).join(unknown, ["_key", "_salt"], "left_semi")
+def _activity_issues(df: DataFrame, people: DataFrame, repeats: bool) -> DataFrame:
+    """``df``'s failing rows with ``_issue``, once for each issue and copy: no key, no account and, with ``repeats``, extra copies.
+
+    One shuffle of the whole rows serves all issues: by key and, as one key may hold many rows, by ``SALTS`` parts
+    that keep identical rows together.
+    """
+    salted = df.withColumns({"_key": normalize_key(F.col("person_id")), "_salt": F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")})
+    rows = salted.repartition("_key", "_salt").groupBy("_key", "_salt", *df.columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    unknown = _unknown_keys(df, people).select("_key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_unknown"))
+    times = {"null_key": F.when(F.col("_key").isNull(), F.col("_n")), "unknown_account": F.when(F.col("_unknown"), F.col("_n"))}
+    if repeats:
+        times["repeated_row"] = F.col("_n") - 1
+    issues = F.flatten(F.array(*[F.array_repeat(F.lit(issue), F.coalesce(n, F.lit(0))) for issue, n in times.items()]))
+    return rows.join(unknown.hint("shuffle_hash"), ["_key", "_salt"], "left").select(*df.columns, F.explode(issues).alias("_issue"))
 
 
 def _bad_birth(col) -> F.Column:
@@ -105,9 +114,10 @@ def quarantine_rows(tables: dict) -> DataFrame:
     """
     people, regs, msgs, ses, camp = (tables[n] for n in ("people", "registrations", "messages", "sessions", "campaigns"))
 
-    def rec(df, table, issue):
+    def rec(df, table, issue):  # without an issue, each row names its own
         cols = [c for c in df.columns if not c.startswith("_")]
-        return df.select(F.lit(table).alias("table_name"), F.lit(issue).alias("issue"), F.to_json(F.struct(*cols)).alias("record"))
+        issue = F.col("_issue") if issue is None else F.lit(issue)
+        return df.select(F.lit(table).alias("table_name"), issue.alias("issue"), F.to_json(F.struct(*cols)).alias("record"))
 
     parts = [rec(people.where(_bad_birth(F.col("birth_date"))), "people", "bad_birth_date")]
     # Every row of a repeated key except the one kept by staging (the first by raw values).
@@ -123,12 +133,8 @@ def quarantine_rows(tables: dict) -> DataFrame:
         "_extra", F.col("_c") - F.when(F.struct(*cols) == F.col("_kept"), F.lit(1)).otherwise(F.lit(0))
     )
     parts.append(rec(_repeat(extra.where(F.col("_extra") > 0).select(*cols, "_extra"), "_extra"), "people", "repeated_key"))
-    for name, df, id_col in (("registrations", regs, "registration_id"), ("messages", msgs, "message_id"), ("sessions", ses, None)):
-        parts.append(rec(df.where(normalize_key(F.col("person_id")).isNull()), name, "null_key"))
-        parts.append(rec(_unknown_rows(df, people), name, "unknown_account"))
-        if id_col:
-            # Copies share every value, so a per-id copy count groups identical rows.
-            parts.append(rec(_extra_copies(df), name, "repeated_row"))
+    for name, df in (("registrations", regs), ("messages", msgs), ("sessions", ses)):
+        parts.append(rec(_activity_issues(df, people, repeats=name != "sessions"), name, None))
     parts.append(rec(_extra_copies(camp), "campaigns", "repeated_row"))
     parts.append(rec(camp.where(~is_decimal_text(F.col("sent"))), "campaigns", "junk_sent"))
     out = parts[0]
