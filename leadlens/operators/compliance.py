@@ -18,8 +18,8 @@ def consent_ok() -> Column:
     return F.coalesce(F.col("optin_commercial"), F.lit(False))
 
 
-def adult_ok(cfg: ScoringConfig, clock: Column | None = None) -> Column:
-    born = parse_birth_date(F.col("birth_date"))
+def adult_ok(cfg: ScoringConfig, clock: Column | None = None, born: Column | None = None) -> Column:
+    born = parse_birth_date(F.col("birth_date")) if born is None else born
     unknown = F.lit(not cfg.strict)
     return F.when(born.isNull(), unknown).otherwise(days_since(born, cfg.as_of if clock is None else clock) >= ADULT_DAYS)
 
@@ -42,7 +42,7 @@ def compliance_flags(scored: DataFrame, cfg: ScoringConfig | None = None) -> Dat
     ).withColumn("compliant", F.col("consent_ok") & F.col("adult_ok") & F.col("active_ok"))
 
 
-def compliant_only(scored: DataFrame, cfg: ScoringConfig | None = None, clock: Column | None = None) -> DataFrame:
-    """The scored profiles that may be contacted."""
+def compliant_only(scored: DataFrame, cfg: ScoringConfig | None = None, clock: Column | None = None, born: Column | None = None) -> DataFrame:
+    """The scored profiles that may be contacted. ``born`` is the parsed birth date, where there already is one."""
     cfg = cfg or ScoringConfig()
-    return scored.where(consent_ok() & adult_ok(cfg, clock) & active_ok(cfg))
+    return scored.where(consent_ok() & adult_ok(cfg, clock, born) & active_ok(cfg))

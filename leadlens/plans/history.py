@@ -5,19 +5,21 @@ fact row is assigned the first scoring date at which it is known (a ``CASE`` ove
 dates), facts are pre-aggregated per (person, date index), and running totals per person carry
 each state forward; a person's state row at index ``k`` then covers every date up to its next
 activity. All dates are scored together and ranked by the grouped exact percentile rank, one
-ranking per date. A hot person holds at most one pre-aggregated row per date before the
-per-person window, so no task receives a third of the raw rows.
+ranking per date. A hot person holds at most three pre-aggregated rows per date before the
+per-person window, so no task receives a third of the raw rows. State rows may be stored and then
+scored a few dates at a time, so the facts are read once however many dates there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.config import ScoringConfig
-from leadlens.functions.dates import ts_literal
+from leadlens.functions.dates import parse_birth_date, ts_literal
 from leadlens.operators.activation import ACTIVATION_COLUMNS
 from leadlens.operators.compliance import compliant_only
 from leadlens.operators.profiles import level_label
@@ -72,6 +74,22 @@ def _pad(df: DataFrame, template: dict) -> DataFrame:
 def history_profiles(registrations: DataFrame, messages: DataFrame, sessions: DataFrame, accounts: DataFrame, dates: list) -> DataFrame:
     """One profile row per (as_of, registered person) using only activity before each as_of."""
     dates = sorted(dates)
+    return profiles_at(profile_states(registrations, messages, sessions, accounts, dates), dates)
+
+
+def profiles_at(states: DataFrame, dates: list, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The profiles at ``dates[start:stop]``, from the :func:`profile_states` of the sorted ``dates``."""
+    first, last = F.greatest("_idx", F.lit(start)), F.least("_next", F.lit(len(dates) if stop is None else stop)) - 1
+    dense = states.where(first <= last).withColumn("_i", F.explode(F.sequence(first, last)))
+    as_of = F.element_at(F.array(*[ts_literal(d) for d in dates]), F.col("_i") + 1)
+    return dense.select(as_of.alias("as_of"), *[c for c in states.columns if c not in ("_idx", "_next")])
+
+
+def profile_states(registrations: DataFrame, messages: DataFrame, sessions: DataFrame, accounts: DataFrame, dates: list) -> DataFrame:
+    """The profiles of registered persons as they change over the sorted ``dates``.
+
+    A row holds from the date with index ``_idx`` until before the one with index ``_next``.
+    """
     n = len(dates)
     regs = (
         registrations.where(F.col("person_id").isNotNull())
@@ -103,16 +121,10 @@ def history_profiles(registrations: DataFrame, messages: DataFrame, sessions: Da
     )
     template = {name: (t or regs.schema[name].dataType.simpleString()) for name, t in STATE}
     parts = _pad(regs, template).unionByName(_pad(msgs, template)).unionByName(_pad(ses, template))
-    # Merge the three facts per (person, index); at most one row per date per person remains.
-    merged = parts.groupBy("person_id", "_idx").agg(
-        *[F.sum(c).alias(c) for c in ("reg_n", "att_n", "msg_n", "ses_n")],
-        *[F.max(c).alias(c) for c in ("last_reg", "last_msg", "last_ses", "opened", "clicked")],
-        F.flatten(F.collect_list("seasons")).alias("seasons"),
-        *[F.min(c).alias(c) for c in ("f_level", "f_field", "f_channel", "f_city")],
-    )
+    # At most three rows per date and person, one for each fact; the last of them has the date's totals.
     upto = Window.partitionBy("person_id").orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = Window.partitionBy("person_id").orderBy("_idx")
-    running = merged.select(
+    running = parts.select(
         "person_id", "_idx",
         F.coalesce(F.lead("_idx").over(nxt), F.lit(n)).alias("_next"),
         *[F.coalesce(F.sum(c).over(upto), F.lit(0)).cast("long").alias(c) for c in ("reg_n", "att_n", "msg_n", "ses_n")],
@@ -120,26 +132,22 @@ def history_profiles(registrations: DataFrame, messages: DataFrame, sessions: Da
         *[F.coalesce(F.max(c).over(upto), F.lit(False)).alias(c) for c in ("opened", "clicked")],
         F.array_distinct(F.flatten(F.collect_list("seasons").over(upto))).alias("seasons"),
         *[F.min(c).over(upto).getField("_v").alias(c) for c in ("f_level", "f_field", "f_channel", "f_city")],
-    ).where(F.col("reg_n") > 0)
-    date_array = F.array(*[ts_literal(d) for d in dates])
-    dense = running.withColumn("_i", F.explode(F.sequence(F.col("_idx"), F.col("_next") - 1))).withColumn(
-        "as_of", F.element_at(date_array, F.col("_i") + 1)
-    )
+    ).where((F.col("reg_n") > 0) & (F.col("_next") > F.col("_idx")))
     acc = accounts.select(
-        F.col("person_id").alias("_acc"), "account_created_at", "birth_date", "email", "phone", "region",
+        F.col("person_id").alias("_acc"), "account_created_at", "birth_date", parse_birth_date(F.col("birth_date")).alias("born"), "email", "phone", "region",
         "acquisition_source", F.col("study_level").alias("_account_level"), "profile", "domaine_etude", "serie",
         "optin_commercial", "optin_finance", "optin_housing", "optin_coaching", "account_status",
     )
-    joined = dense.join(acc, dense["person_id"] == acc["_acc"], "left")
+    joined = running.join(acc, running["person_id"] == acc["_acc"], "left")
     study_level = F.when(is_blank(F.col("_account_level")), F.col("f_level")).otherwise(F.col("_account_level"))
     return joined.select(
-        "as_of", "person_id",
+        "_idx", "_next", "person_id",
         F.col("reg_n").alias("event_registrations"), F.col("att_n").alias("events_attended"),
         (F.col("att_n") == 0).alias("no_show"), F.col("last_reg").alias("last_salon_date"),
         F.array_join(F.array_sort("seasons"), ";").alias("seasons"),
         study_level.alias("study_level"), level_label(study_level).alias("level_label"),
         F.col("f_field").alias("field_interest"), F.col("f_channel").alias("channel_interest"), F.col("f_city").alias("city"),
-        "account_created_at", "birth_date", "email", "phone", "region", "acquisition_source", "profile",
+        "account_created_at", "birth_date", "born", "email", "phone", "region", "acquisition_source", "profile",
         "domaine_etude", "serie", "optin_commercial", "optin_finance", "optin_housing", "optin_coaching", "account_status",
         F.col("msg_n").alias("emails_received"), F.col("opened").alias("email_opened"), F.col("clicked").alias("email_clicked"),
         F.col("last_msg").alias("last_crm_date"), F.col("ses_n").alias("chatbot_sessions"), F.col("last_ses").alias("chatbot_last_date"),
@@ -157,20 +165,25 @@ def class_history(profiles_by_date: DataFrame, cfg: ScoringConfig | None = None)
     return percentile_class(scores, cfg=cfg, by=["as_of"])
 
 
-def leads_by_date(profiles_by_date: DataFrame, cfg: ScoringConfig | None = None) -> DataFrame:
-    """The activatable lead table at every as_of, ranked among each date's compliant leads."""
+def leads_by_date(profiles_by_date: DataFrame, cfg: ScoringConfig | None = None, columns: Sequence[str] = ACTIVATION_COLUMNS) -> DataFrame:
+    """The activatable lead table at every as_of, ranked among each date's compliant leads.
+
+    Only ``columns`` of it are worked out, and what the ranking needs.
+    """
     from leadlens.operators.activation import materialize
 
     cfg = cfg or ScoringConfig()
     clock = F.col("as_of")
-    kept = compliant_only(add_scores(profiles_by_date, cfg, clock=clock), cfg, clock).select(
+    kept = compliant_only(add_scores(profiles_by_date, cfg, clock=clock), cfg, clock, F.col("born")).select(
         "as_of", "person_id", "composite_score", "score_freshness", "score_intent", "score_completeness",
         "level_label", "field_interest", "city", "region", "acquisition_source", "no_show",
         "event_registrations", "events_attended", "chatbot_sessions", "email_opened", "email_clicked",
         life_moment(cfg).alias("life_moment"), recency_bucket(cfg, clock).alias("recency_bucket"),
         estimated_age(cfg, clock).alias("estimated_age"),
     )
-    return percentile_class(materialize(kept), cfg=cfg, by=["as_of"]).select("as_of", *ACTIVATION_COLUMNS)
+    needed = {"as_of", "person_id", "composite_score", *columns}
+    kept = materialize(kept.select(*[c for c in kept.columns if c in needed]))
+    return percentile_class(kept, cfg=cfg, by=["as_of"]).select("as_of", *columns)
 
 
 CLASS_ORDER = {"C": 0, "B": 1, "A": 2}

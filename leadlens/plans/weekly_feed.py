@@ -1,8 +1,9 @@
 """The weekly lead feed, recomputed from live signals and resumable week by week.
 
-Each run takes the requested weeks that have no committed output yet, a few at a time and oldest
-first, scores those in one distributed pass (see :mod:`leadlens.plans.history`), writes their
-activatable leads and then records the weeks in a commit log. A run that stops part way loses
+Each run takes the requested weeks that have no committed output yet. It works out once how the profiles
+of contactable accounts change over these weeks and stores that. Then it takes the weeks a few at a time and
+oldest first, scores those in one distributed pass (see :mod:`leadlens.plans.history`), writes their
+activatable leads and records the weeks in a commit log. A run that stops part way loses
 only the pass it was in, and the next run goes on from there, so no week is lost or written
 twice. The feed itself is, per week, the best class-A leads by score.
 """
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.config import ScoringConfig
+from leadlens.operators.compliance import active_ok, consent_ok
 from leadlens.plans import history
+from leadlens.session import scratch_path, temporary_folders
 
 _LOG = "week string, folder string"
 _LEADS = (
@@ -50,15 +53,28 @@ class WeeklyFeed:
         """Compute and commit every requested week not yet committed; returns the weeks done."""
         done = self.committed()
         pending = sorted(d for d in dates if _week(d) not in done)
-        for at in range(0, len(pending), self.weeks_per_pass):
-            self._compute(model, pending[at : at + self.weeks_per_pass], cfg or model.cfg)
+        if not pending:
+            return pending
+        cfg = cfg or model.cfg
+        with temporary_folders(self.spark):
+            states = self._store_states(model, pending, cfg)
+            for at in range(0, len(pending), self.weeks_per_pass):
+                weeks = pending[at : at + self.weeks_per_pass]
+                self._compute(history.profiles_at(states, pending, at, at + len(weeks)), weeks, cfg)
         return pending
 
-    def _compute(self, model, dates: list, cfg: ScoringConfig) -> None:
-        profiles = history.history_profiles(model.registrations, model.messages, model.sessions, model.accounts, dates)
-        leads = history.leads_by_date(profiles, cfg).withColumn("week", F.date_format("as_of", "yyyy-MM-dd"))
+    def _store_states(self, model, dates: list, cfg: ScoringConfig) -> DataFrame:
+        """The states of all profiles whose account may be contacted; only the age rule depends on the week."""
+        states = history.profile_states(model.registrations, model.messages, model.sessions, model.accounts, dates)
+        path = scratch_path(self.spark, "weekly_states")
+        states.where(consent_ok() & active_ok(cfg)).write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _compute(self, profiles: DataFrame, dates: list, cfg: ScoringConfig) -> None:
+        columns = [c.split()[0] for c in _LEADS.split(", ")]
+        leads = history.leads_by_date(profiles, cfg, columns[1:-1]).withColumn("week", F.date_format("as_of", "yyyy-MM-dd"))
         folder = f"{self.dir}/run-{uuid.uuid4().hex[:8]}"
-        leads.select(*[c.split()[0] for c in _LEADS.split(", ")]).write.partitionBy("week").parquet(folder)
+        leads.select(*columns).write.partitionBy("week").parquet(folder)
         log = self.spark.createDataFrame([(_week(d), folder) for d in dates], _LOG)
         log.coalesce(1).write.mode("append").json(f"{self.dir}/_commits")
 

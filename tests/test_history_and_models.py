@@ -78,6 +78,18 @@ def test_weekly_feed_takes_empty_weeks_and_resumes_after_a_stop(spark, small_dir
     assert {r["as_of"] for r in rows} == set(weeks[1:])  # nobody had registered in 2020
 
 
+def test_weekly_feed_reads_the_activity_once_for_all_passes(spark, small_dir, tmp_path, monkeypatch):
+    from leadlens.plans import history
+
+    staged, states = [], history.profile_states
+    monkeypatch.setattr(history, "profile_states", lambda *args: staged.append(args[-1]) or states(*args))
+    weeks = [datetime(2026, 1, 5), datetime(2026, 3, 2), datetime(2026, 6, 8)]
+    apart = jobs.weekly_feed_restart(spark, small_dir, weeks, out_dir=str(tmp_path / "apart"), weeks_per_pass=1).collect()
+    assert staged == [weeks]
+    together = jobs.weekly_feed_restart(spark, small_dir, weeks, out_dir=str(tmp_path / "together")).collect()
+    assert sorted(map(tuple, apart)) == sorted(map(tuple, together)) and {r["as_of"] for r in apart} == set(weeks)
+
+
 def test_approx_classes_compare_whole_keys(spark):
     from leadlens.operators.approximate import approx_percentile_class
 
