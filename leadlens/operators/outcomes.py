@@ -19,16 +19,20 @@ def journey_registration_lift(people: DataFrame, messages: DataFrame, registrati
     an account is turned into the range of send days whose window it is the first to fall in; the
     ranges of an account never overlap, so counting ranges over a day counts accounts. No pair of
     a recipient and another account is ever made: counts per journey and calendar day suffice.
+
+    Rows are dealt by person over a set number of partitions. Partitions merged by their small compressed
+    size would hold very many of these narrow rows, and sorting them takes memory.
     """
+    parts = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     accounts = materialize(people.select("person_id"))
     sends = (
         messages.where(F.col("person_id").isNotNull() & F.col("sent_at").isNotNull())
         .groupBy("journey_id", "person_id").agg(F.to_date(F.min("sent_at")).alias("day"))
     )
-    sends = materialize(sends.join(accounts, "person_id", "left_semi"))
+    sends = materialize(sends.repartition(parts, "person_id").join(accounts, "person_id", "left_semi"))
     signups = (
         registrations.where(F.col("person_id").isNotNull() & F.col("registered_at").isNotNull())
-        .select("person_id", F.to_date("registered_at").alias("signup")).distinct()
+        .select("person_id", F.to_date("registered_at").alias("signup")).repartition(parts, "person_id").distinct()
         .join(accounts, "person_id", "left_semi")
     )
     before = F.lag("signup").over(Window.partitionBy("person_id").orderBy("signup"))
@@ -36,7 +40,7 @@ def journey_registration_lift(people: DataFrame, messages: DataFrame, registrati
 
     # A range adds one from its first day on and takes it back on its end day.
     steps = F.explode(F.array(F.struct(F.col("low").alias("day"), F.lit(1).alias("step")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("step"))))
-    theirs = sends.join(ranges, "person_id")
+    theirs = sends.repartition(parts, "person_id").join(ranges, "person_id")
     hits = theirs.where("day >= low and day < end").groupBy("journey_id").agg(F.count(F.lit(1)).alias("registered"))
     moves = theirs.select("journey_id", steps.alias("s")).groupBy("journey_id", "s.day").agg(F.sum("s.step").alias("step"))
     windows = sends.groupBy("journey_id", "day").agg(F.count(F.lit(1)).alias("windows"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens import jobs
+from leadlens.operators import outcomes
 from leadlens.operators.staging import stage_messages, stage_registrations, stage_sessions
 from leadlens.sources import files
 from leadlens.sources.tables import MissingColumnsError, load_sources, read_table, table_path
@@ -88,3 +89,17 @@ def test_csv_import_keeps_bad_rows_and_names_every_missing_file(spark, odd_dir,
     report = {(r.table_name, r.column_name): r for r in jobs.csv_source_import(spark, source, str(tmp_path / "typed")).collect()}
     assert {k for k, r in report.items() if r.unparsed} == {("sessions", "created_at")}
     assert report["sessions", "created_at"].rows == read_table(spark, str(tmp_path / "typed"), "sessions").count()
+
+
+def test_lift_deals_persons_over_all_partitions(spark, small_dir, monkeypatch):
+    parts, store = {}, outcomes.materialize
+
+    def stored(df):
+        table = store(df)
+        parts[tuple(sorted(table.columns))] = table.rdd.getNumPartitions()
+        return table
+
+    monkeypatch.setattr(outcomes, "materialize", stored)
+    jobs.journey_registration_lift(spark, small_dir)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts[("day", "journey_id", "person_id")] == parts[("end", "low", "person_id")] == wanted
