@@ -42,7 +42,7 @@ def registration_aggregates() -> list:
 
 def registration_rollup_updates(registrations: DataFrame) -> DataFrame:
     """Streaming per-person registration aggregates (complete values per touched key)."""
-    regs = registrations.dropDuplicates(["registration_id"]).withColumn("person_id", normalize_key(F.col("person_id")))
+    regs = registrations.withColumn("person_id", normalize_key(F.col("person_id"))).dropDuplicates(["registration_id"])
     return regs.where("person_id is not null").groupBy("person_id").agg(*registration_aggregates())
 
 
