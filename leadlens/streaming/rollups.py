@@ -59,12 +59,13 @@ def finish_registration_rollup(updates: DataFrame, *others: str) -> DataFrame:
 
 
 def message_rollup_updates(messages: DataFrame) -> DataFrame:
-    msgs = messages.dropDuplicates(["message_id"]).select(
+    msgs = messages.select(
+        "message_id",
         normalize_key(F.col("person_id")).alias("person_id"),
         exact_true(F.col("opened")).alias("opened"),
         exact_true(F.col("clicked")).alias("clicked"),
         "sent_at",
-    ).where(F.col("person_id").isNotNull())
+    ).dropDuplicates(["message_id"]).where(F.col("person_id").isNotNull())
     return msgs.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("emails_received"),
         F.bool_or("opened").alias("email_opened"),
