@@ -87,10 +87,10 @@ def finish_weekly_sessions(updates: DataFrame) -> DataFrame:
 
 def attendance_pair_updates(registrations: DataFrame) -> DataFrame:
     """Streaming per (city, season, person key) counts; keyless rows form their own pair."""
-    regs = registrations.dropDuplicates(["registration_id"]).select(
-        "city", "season", normalize_key(F.col("person_id")).alias("person_id"),
+    regs = registrations.select(
+        "registration_id", "city", "season", normalize_key(F.col("person_id")).alias("person_id"),
         exact_true(F.col("showed_up")).alias("showed_up"),
-    )
+    ).dropDuplicates(["registration_id"])
     return regs.groupBy("city", "season", "person_id").agg(
         F.count(F.lit(1)).alias("registrations"), F.count_if(F.col("showed_up")).alias("attended")
     )

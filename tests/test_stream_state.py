@@ -8,7 +8,7 @@ import pytest
 
 from leadlens.sources.tables import SPECS
 from leadlens.streaming.results import latest_rows, run_to_table
-from leadlens.streaming.rollups import message_rollup_updates, registration_rollup_updates
+from leadlens.streaming.rollups import attendance_pair_updates, message_rollup_updates, registration_rollup_updates
 
 
 def test_state_has_one_part_for_each_core(spark, small_dir, tmp_path):
@@ -28,7 +28,7 @@ def test_state_has_one_part_for_each_core(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("table, updates", [
-    ("registrations", registration_rollup_updates), ("messages", message_rollup_updates)])
+    ("registrations", registration_rollup_updates), ("messages", message_rollup_updates), ("registrations", attendance_pair_updates)])
 def test_keys_are_cleaned_once_before_copies_are_dropped(spark, small_dir, tmp_path, capsys, table, updates):
     landing = str(tmp_path / table)
     spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(landing)
