@@ -1,8 +1,10 @@
-"""Result tables of streams: one Parquet folder per micro-batch, read as the latest row of each key.
+"""Result tables of streams: one Parquet folder per micro-batch, read as the latest row of each key or as all rows.
 
 A streaming aggregation in ``update`` mode emits the complete new row of every key a micro-batch
 touched, so the row of the latest batch is the current one. A micro-batch that is repeated after a
 stop adds the same rows to the same folder again, which changes nothing for readers.
+
+In ``append`` mode a micro-batch adds rows for its new input only, and readers put all of them together.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select("_row.*")
 
 
+def added_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows that all micro-batches added, dealt by ``key``. A micro-batch may not add two equal rows: they count once."""
+    return spark.read.parquet(path).repartition(key).distinct().drop("batch")
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
@@ -65,7 +72,7 @@ def run_to_table(updates: DataFrame, path: str, checkpoint: str, finish: Callabl
     """Consume all input that a streaming aggregation has, adding the keys each micro-batch touched to ``path``.
 
     ``finish`` turns a micro-batch's aggregates into result rows. Running again resumes from ``checkpoint``.
-    A join of streams, which only adds rows, takes the ``mode`` "append".
+    A query that only adds rows, such as a join of streams, takes the ``mode`` "append".
 
     Every micro-batch opens and commits each part of the state, however few rows reach it, so there is one part
     for each core unless ``state_parts`` is given. A checkpoint keeps the number that it began with.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
-from leadlens.streaming.bursts import activity_cells, bursts_of
+from leadlens.streaming.bursts import activity_cells, bursts_of, merge_cells
+from leadlens.streaming.results import added_rows, append_batch, run_to_table
 from leadlens.streaming.triggers import latest_triggers, trigger_candidates
 
 START = datetime(2026, 1, 1)
@@ -44,6 +46,27 @@ def test_bursts_of_nothing(spark):
     assert bursts(spark, [], [], []) == []
 
 
+def test_bursts_grow_over_micro_batches_with_the_ids_as_only_state(spark, tmp_path):
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    arriving = [
+        (registrations(spark, [("r1", "7", day(0)), ("r2", "7", day(6))]), messages(spark, [("m1", "8", day(3), 1, "true")]), sessions(spark, [("s1", "7", day(20))])),
+        # A copy, an action between two others of its cell, and one that joins two bursts.
+        (registrations(spark, [("r1", "7", day(0)), ("r3", "7.0", day(2))]), messages(spark, [("m2", "7", day(13), 1, "true")]), sessions(spark, [])),
+    ]
+    for tables in arriving:
+        streams = []
+        for name, rows in zip(("registrations", "messages", "sessions"), tables):
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(spark.readStream.schema(rows.schema).parquet(str(tmp_path / name)))
+        run_to_table(activity_cells(*streams), result, checkpoint, merge_cells, "append")
+    assert os.listdir(f"{checkpoint}/state") == ["0"]
+    expected = [("7", day(0), day(20), 3, 1, 1), ("8", day(3), day(3), 0, 1, 0)]
+    assert sorted(tuple(r) for r in bursts_of(added_rows(spark, result, "person_id")).collect()) == expected
+    # A micro-batch that is repeated after a stop adds its rows again.
+    append_batch(spark.read.parquet(f"{result}/batch=0").localCheckpoint(), result, 0)
+    assert sorted(tuple(r) for r in bursts_of(added_rows(spark, result, "person_id")).collect()) == expected
+
+
 def test_triggers_take_the_latest_message_within_two_days(spark):
     chats = sessions(spark, [("s1", "7", day(3)), ("s2", "7.0", day(9)), ("s3", None, day(3)), ("s4", "8", day(3))])
     sent = [("m1", "7", day(1), 1, "true"), ("m2", "8", day(0.99), 2, "true"), ("m3", "7", day(3.01), 3, None)]
